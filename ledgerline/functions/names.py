@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def name_key_text(name: str | None) -> str | None:
@@ -25,7 +26,7 @@ def name_key_text(name: str | None) -> str | None:
     return "".join(ch for ch in unicodedata.normalize("NFD", folded) if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(name_key_text, na_action="ignore")
 
