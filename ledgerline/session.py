@@ -28,11 +28,13 @@ SESSION_SETTINGS = {
 
 
 def build_session(app: str = "ledgerline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the library's settings applied."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
