@@ -45,24 +45,18 @@ def classify_nodes(nodes: DataFrame, by: Sequence[str] = (), id_col: str = "id",
     base = nodes.select(*by, F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
                         F.col(name_col).alias("_name"), *extra)
     parents = base.select(*by, F.col("_id").alias("_parent"), F.lit(True).alias("_parent_exists"))
-    state = (
-        base.join(parents, on=by + ["_parent"], how="left")
-        .select(
-            *by, "_id", "_parent", "_name", *extra,
-            F.when(F.col("_parent").isNull(), F.lit(ROOT))
-             .when(F.col("_parent_exists").isNull(), F.lit(MISSING_PARENT))
-             .otherwise(F.lit(_PENDING)).alias("_status"),
-            F.when(F.col("_parent").isNull(), F.col("_id")).alias("_root"),
-            F.when(F.col("_parent").isNull(), F.col("_name")).alias("_root_name"),
-            F.col("_parent").alias("_ptr"),
-        )
-        .checkpoint(eager=True)
+    state = base.join(parents, on=by + ["_parent"], how="left").select(
+        *by, "_id", "_parent", "_name", *extra,
+        F.when(F.col("_parent").isNull(), F.lit(ROOT))
+         .when(F.col("_parent_exists").isNull(), F.lit(MISSING_PARENT))
+         .otherwise(F.lit(_PENDING)).alias("_status"),
+        F.when(F.col("_parent").isNull(), F.col("_id")).alias("_root"),
+        F.when(F.col("_parent").isNull(), F.col("_name")).alias("_root_name"),
+        F.col("_parent").alias("_ptr"),
     )
     for _ in range(64):
+        decided = state.where(F.col("_status") != _PENDING).withColumn("_fresh", F.lit(False))
         pending = state.where(F.col("_status") == _PENDING)
-        if pending.isEmpty():
-            break
-        decided = state.where(F.col("_status") != _PENDING)
         target = state.select(
             *by, F.col("_id").alias("_ptr"), F.col("_status").alias("_t_status"),
             F.col("_root").alias("_t_root"), F.col("_root_name").alias("_t_root_name"),
@@ -76,11 +70,13 @@ def classify_nodes(nodes: DataFrame, by: Sequence[str] = (), id_col: str = "id",
             F.when(t_done, F.col("_t_root")).alias("_root"),
             F.when(t_done, F.col("_t_root_name")).alias("_root_name"),
             F.when(F.col("_t_status") == _PENDING, F.col("_t_ptr")).otherwise(F.col("_ptr")).alias("_ptr"),
-        )
-        new_state = decided.unionByName(moved).checkpoint(eager=True)
-        newly_decided = new_state.where(F.col("_status") != _PENDING).count() - decided.count()
-        state = new_state
-        if newly_decided == 0:
+        ).withColumn("_fresh", F.col("_status") != _PENDING)
+        # Cut the lineage each round, then read both stopping conditions in one pass.
+        state = decided.unionByName(moved).checkpoint(eager=True)
+        still, fresh = state.agg(F.count(F.when(F.col("_status") == _PENDING, 1)),
+                                 F.count(F.when(F.col("_fresh"), 1))).first()
+        state = state.drop("_fresh")
+        if still == 0 or fresh == 0:
             break
     return state.select(
         *by, F.col("_id").alias(id_col), F.col("_parent").alias(parent_col), F.col("_name").alias(name_col),
