@@ -58,7 +58,7 @@ def latest_commit(spark: SparkSession, store: str) -> dict | None:
     path = os.path.join(store, COMMITS)
     if not _exists(spark, path):
         return None
-    row = (spark.read.schema(_COMMIT_SCHEMA).parquet(path)
+    row = (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
            .orderBy(F.col("generation").desc()).limit(1).collect())
     return row[0].asDict() if row else None
 
