@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.scans import BUCKET, prior_last, running_count, with_buckets
+from ledgerline.operators.scans import BUCKET, prior_last, running_count, running_max, with_buckets
 from ledgerline.schemas import PERSON, PURCHASE, TableSpec
 from ledgerline.session import shared_root
 from ledgerline.sources.extracts import distinct_versions
@@ -67,42 +67,59 @@ PURCHASE_RULES = CommandRules(
 
 @dataclass
 class CommandResult:
-    """Live rows, history rows and per-command outcomes after a feed."""
+    """Live rows, history rows and per-command outcomes after a feed, and the state to continue it."""
 
     live: DataFrame
     history: DataFrame
     outcomes: DataFrame
+    carry: DataFrame
+    id_high: DataFrame
 
 
 def _set(c: str) -> str:
     return f"_set_{c}"
 
 
-def _prepare(commands: DataFrame, rules: CommandRules) -> DataFrame:
-    """Distinct commands with per-column assignments and validity flags."""
+def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> DataFrame:
+    """Distinct commands with per-column assignments, validity flags and processing position.
+
+    ``_pos`` orders processing: ``seq``, or ``(received, seq)`` in arrival order.
+    """
     business = rules.spec.business_columns
     cmds = commands.dropDuplicates(["seq"])
     cols = [F.when(F.array_contains(F.col("assigned"), c), F.struct(F.col(f"payload.{c}").alias("v"))).alias(_set(c))
             for c in business]
     allow = F.coalesce(F.col("allow_delete"), F.lit(False)) if "allow_delete" in commands.columns else F.lit(False)
-    out = cmds.select("seq", "ts", "op", "id", allow.alias("_allow"), *cols)
+    if arrival_order:
+        pos = F.struct(F.col("received").alias("r"), F.col("seq").alias("seq"))
+        bucket_key = F.unix_micros(F.col("received").cast("timestamp"))
+    else:
+        pos = F.struct(F.col("seq").alias("seq"))
+        bucket_key = F.col("seq")
+    out = cmds.select("seq", "ts", "op", "id", allow.alias("_allow"), *cols,
+                      pos.alias("_pos"), bucket_key.alias("_bucket_key"))
     insert_ok = F.lit(True)
     for c in rules.insert_required:
         insert_ok = insert_ok & F.col(_set(c)).isNotNull() & F.col(f"{_set(c)}.v").isNotNull()
     nulls_required = F.lit(False)
     for c in rules.update_required:
         nulls_required = nulls_required | (F.col(_set(c)).isNotNull() & F.col(f"{_set(c)}.v").isNull())
+    known = F.col("op").isin(*rules.ops)
+    update_like = F.col("op").isin(*UPDATE_LIKE) & known
+    permitted = (F.col("op") == "delete") & F.col("_allow") & F.lit(rules.hard_delete)
     return out.select(
         "*",
-        F.col("op").isin(*rules.ops).alias("_known"),
+        known.alias("_known"),
         ((F.col("op") == "insert") & insert_ok).alias("_valid_insert"),
         ((F.col("op") == "update") & nulls_required).alias("_nulls_required"),
-        ((F.col("op") == "delete") & F.col("_allow") & F.lit(rules.hard_delete)).alias("_permitted_delete"),
+        permitted.alias("_permitted_delete"),
+        # Would change the row if it is live and the command is not out of order.
+        ((update_like & ~((F.col("op") == "update") & nulls_required)) | permitted).alias("_changes_row"),
     )
 
 
 def _assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
-    """Give valid inserts without an id ``1 +`` the largest id seen so far.
+    """Give valid inserts without an id ``1 +`` the largest id seen so far, in processing order.
 
     With ``c`` the number of id-less inserts up to a command, the running
     maximum after it is ``N + c`` where ``N`` is the largest of ``base_max``
@@ -112,13 +129,14 @@ def _assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    inserts = cmds.where(F.col("_valid_insert")).select("seq", "id", BUCKET)
-    local = Window.partitionBy(BUCKET).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inserts = cmds.where(F.col("_valid_insert")).select("seq", "id", "_pos", BUCKET)
+    local = Window.partitionBy(BUCKET).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = (inserts
                .withColumn("_c", F.sum(F.col("id").isNull().cast("bigint")).over(local))
                .withColumn("_gap", F.col("id") - F.col("_c"))
                .withColumn("_gap_max", F.max("_gap").over(local)))
     summary = scanned.groupBy(BUCKET).agg(F.max("_c").alias("_count"), F.max("_gap").alias("_top"))
+    # One row per bucket: a bounded table, scanned in one window and broadcast back.
     everything_before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = (summary
                .withColumn("_c_before", F.coalesce(F.sum("_count").over(everything_before), F.lit(0)))
@@ -130,72 +148,113 @@ def _assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
                                            F.col("_gap_max") - F.col("_c_before"))
                                 + F.col("_c_before") + F.col("_c")).alias("_new_id")))
     return (cmds.join(assigned, on="seq", how="left")
-                .withColumn("_was_null", F.col("id").isNull())
                 .withColumn("id", F.coalesce(F.col("id"), F.col("_new_id"))).drop("_new_id"))
 
 
-def _live_intervals(cmds: DataFrame, base: DataFrame, rules: CommandRules) -> DataFrame:
-    """Per id: whether it starts live, and the bounds of its live intervals.
+def _phases(cmds: DataFrame, live: DataFrame, carry: DataFrame | None) -> DataFrame:
+    """Attach to each command its id's phase bounds and the running ``seq`` maxima.
 
-    ``_d1``: first permitted delete of a row live from the start. ``_i``: the
-    accepted insert (the first valid insert while not live and never inserted).
-    ``_d2``: first permitted delete after ``_i``.
+    Per id: ``_base_live``; ``_m0`` and ``_e0``, the highest applied ``seq``
+    and whether a feed insert was applied, from earlier runs; ``_d1``, the
+    first applied delete of a row live from the start; ``_i``, the accepted
+    insert; ``_d2``, the first applied delete after it (all as positions).
+    ``_ma`` and ``_mc`` are the highest ``seq`` among earlier commands that
+    would change the row while it is live from the start, and after the
+    insert: within one such phase a command is applied exactly when its
+    ``seq`` is not below them.
     """
-    keyed = cmds.where(F.col("id").isNotNull() & (F.col("_valid_insert") | F.col("_permitted_delete")))
-    first = keyed.groupBy("id").agg(
-        F.min(F.when(F.col("_permitted_delete"), F.col("seq"))).alias("_first_delete"),
-        F.min(F.when(F.col("_valid_insert"), F.col("seq"))).alias("_first_insert"))
-    ids = base.select("id", F.lit(True).alias("_base_live")).join(first, on="id", how="full_outer")
-    ids = ids.withColumn("_base_live", F.coalesce(F.col("_base_live"), F.lit(False)))
-    ids = ids.withColumn("_d1", F.when(F.col("_base_live"), F.col("_first_delete")))
-    if not rules.hard_delete:
-        return (ids.withColumn("_i", F.when(~F.col("_base_live"), F.col("_first_insert")))
-                   .withColumn("_d2", F.lit(None).cast("bigint"))
-                   .select("id", "_base_live", "_d1", "_i", "_d2"))
-    # A row deleted from its starting state may be inserted again, once.
-    again = (keyed.join(ids.select("id", "_base_live", "_d1", "_first_insert"), on="id", how="inner")
-                  .where(F.col("_valid_insert") & F.col("_base_live") & (F.col("seq") > F.col("_d1")))
-                  .groupBy("id").agg(F.min("seq").alias("_reinsert")))
-    ids = (ids.join(again, on="id", how="left")
-              .withColumn("_i", F.when(F.col("_base_live"), F.col("_reinsert")).otherwise(F.col("_first_insert"))))
-    closing = (keyed.join(ids.select("id", "_i"), on="id", how="inner")
-                    .where(F.col("_permitted_delete") & (F.col("seq") > F.col("_i")))
-                    .groupBy("id").agg(F.min("seq").alias("_d2")))
-    return ids.join(closing, on="id", how="left").select("id", "_base_live", "_d1", "_i", "_d2")
-
-
-def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rules: CommandRules) -> CommandResult:
+    info = live.select("id", F.lit(True).alias("_base_live"))
+    if carry is not None:
+        info = info.join(carry.select("id", F.col("applied_seq").alias("_m0"),
+                                      F.col("ever_inserted").alias("_e0")), on="id", how="full_outer")
+    else:
+        info = info.withColumn("_m0", F.lit(None).cast("bigint")).withColumn("_e0", F.lit(False))
+    info = (info.withColumn("_base_live", F.coalesce(F.col("_base_live"), F.lit(False)))
+                .withColumn("_e0", F.coalesce(F.col("_e0"), F.lit(False))))
+    keyed = cmds.where(F.col("id").isNotNull()).join(info, on="id", how="left").select(
+        "*", F.coalesce(F.col("_base_live"), F.lit(False)).alias("_bl"),
+        F.coalesce(F.col("_e0"), F.lit(False)).alias("_e"))
+    keyed = keyed.drop("_base_live", "_e0").withColumnRenamed("_bl", "_base_live").withColumnRenamed("_e", "_e0")
+    keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), F.col("_changes_row"), "_ma_run")
+    keyed = keyed.withColumn("_ma", F.greatest(F.col("_ma_run"), F.col("_m0"))).drop("_ma_run")
+
+    first_delete = (keyed.where(F.col("_base_live") & F.col("_permitted_delete")
+                                & (F.col("_ma").isNull() | (F.col("seq") >= F.col("_ma"))))
+                         .groupBy("id").agg(F.min("_pos").alias("_d1")))
+    keyed = keyed.join(first_delete, on="id", how="left")
+    may_insert = ~F.col("_e0") & (~F.col("_base_live") | F.col("_d1").isNotNull())
+    floor = F.when(F.col("_base_live"), F.col("_d1.seq")).otherwise(F.col("_m0"))
+    after = F.col("_d1").isNull() | (F.col("_pos") > F.col("_d1"))
+    accepted_insert = (keyed.where(may_insert & F.col("_valid_insert") & after
+                                   & (floor.isNull() | (F.col("seq") >= floor)))
+                            .groupBy("id").agg(F.min("_pos").alias("_i")))
+    keyed = keyed.join(accepted_insert, on="id", how="left")
+    after_insert = F.col("_i").isNotNull() & (F.col("_pos") > F.col("_i"))
+    keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), after_insert & F.col("_changes_row"), "_mc_run")
+    keyed = keyed.withColumn("_mc", F.greatest(F.col("_mc_run"), F.col("_i.seq"))).drop("_mc_run")
+    second_delete = (keyed.where(after_insert & F.col("_permitted_delete") & (F.col("seq") >= F.col("_mc")))
+                          .groupBy("id").agg(F.min("_pos").alias("_d2")))
+    keyed = keyed.join(second_delete, on="id", how="left")
+    unkeyed = cmds.where(F.col("id").isNull()).select(
+        "*", F.lit(False).alias("_base_live"), F.lit(None).cast("bigint").alias("_m0"), F.lit(False).alias("_e0"),
+        F.lit(None).cast("bigint").alias("_ma"),
+        F.lit(None).cast(keyed.schema["_d1"].dataType).alias("_d1"),
+        F.lit(None).cast(keyed.schema["_i"].dataType).alias("_i"),
+        F.lit(None).cast("bigint").alias("_mc"),
+        F.lit(None).cast(keyed.schema["_d2"].dataType).alias("_d2"))
+    return keyed.unionByName(unkeyed)
+
+
+def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rules: CommandRules,
+                   arrival_order: bool = False, carry: DataFrame | None = None,
+                   id_floor: int = 0) -> CommandResult:
     """Apply ``commands`` to ``live`` (one row per id) and ``history``.
 
-    Returns the live rows, the history rows (one per ``(id, _v)``) and one
-    outcome per distinct ``seq``: ``applied``, ``unknown_op``,
-    ``missing_row``, ``existing_id``, ``null_required``, ``no_permission`` or
-    ``no_row``, with the target id and the version produced.
+    Commands are processed in ``seq`` order, or with ``arrival_order`` in
+    ``(received, seq)`` order, where a command whose ``seq`` is below the
+    highest ``seq`` already applied to its id is rejected as ``out_of_order``.
+    ``carry`` (``id, applied_seq, ever_inserted``) and ``id_floor`` continue
+    the state of earlier runs over the same tables, so a feed can be applied
+    in pieces.
+
+    Returns the live rows, the history rows (one per ``(id, _v)``), one
+    outcome per distinct ``seq`` (``applied``, ``unknown_op``,
+    ``out_of_order``, ``missing_row``, ``existing_id``, ``null_required``,
+    ``no_permission`` or ``no_row``, with the target id and the version
+    produced) and the carry state for a following run.
     """
     spec = rules.spec
     business = spec.business_columns
     shared_root(commands.sparkSession)
-    cmds = with_buckets(_prepare(commands, rules), "seq")
+    cmds = _prepare(commands, rules, arrival_order)
+    cmds = with_buckets(cmds.withColumnRenamed("_bucket_key", "_bk"), "_bk").drop("_bk")
     ids_seen = live.select("id").unionByName(history.select("id"))
-    base_max = ids_seen.agg(F.max("id")).first()[0] or 0
+    base_max = max(ids_seen.agg(F.max("id")).first()[0] or 0, id_floor)
     cmds = _assign_new_ids(cmds, int(base_max)).checkpoint(eager=True)
 
-    bounds = _live_intervals(cmds, live, rules)
+    staged = _phases(cmds, live, carry)
     base_cols = [F.col(c).alias(f"_base_{c}") for c in spec.columns if c != "id"]
-    state = bounds.join(live.select("id", *base_cols), on="id", how="left")
-
-    seq = F.col("seq")
-    in_first = F.col("_base_live") & (F.col("_d1").isNull() | (seq <= F.col("_d1")))
-    in_second = F.col("_i").isNotNull() & (seq > F.col("_i")) & (F.col("_d2").isNull() | (seq <= F.col("_d2")))
-    live_before = F.coalesce(in_first | in_second, F.lit(False))
-    inserted_before = F.coalesce(F.col("_i").isNotNull() & (seq > F.col("_i")), F.lit(False))
+    staged = staged.join(live.select("id", *base_cols), on="id", how="left")
+
+    pos = F.col("_pos")
+    in_first = F.col("_base_live") & (F.col("_d1").isNull() | (pos <= F.col("_d1")))
+    in_second = F.col("_i").isNotNull() & (pos >= F.col("_i")) & (F.col("_d2").isNull() | (pos <= F.col("_d2")))
+    live_before = F.coalesce(in_first | (in_second & (pos > F.col("_i"))), F.lit(False))
+    ceiling = (F.when(in_first, F.col("_ma"))
+                .when(in_second & (pos > F.col("_i")), F.col("_mc"))
+                .when(in_second, F.lit(None).cast("bigint"))
+                .when(F.col("_d2").isNotNull() & (pos > F.col("_d2")), F.col("_d2.seq"))
+                .when(F.col("_base_live") & F.col("_d1").isNotNull() & (pos > F.col("_d1")), F.col("_d1.seq"))
+                .otherwise(F.col("_m0")))
+    out_of_order = F.coalesce(F.col("id").isNotNull() & (F.col("seq") < ceiling), F.lit(False))
     is_update_like = F.col("op").isin(*UPDATE_LIKE)
     outcome = (
         F.when(~F.col("_known"), F.lit("unknown_op"))
+         .when(out_of_order, F.lit("out_of_order"))
          .when(F.col("op") == "insert",
                F.when(~F.col("_valid_insert"), F.lit("null_required"))
-                .when(live_before | inserted_before, F.lit("existing_id"))
-                .otherwise(F.lit("applied")))
+                .when(F.coalesce(pos == F.col("_i"), F.lit(False)), F.lit("applied"))
+                .otherwise(F.lit("existing_id")))
          .when(is_update_like,
                F.when(~live_before, F.lit("missing_row"))
                 .when(F.col("_nulls_required"), F.lit("null_required"))
@@ -205,13 +264,12 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
                 .when(F.col("_permitted_delete"), F.lit("applied"))
                 .otherwise(F.lit("no_permission")))
     )
-    interval = F.when(in_first, F.lit(1)).when(F.col("_i").isNotNull() & (seq >= F.col("_i")), F.lit(2))
-    judged = (cmds.join(state, on="id", how="left")
-                  .withColumn("outcome", outcome)
-                  .withColumn("_interval", interval)
-                  .withColumn("_applied", F.col("outcome") == "applied")
-                  .withColumn("_bump", F.col("_applied") & is_update_like))
-    judged = running_count(judged, ["id", "_interval"], "seq", F.col("_bump"), "_rank")
+    interval = F.when(in_first, F.lit(1)).when(in_second, F.lit(2))
+    judged = (staged.withColumn("outcome", outcome)
+                    .withColumn("_interval", interval)
+                    .withColumn("_applied", F.col("outcome") == "applied")
+                    .withColumn("_bump", F.col("_applied") & is_update_like))
+    judged = running_count(judged, ["id", "_interval"], "_pos", F.col("_bump"), "_rank")
     start_v = F.when(F.col("_interval") == 1, F.col("_base__v")).otherwise(F.lit(1))
     judged = judged.withColumn(
         "new_v",
@@ -238,7 +296,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     written = judged.select("*", *[w.alias(f"_w_{c}") for c, w in writes.items()]).checkpoint(eager=True)
 
     tracked = business + ["deleted", "updated", "created"]
-    prior = prior_last(written, ["id", "_interval"], "seq", {f"_p_{c}": f"_w_{c}" for c in tracked})
+    prior = prior_last(written, ["id", "_interval"], "_pos", {f"_p_{c}": f"_w_{c}" for c in tracked})
 
     def before(c: str) -> Column:
         return F.when(F.col(f"_p_{c}").isNotNull(), F.col(f"_p_{c}.v")).otherwise(F.col(f"_base_{c}"))
@@ -246,46 +304,76 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     archives = prior.where(F.col("_bump")).select(
         "id", (F.col("new_v") - 1).alias("_v"), *[before(c).alias(c) for c in business],
         before("created").alias("created"), before("updated").alias("updated"), before("deleted").alias("deleted"),
-        F.col("seq").alias("_archived_at"),
+        F.col("_pos").alias("_archived_at"),
         F.col("op").alias("_op"), F.col("ts").alias("_ts"), "new_v",
     )
 
-    live_out = _final_live(written, state, tracked, spec)
+    live_out = _final_live(written, live, tracked, spec)
     history_out = _final_history(archives, distinct_versions(history), written, spec, rules)
     outcomes = written.select("seq", "id", "outcome", F.col("new_v").cast("bigint"))
-    return CommandResult(live_out, history_out, outcomes)
+    return CommandResult(live_out, history_out, outcomes, _carry_out(written, carry),
+                         _id_high(written, base_max))
+
+
+def _carry_out(written: DataFrame, carry: DataFrame | None) -> DataFrame:
+    """Per id, the highest applied ``seq`` and whether a feed insert was ever applied."""
+    now = (written.where(F.col("_applied") & F.col("id").isNotNull())
+                  .groupBy("id").agg(F.max("seq").alias("applied_seq"),
+                                     F.max((F.col("op") == "insert").cast("int")).alias("_ins")))
+    now = now.select("id", "applied_seq", (F.col("_ins") == 1).alias("ever_inserted"))
+    if carry is None:
+        return now
+    both = carry.select("id", "applied_seq", "ever_inserted").unionByName(now)
+    return both.groupBy("id").agg(F.max("applied_seq").alias("applied_seq"),
+                                  F.max(F.col("ever_inserted").cast("int")).cast("boolean").alias("ever_inserted"))
 
 
-def _final_live(written: DataFrame, state: DataFrame, tracked: list[str], spec: TableSpec) -> DataFrame:
-    """The live rows after the feed: last write per column in the final interval."""
-    alive = state.where(
-        (F.col("_base_live") & F.col("_d1").isNull())
-        | (F.col("_i").isNotNull() & F.col("_d2").isNull()))
+def _id_high(written: DataFrame, base_max: int) -> DataFrame:
+    """The largest id seen so far, as a one-row frame."""
+    return written.where(F.col("_applied") & (F.col("op") == "insert")).agg(
+        F.greatest(F.max("id"), F.lit(base_max)).alias("id_high"))
+
+
+def _final_live(written: DataFrame, live: DataFrame, tracked: list[str], spec: TableSpec) -> DataFrame:
+    """The live rows after the feed: untouched rows as they were, touched ones rebuilt.
+
+    A touched row takes, per column, the last write of its final live
+    interval, falling back to its starting image.
+    """
+    base = [f"_base_{c}" for c in spec.columns if c != "id"]
+    keyed = written.where(F.col("id").isNotNull())
+    per_id = keyed.groupBy("id").agg(
+        F.max(F.struct("_base_live", "_d1", "_i", "_d2", *base)).alias("_s"))
+    per_id = per_id.select("id", "_s.*")
+    alive = per_id.where((F.col("_base_live") & F.col("_d1").isNull())
+                         | (F.col("_i").isNotNull() & F.col("_d2").isNull()))
     alive = alive.withColumn("_final", F.when(F.col("_i").isNotNull(), F.lit(2)).otherwise(F.lit(1)))
-    lasts = (written.where(F.col("_applied") & F.col("_interval").isNotNull())
+    lasts = (keyed.where(F.col("_applied") & F.col("_interval").isNotNull())
              .groupBy("id", "_interval")
              .agg(F.max("new_v").alias("_last_v"),
-                  *[F.max(F.when(F.col(f"_w_{c}").isNotNull(), F.struct("seq", F.col(f"_w_{c}.v").alias("v"))))
-                     .alias(f"_l_{c}") for c in tracked]))
-    joined = alive.join(lasts, on=[alive["id"] == lasts["id"], alive["_final"] == lasts["_interval"]], how="left")
+                  *[F.max(F.when(F.col(f"_w_{c}").isNotNull(), F.struct("_pos", F.col(f"_w_{c}.v").alias("v"))))
+                     .alias(f"_l_{c}") for c in tracked])
+             .withColumnRenamed("_interval", "_final"))
+    joined = alive.join(lasts, on=["id", "_final"], how="left")
 
     def value(c: str) -> Column:
         return F.when(F.col(f"_l_{c}").isNotNull(), F.col(f"_l_{c}.v")).otherwise(F.col(f"_base_{c}"))
 
-    out = joined.select(
-        alive["id"].alias("id"),
+    rebuilt = joined.select(
+        "id",
         F.coalesce(F.col("_last_v"), F.col("_base__v")).alias("_v"),
         *[value(c).alias(c) for c in spec.business_columns],
         value("created").alias("created"), value("updated").alias("updated"), value("deleted").alias("deleted"),
-    )
-    return out.select(*spec.columns)
+    ).select(*spec.columns)
+    untouched = live.join(per_id.select("id"), on="id", how="left_anti").select(*spec.columns)
+    return untouched.unionByName(rebuilt)
 
 
 def _final_history(archives: DataFrame, history: DataFrame, written: DataFrame, spec: TableSpec,
                    rules: CommandRules) -> DataFrame:
     """Stored history plus archived images, with deletion stamps propagated or purged."""
     cols = spec.columns
-    rows = (history.select(*cols, F.lit(None).cast("bigint").alias("_archived_at"))
+    rows = (history.select(*cols, F.lit(None).cast(archives.schema["_archived_at"].dataType).alias("_archived_at"))
             .unionByName(archives.select(*cols, "_archived_at")))
     if spec.propagate_deleted:
         # The last applied command that changed whether the row is deleted
@@ -301,7 +389,7 @@ def _final_history(archives: DataFrame, history: DataFrame, written: DataFrame,
                                                   F.col("_flip.stamp")).otherwise(F.col("deleted"))))
     if rules.hard_delete and spec.cascade_history:
         purges = (written.where(F.col("_applied") & (F.col("op") == "delete"))
-                  .groupBy("id").agg(F.max("seq").alias("_purged_at")))
+                  .groupBy("id").agg(F.max("_pos").alias("_purged_at")))
         rows = (rows.join(purges, on="id", how="left")
                     .where(F.col("_purged_at").isNull()
                            | (F.col("_archived_at").isNotNull() & (F.col("_archived_at") > F.col("_purged_at")))))

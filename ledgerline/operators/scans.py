@@ -48,6 +48,23 @@ def running_count(df: DataFrame, keys: Sequence[str], order: str, flag: Column,
                    .drop("_one", "_local", "_offset"))
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, flag: Column, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same key with ``flag`` true strictly before this row.
+
+    ``df`` must carry ``_bucket``; NULL when there is no such row.
+    """
+    keys = list(keys)
+    picked = F.when(flag, value)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = df.withColumn("_pick", picked).withColumn("_local_max", F.max("_pick").over(local))
+    tops = scanned.groupBy(*keys, BUCKET).agg(F.max("_pick").alias("_bucket_max"))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*keys, BUCKET, F.max("_bucket_max").over(before).alias("_carry_max"))
+    return (scanned.join(carried, on=keys + [BUCKET], how="left")
+                   .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry_max")))
+                   .drop("_pick", "_local_max", "_carry_max"))
+
+
 def prior_last(df: DataFrame, keys: Sequence[str], order: str, values: dict[str, str]) -> DataFrame:
     """Add, for each ``out: column`` pair, the last non-NULL ``column`` strictly before this row.
 

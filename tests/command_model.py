@@ -12,7 +12,9 @@ UPDATE_LIKE = ("update", "soft_delete", "restore")
 
 
 def run_feed(live_rows, history_rows, commands, business, ops, insert_required, update_required,
-             insert_defaults=None, propagate_deleted=False, cascade_history=False):
+             insert_defaults=None, propagate_deleted=False, cascade_history=False, arrival_order=False):
+    """Apply ``commands`` one by one; with ``arrival_order`` in (received, seq) order, rejecting
+    a command whose seq is below the highest seq already applied to its id."""
     insert_defaults = insert_defaults or {}
     live = {}
     for r in live_rows:
@@ -27,7 +29,9 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
     seen = {}
     for c in commands:
         seen.setdefault(c["seq"], c)
-    for seq in sorted(seen):
+    order = sorted(seen, key=(lambda s: (seen[s]["received"], s)) if arrival_order else None)
+    applied_seq = {}
+    for seq in order:
         c = seen[seq]
         op, target = c["op"], c["id"]
         assigned = list(c["assigned"] or [])
@@ -35,6 +39,9 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
         if op not in ops:
             outcomes[seq] = (target, "unknown_op", None)
             continue
+        if target is not None and seq < applied_seq.get(target, seq):
+            outcomes[seq] = (target, "out_of_order", None)
+            continue
         if op == "insert":
             if not all(col in assigned and payload.get(col) is not None for col in insert_required):
                 outcomes[seq] = (target, "null_required", None)
@@ -54,6 +61,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
             inserted.add(new_id)
             max_id = max(max_id, new_id)
             outcomes[seq] = (new_id, "applied", 1)
+            applied_seq[new_id] = max(applied_seq.get(new_id, seq), seq)
         elif op in UPDATE_LIKE:
             if target is None or target not in live:
                 outcomes[seq] = (target, "missing_row", None)
@@ -80,6 +88,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
                     if key[0] == target:
                         row["deleted"] = new["deleted"]
             outcomes[seq] = (target, "applied", new["_v"])
+            applied_seq[target] = max(applied_seq.get(target, seq), seq)
         else:
             if target is None or target not in live:
                 outcomes[seq] = (target, "no_row", None)
@@ -91,4 +100,5 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
                     for key in [k for k in history if k[0] == target]:
                         del history[key]
                 outcomes[seq] = (target, "applied", None)
+                applied_seq[target] = max(applied_seq.get(target, seq), seq)
     return live, history, outcomes
