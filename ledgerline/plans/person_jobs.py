@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.commands import PERSON_RULES, PURCHASE_RULES, apply_commands
+from ledgerline.operators.optimistic import optimistic_outcomes
 from ledgerline.plans.inputs import current, stored
 from ledgerline.schemas import PERSON, command_schema
 from ledgerline.sources.publish import default_store, publish_tables, read_published
@@ -95,3 +96,23 @@ def restore_persons(spark: SparkSession, folder: str, store: str | None = None)
     """
     ids = current(spark, folder, "person").where(F.col("deleted").isNotNull())
     return _person_state_change(spark, folder, ids, "restore", "person_restores", store)
+
+
+def optimistic_person_updates(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Accept version-checked person updates only where the sender saw the current version.
+
+    Among changes expecting the same version the earliest wins. Accepted
+    changes are applied as versioned updates and published with the
+    conflicts.
+    """
+    commands = (stored(spark, folder, "person_commands")
+                .where((F.col("op") == "update") & F.col("expected_v").isNotNull())
+                .dropDuplicates(["seq"]))
+    live = current(spark, folder, "person")
+    outcomes = optimistic_outcomes(live, commands)
+    accepted = commands.join(outcomes.where(F.col("accepted")).select("seq"), on="seq", how="left_semi")
+    result = apply_commands(live, stored(spark, folder, "person_history"), accepted, PERSON_RULES)
+    store = store or default_store(spark, "person_optimistic")
+    generation = publish_tables(spark, store, {"person": result.live, "person_history": result.history,
+                                               "person_update_outcomes": outcomes})
+    return read_published(spark, store, "person_update_outcomes", generation)

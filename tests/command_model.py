@@ -102,3 +102,21 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
                 outcomes[seq] = (target, "applied", None)
                 applied_seq[target] = max(applied_seq.get(target, seq), seq)
     return live, history, outcomes
+
+
+def optimistic(live_rows, commands):
+    """Version-checked updates one by one: ``seq -> (accepted, new_v)``."""
+    version = {r["id"]: r["_v"] for r in live_rows}
+    seen = {}
+    for c in commands:
+        if c["op"] == "update" and c["expected_v"] is not None:
+            seen.setdefault(c["seq"], c)
+    out = {}
+    for seq in sorted(seen):
+        c = seen[seq]
+        if c["id"] in version and version[c["id"]] == c["expected_v"]:
+            version[c["id"]] += 1
+            out[seq] = (True, version[c["id"]])
+        else:
+            out[seq] = (False, None)
+    return out
