@@ -1,16 +1,17 @@
 -- The nine valuation views over product, purchase and price, written for DuckDB.
+-- {product}, {purchase} and {price} stand for the input relations.
 -- An independent formulation of the Spark plans, used to test them: the hierarchy
 -- is a recursive descent from the roots, the newest quotes a join to the maximum
 -- date, and exact roundings are done in integers (unit prices in ten-thousandths).
 WITH RECURSIVE
 product_now AS (
-    SELECT * FROM product QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
+    SELECT * FROM {product} QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
 ),
 purchase_now AS (
-    SELECT * FROM purchase QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
+    SELECT * FROM {purchase} QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
 ),
 price_now AS (
-    SELECT * FROM price QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
+    SELECT * FROM {price} QUALIFY row_number() OVER (PARTITION BY id ORDER BY _v DESC) = 1
 ),
 product_hierarchy(product_id, root_parent_id, root_parent_name, parent_id) AS (
     SELECT id, id, name, parent_id FROM product_now WHERE parent_id IS NULL
