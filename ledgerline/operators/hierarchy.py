@@ -53,7 +53,7 @@ def classify_nodes(nodes: DataFrame, by: Sequence[str] = (), id_col: str = "id",
         F.when(F.col("_parent").isNull(), F.col("_id")).alias("_root"),
         F.when(F.col("_parent").isNull(), F.col("_name")).alias("_root_name"),
         F.col("_parent").alias("_ptr"),
-    )
+    ).checkpoint(eager=True)
     for _ in range(64):
         decided = state.where(F.col("_status") != _PENDING).withColumn("_fresh", F.lit(False))
         pending = state.where(F.col("_status") == _PENDING)

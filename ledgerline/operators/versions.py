@@ -26,9 +26,9 @@ def all_versions(live: DataFrame, history: DataFrame) -> DataFrame:
     rows = (live.select(*cols, F.lit(True).alias("is_current"))
             .unionByName(history.select(*cols, F.lit(False).alias("is_current"))))
     others = [c for c in cols if c not in ("id", "_v")]
-    best = F.max(F.struct("is_current", *others)).alias("_row")
-    return (rows.groupBy("id", "_v").agg(best)
-                .select("id", "_v", *[F.col(f"_row.{c}").alias(c) for c in others], "_row.is_current"))
+    rank = F.col("is_current").cast("int")
+    return (rows.groupBy("id", "_v")
+                .agg(*[F.max_by(c, rank).alias(c) for c in others], F.max("is_current").alias("is_current")))
 
 
 def with_next_updated(versions: DataFrame, out: str = "valid_to") -> DataFrame:
@@ -82,8 +82,7 @@ def snapshot_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
     """Per id, the highest version updated at or before ``instant``."""
     cols = [c for c in versions.columns if c not in ("id", "_v", "is_current")]
     return (versions.where(F.col("updated") <= F.lit(instant).cast("timestamp_ntz"))
-                    .groupBy("id").agg(F.max(F.struct("_v", *cols)).alias("_row"))
-                    .select("id", "_row._v", *[F.col(f"_row.{c}").alias(c) for c in cols]))
+                    .groupBy("id").agg(F.max("_v").alias("_v"), *[F.max_by(c, "_v").alias(c) for c in cols]))
 
 
 def snapshots_at(versions: DataFrame, instants: Sequence[datetime], out: str = "as_of") -> DataFrame:
@@ -100,5 +99,4 @@ def snapshots_at(versions: DataFrame, instants: Sequence[datetime], out: str = "
     covered = F.filter(points, lambda t: (t >= F.col("updated"))
                        & (F.col("_until").isNull() | (t < F.col("_until"))))
     return (bounded.select("*", F.explode(covered).alias(out))
-                   .groupBy(out, "id").agg(F.max(F.struct("_v", *cols)).alias("_row"))
-                   .select(out, "id", "_row._v", *[F.col(f"_row.{c}").alias(c) for c in cols]))
+                   .groupBy(out, "id").agg(F.max("_v").alias("_v"), *[F.max_by(c, "_v").alias(c) for c in cols]))

@@ -43,7 +43,7 @@ def duplicate_history_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
     """Product names equal under the case- and accent-insensitive rule."""
-    return integrity.name_clashes(current(spark, folder, "product"))
+    return integrity.name_clashes(current(spark, folder, "product", ["name"]))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def blocked_product_purges(spark: SparkSession, folder: str) -> DataFrame:
 def history_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every gap or excess of the history tables against their live rows."""
     return _union([
-        integrity.version_gaps(current(spark, folder, t), stored(spark, folder, f"{t}_history"), f"{t}_history")
+        integrity.version_gaps(current(spark, folder, t, []), stored(spark, folder, f"{t}_history"), f"{t}_history")
         for t in LIVE_TABLES
     ])
 
@@ -218,7 +218,7 @@ def history_loads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each history reduced to one row per version older than a live row of its id."""
     out = {}
     for t in LIVE_TABLES:
-        live = current(spark, folder, t).select("id", F.col("_v").alias("_live_v"))
+        live = current(spark, folder, t, []).select("id", F.col("_v").alias("_live_v"))
         history = distinct_versions(stored(spark, folder, f"{t}_history"))
         out[f"{t}_history"] = (history.join(live, on="id", how="inner")
                                .where(F.col("_v") < F.col("_live_v")).drop("_live_v"))

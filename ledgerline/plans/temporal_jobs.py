@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import unit_price
+from ledgerline.operators import instants as instants_ops
 from ledgerline.operators import versions
-from ledgerline.plans import valuation
+from ledgerline.plans import valuation, valuation_jobs
 from ledgerline.plans.inputs import current, stored
 
 DEFAULT_PRODUCT_INSTANT = datetime(2024, 1, 1)
@@ -16,6 +18,7 @@ DEFAULT_PERSON_INSTANT = datetime(2025, 1, 1)
 # Month starts reported by the monthly valuation: 2019-02-01 to 2026-06-01.
 MONTHLY_FIRST = (2019, 2)
 MONTHLY_LAST = (2026, 6)
+AT = instants_ops.INDEX
 
 
 def month_starts(first: tuple[int, int] = MONTHLY_FIRST, last: tuple[int, int] = MONTHLY_LAST) -> list[datetime]:
@@ -27,8 +30,12 @@ def month_starts(first: tuple[int, int] = MONTHLY_FIRST, last: tuple[int, int] =
     return out
 
 
-def _versions(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return versions.all_versions(current(spark, folder, table), stored(spark, folder, f"{table}_history"))
+def _versions(spark: SparkSession, folder: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    live, history = current(spark, folder, table), stored(spark, folder, f"{table}_history")
+    if columns is not None:
+        keep = list(dict.fromkeys(["id", "_v", "updated", *columns]))
+        live, history = live.select(*keep), history.select(*keep)
+    return versions.all_versions(live, history)
 
 
 def purchase_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,14 +64,54 @@ def persons_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_
 def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) -> DataFrame:
     """``(as_of, name, total_difference)``: the headline totals at each instant.
 
-    All instants are valued in one plan, with ``as_of`` as a scenario column.
+    All instants are valued in one plan, with the instant as a scenario
+    column. Only superseded versions are paired with instants; purchase
+    totals over current versions are carried forward as prefix sums and
+    newest quote dates as prefix maxima per product (see ``instants``).
     """
-    states = {t: versions.snapshots_at(_versions(spark, folder, t), instants)
-              for t in ("product", "purchase", "price")}
-    scenarios = spark.createDataFrame([(t,) for t in instants], "as_of timestamp_ntz")
-    result = valuation.value_holdings(states["product"], states["purchase"], states["price"],
-                                      by=["as_of"], scenarios=scenarios)
-    return result.current_total_differences
+    instants = sorted(instants)
+    n = len(instants)
+    product = instants_ops.split_states(_versions(spark, folder, "product", valuation_jobs.PRODUCT_COLUMNS),
+                                        instants, valuation_jobs.PRODUCT_COLUMNS)
+    product_states = (product.current_from
+                      .select("*", F.explode(F.sequence(F.col(AT), F.lit(n - 1))).alias("_i"))
+                      .drop(AT).withColumnRenamed("_i", AT)
+                      .unionByName(product.bounded))
+
+    purchase = instants_ops.split_states(_versions(spark, folder, "purchase", valuation_jobs.PURCHASE_COLUMNS),
+                                         instants, valuation_jobs.PURCHASE_COLUMNS)
+    unit = unit_price("total_price_in_cents", "quantity")
+    measures = {
+        "_unit_sum": F.sum(unit), "_lots": F.count(unit), "total_quantity": F.sum("quantity"),
+        "total_product_price_in_cents": F.sum("total_price_in_cents"), "_rows": F.count(F.lit(1)),
+    }
+    active_open = purchase.current_from.where(F.col("deleted").isNull())
+    carried = instants_ops.carried_sums(active_open, "product_id", measures, n)
+    bounded = (purchase.bounded.where(F.col("deleted").isNull())
+               .groupBy(AT, "product_id").agg(*[m.alias(k) for k, m in measures.items()]))
+    totals = (carried.unionByName(bounded)
+              .groupBy(AT, "product_id")
+              .agg(*[F.sum(k).alias(k) for k in measures])
+              .where(F.col("_rows") > 0).drop("_rows"))
+
+    price = instants_ops.split_states(_versions(spark, folder, "price", valuation_jobs.PRICE_COLUMNS),
+                                      instants, valuation_jobs.PRICE_COLUMNS)
+    open_newest = instants_ops.carried_max(price.current_from, "product_id", "date", "_newest", n)
+    bounded_newest = price.bounded.groupBy(AT, "product_id").agg(F.max("date").alias("_newest"))
+    newest = open_newest.unionByName(bounded_newest).groupBy(AT, "product_id").agg(F.max("_newest").alias("_newest"))
+    starts = price.current_from.select("product_id", F.col("date").alias("_newest"), "price_in_cents",
+                                       F.col(AT).alias("_start"))
+    open_ties = (newest.join(starts, on=["product_id", "_newest"], how="inner")
+                 .where(F.col("_start") <= F.col(AT)).select(AT, "product_id", "price_in_cents", "_newest"))
+    bounded_ties = (price.bounded.join(newest, on=[AT, "product_id"], how="inner")
+                    .where(F.col("date") == F.col("_newest")).select(AT, "product_id", "price_in_cents", "_newest"))
+    latest = (open_ties.unionByName(bounded_ties).groupBy(AT, "product_id", "price_in_cents")
+              .agg(F.max("_newest").alias("max_date")))
+
+    scenarios = instants_ops.instant_frame(spark, instants)
+    result = valuation.value_holdings(product_states, None, None, by=[AT], scenarios=scenarios.select(AT),
+                                      totals=totals, latest=latest)
+    return result.current_total_differences.join(F.broadcast(scenarios), on=AT, how="inner").drop(AT)
 
 
 def valuation_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_PRODUCT_INSTANT) -> DataFrame:

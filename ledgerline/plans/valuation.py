@@ -54,8 +54,12 @@ def purchase_totals(purchase: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def derived_products_avg_prices_paid(purchase: DataFrame, roots: DataFrame,
                                      by: Sequence[str] = ()) -> DataFrame:
     """Per reachable product with an active purchase: mean lot price, quantities, spend and root."""
+    return derived_from_totals(purchase_totals(purchase, by), roots, by)
+
+
+def derived_from_totals(totals: DataFrame, roots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The product-level view from per-product purchase totals (see ``purchase_totals``)."""
     by = list(by)
-    totals = purchase_totals(purchase, by)
     return totals.join(roots, on=by + ["product_id"], how="inner").select(
         *by, "product_id",
         exact_mean_rounded(F.col("_unit_sum"), F.col("_lots")).alias("average_price_in_cents"),
@@ -169,21 +173,31 @@ class Valuation:
         return dict(self.__dict__)
 
 
-def value_holdings(product: DataFrame, purchase: DataFrame, price: DataFrame,
-                   by: Sequence[str] = (), scenarios: DataFrame | None = None) -> Valuation:
+def value_holdings(product: DataFrame, purchase: DataFrame | None, price: DataFrame | None,
+                   by: Sequence[str] = (), scenarios: DataFrame | None = None,
+                   totals: DataFrame | None = None, latest: DataFrame | None = None) -> Valuation:
     """Compute the nine valuation views.
 
     Inputs hold one row per ``(by..., id)``. Only purchases honour soft
     deletes; deleted products and prices count. With ``by`` columns,
     ``scenarios`` lists every scenario so that the totals keep a row for
-    scenarios without holdings.
+    scenarios without holdings. Per-product purchase ``totals`` and newest
+    quotes ``latest`` may be given ready-made instead of ``purchase`` and
+    ``price``.
     """
     by = list(by)
     roots = product_roots_with_multiplier(product, by)
-    v1 = derived_products_avg_prices_paid(purchase, roots, by)
+    if totals is None:
+        totals = purchase_totals(purchase, by)
+    if latest is None:
+        latest = latest_prices(price.select(*by, "product_id", "date", "price_in_cents"), by)
+    # The product-level rows and the newest quotes (one row per product and
+    # tied price) feed several views each. Materialised once, the large
+    # purchase and price inputs are each aggregated a single time.
+    v1 = derived_from_totals(totals, roots, by).checkpoint(eager=True)
     sums = root_sums(v1, by)
     v2 = base_products_avg_prices_paid(sums, by)
-    latest = latest_prices(price.select(*by, "product_id", "date", "price_in_cents"), by)
+    latest = latest.checkpoint(eager=True)
     v3 = base_products_current_values(latest, v2, by)
     v4 = base_products_current_difference(v3, sums, by)
     v5 = derived_products_current_values(latest, v1, by)

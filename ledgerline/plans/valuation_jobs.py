@@ -28,14 +28,25 @@ VIEW_NAMES = (
 )
 
 
+# Columns each valuation input needs.
+PRODUCT_COLUMNS = ["parent_id", "name", "multiplier", "deleted"]
+PURCHASE_COLUMNS = ["product_id", "quantity", "total_price_in_cents", "deleted"]
+PRICE_COLUMNS = ["product_id", "date", "price_in_cents", "deleted"]
+
+
+def valuation_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product, purchase and price reduced to one row per id, with the columns the valuation reads."""
+    return (current(spark, folder, "product", PRODUCT_COLUMNS), current(spark, folder, "purchase", PURCHASE_COLUMNS),
+            current(spark, folder, "price", PRICE_COLUMNS))
+
+
 def _valuation(spark: SparkSession, folder: str) -> valuation.Valuation:
-    return valuation.value_holdings(current(spark, folder, "product"), current(spark, folder, "purchase"),
-                                    current(spark, folder, "price"))
+    return valuation.value_holdings(*valuation_inputs(spark, folder))
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    product = current(spark, folder, "product").select("id", "parent_id", "name", "multiplier")
-    return hierarchy.classify_nodes(product)
+    product = current(spark, folder, "product", ["parent_id", "name", "multiplier"])
+    return hierarchy.classify_nodes(product.select("id", "parent_id", "name", "multiplier"))
 
 
 def product_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +56,7 @@ def product_roots(spark: SparkSession, folder: str) -> DataFrame:
 
 def root_products(spark: SparkSession, folder: str) -> DataFrame:
     """The roots of the product hierarchy, each as its own root."""
-    return hierarchy.root_nodes(current(spark, folder, "product"))
+    return hierarchy.root_nodes(current(spark, folder, "product", ["parent_id", "name"]))
 
 
 def unreachable_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +65,7 @@ def unreachable_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _active_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return (current(spark, folder, "purchase").where(F.col("deleted").isNull())
+    return (current(spark, folder, "purchase", PURCHASE_COLUMNS).where(F.col("deleted").isNull())
             .select("id", "product_id", "quantity", "total_price_in_cents"))
 
 
@@ -79,14 +90,14 @@ def dropped_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def lot_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Unit price of every purchase lot, to four decimals and to whole cents."""
     unit = unit_price("total_price_in_cents", "quantity")
-    return current(spark, folder, "purchase").select(
+    return current(spark, folder, "purchase", PURCHASE_COLUMNS).select(
         "id", "product_id", unit.alias("unit_price_in_cents"),
         round_half_away(unit).alias("rounded_unit_price_in_cents"), "deleted")
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, every distinct price quoted at its newest quote time."""
-    return prices.latest_prices(current(spark, folder, "price"))
+    return prices.latest_prices(current(spark, folder, "price", PRICE_COLUMNS))
 
 
 def latest_price_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +107,12 @@ def latest_price_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and price, the newest time that price was quoted."""
-    return prices.distinct_quotes(current(spark, folder, "price"))
+    return prices.distinct_quotes(current(spark, folder, "price", PRICE_COLUMNS))
 
 
 def tied_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose newest quote time carries different prices."""
-    return prices.tied_latest_prices(current(spark, folder, "price"))
+    return prices.tied_latest_prices(current(spark, folder, "price", PRICE_COLUMNS))
 
 
 def derived_products_avg_prices_paid(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,9 +172,8 @@ def product_cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def valuation_active_only(spark: SparkSession, folder: str) -> DataFrame:
     """Headline totals with soft-deleted products and prices excluded as well."""
-    def active(name: str) -> DataFrame:
-        return current(spark, folder, name).where(F.col("deleted").isNull())
-    return valuation.value_holdings(active("product"), active("purchase"), active("price")).current_total_differences
+    product, purchase, price = (frame.where(F.col("deleted").isNull()) for frame in valuation_inputs(spark, folder))
+    return valuation.value_holdings(product, purchase, price).current_total_differences
 
 
 def valuation_sql_views(spark: SparkSession, folder: str) -> DataFrame:

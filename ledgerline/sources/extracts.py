@@ -27,19 +27,21 @@ def scan_spec(spark: SparkSession, folder: str, spec: TableSpec, history: bool =
     return scan_table(spark, folder, spec.history_name if history else spec.name)
 
 
-def latest_versions(df: DataFrame, key: str = "id", version: str = "_v") -> DataFrame:
-    """One row per ``key``: the row with the highest ``version``.
+def latest_versions(df: DataFrame, key: str = "id", version: str = "_v",
+                    columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the row with the highest ``version``, with ``columns`` (default all).
 
     Rows sharing ``(key, version)`` are copies, so any of them may stand for
-    the version. Written as ``max(struct(version, ...))`` per key, which Spark
-    aggregates partially before the shuffle: copies collapse map-side and a key
-    holding a large share of the rows never lands in one task whole.
+    the version. Written as ``max_by(column, version)`` per column and key:
+    fixed-width buffers let Spark hash-aggregate partially before the shuffle,
+    so copies collapse map-side, nothing is sorted, a key holding a large share
+    of the rows never lands in one task whole, and unused columns are pruned.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([key, version, *columns]))
     others = [c for c in df.columns if c not in (key, version)]
-    packed = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_row")
     return (df.where(F.col(key).isNotNull())
-              .groupBy(key).agg(packed)
-              .select(key, *[F.col(f"_row.{c}").alias(c) for c in [version] + others])
+              .groupBy(key).agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others])
               .select(*df.columns))
 
 
