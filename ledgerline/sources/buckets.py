@@ -1,0 +1,80 @@
+"""Keyed tables stored in hash buckets, so a batch rewrites only what it touches.
+
+A store holds tables whose rows are assigned to ``n`` buckets by a hash of
+their key. Each batch writes the buckets it changed under a fresh generation
+folder, then commits a manifest naming, for every table and bucket, the
+generation that holds it. Readers follow the newest manifest, so they see a
+whole batch or none of it, and a batch that dies before its manifest leaves
+nothing visible. A batch costs in proportion to the buckets it touches, not to
+the whole table.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerline.sources.publish import _exists
+
+BUCKET = "_bucket"
+_MANIFEST_SCHEMA = ("tbl string, bucket int, generation string, has_rows boolean, "
+                    "position bigint, counter bigint, committed string")
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class BucketStore:
+    """Tables of a store at ``root``, bucketed ``buckets`` ways."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.buckets = buckets
+
+    def manifest(self) -> list:
+        """The newest manifest's rows (one per table and bucket ever written)."""
+        path = os.path.join(self.root, "manifests")
+        if not _exists(self.spark, path):
+            return []
+        df = self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        newest = df.agg(F.max("committed")).first()[0]
+        return df.where(F.col("committed") == newest).collect() if newest else []
+
+    def position(self) -> tuple[int | None, int | None]:
+        """The batch position and counter recorded by the newest manifest."""
+        rows = self.manifest()
+        return (rows[0]["position"], rows[0]["counter"]) if rows else (None, None)
+
+    def read(self, table: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of ``table`` in ``buckets`` (default all), as of the newest manifest."""
+        paths = [os.path.join(self.root, "data", table, r["generation"], f"{BUCKET}={r['bucket']}")
+                 for r in self.manifest()
+                 if r["tbl"] == table and r["has_rows"] and (buckets is None or r["bucket"] in buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, frames: dict[str, DataFrame], touched: dict[str, list[int]], position: int,
+               counter: int | None = None) -> str:
+        """Write each frame's rows (with ``_bucket``) for its touched buckets, then the manifest."""
+        generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        entries = {(r["tbl"], r["bucket"]): (r["generation"], r["has_rows"]) for r in self.manifest()}
+        for table, df in frames.items():
+            target = os.path.join(self.root, "data", table, generation)
+            df.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+            written = {r[0] for r in df.select(BUCKET).distinct().collect()}
+            for b in set(touched[table]) | written:
+                entries[(table, b)] = (generation, b in written)
+        rows = [(t, b, gen, has_rows, position, counter, generation)
+                for (t, b), (gen, has_rows) in entries.items()]
+        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").parquet(os.path.join(self.root, "manifests", generation)))
+        return generation

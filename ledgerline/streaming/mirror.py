@@ -4,9 +4,10 @@ The stream is read from a folder that change files arrive in. Each micro-batch
 is merged into a keyed state that records, for every key, the last applied
 change: its ``seq``, its op and its after image. Deleted keys stay in the state
 as tombstones, so a late change with a lower ``seq`` can never bring them back.
-The state and the mirror are published together as one generation whose
-commit records the batch id; a replayed batch (after a failure between the
-write and Spark's own commit) finds its id already published and is skipped.
+The state is kept in hash buckets of the key: a batch reads and rewrites only
+the buckets its keys fall in, and commits a manifest recording the batch id; a
+replayed batch (after a failure between the write and Spark's own commit)
+finds its id already committed and is skipped.
 
 The delayed mirror also retains the changes that are not yet due. Which of
 them count is decided when the mirror is read, against the reader's instant,
@@ -22,15 +23,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.operators import changes
 from ledgerline.schemas import PERSON, ROW_CHANGES_SCHEMA
-from ledgerline.sources.publish import latest_commit, publish_tables, read_published
+from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of
 
 IMAGE_COLUMNS = PERSON.columns
 STATE = "mirror_state"
 HELD = "held_changes"
-MIRROR = "person"
 
 
 def _keyed(batch: DataFrame) -> DataFrame:
@@ -52,19 +53,11 @@ def mirror_rows(state: DataFrame) -> DataFrame:
     return state.where(F.col("op") != "delete").select(*[F.col(f"image.{c}").alias(c) for c in IMAGE_COLUMNS])
 
 
-def _empty_state(spark: SparkSession) -> DataFrame:
+def _state_schema() -> StructType:
     image = ROW_CHANGES_SCHEMA["after"].dataType
-    return spark.createDataFrame([], f"id bigint, seq bigint, op string, commit_ts timestamp_ntz, "
-                                     f"image {image.simpleString()}")
-
-
-def _previous(spark: SparkSession, store: str, name: str, batch_id: int):
-    commit = latest_commit(spark, store)
-    if commit is not None and commit["position"] is not None and commit["position"] >= batch_id:
-        return None, True
-    if commit is None:
-        return _empty_state(spark), False
-    return read_published(spark, store, name, commit["generation"]), False
+    return StructType([StructField("id", LongType()), StructField("seq", LongType()),
+                       StructField("op", StringType()), StructField("commit_ts", TimestampNTZType()),
+                       StructField("image", image)])
 
 
 def change_stream(spark: SparkSession, source: str, database: str, table: str,
@@ -76,25 +69,39 @@ def change_stream(spark: SparkSession, source: str, database: str, table: str,
     return changes.table_changes(reader.parquet(source), database, table)
 
 
+def _start(stream: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def _touched_batch(batch: DataFrame, store: BucketStore) -> tuple[DataFrame, list[int]]:
+    keyed = _keyed(batch).withColumn(BUCKET, bucket_of(F.col("id"), store.buckets)).persist()
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    return keyed, touched
+
+
 def start_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keep the person mirror in ``store`` current with the changes of ``stream``."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state, replayed = _previous(spark, store, STATE, batch_id)
-        if replayed:
+        state_store = BucketStore(spark, store, buckets)
+        position, _ = state_store.position()
+        if position is not None and position >= batch_id:
             return
-        merged = merge_state(state, _keyed(batch))
-        publish_tables(spark, store, {STATE: merged, MIRROR: mirror_rows(merged)}, position=batch_id)
+        keyed, touched = _touched_batch(batch, state_store)
+        state = state_store.read(STATE, _state_schema(), touched)
+        merged = merge_state(state, keyed.drop(BUCKET)).withColumn(BUCKET, bucket_of(F.col("id"), buckets))
+        state_store.commit({STATE: merged}, {STATE: touched}, position=batch_id)
+        keyed.unpersist()
 
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(stream, apply_batch, checkpoint, available_now)
 
 
 def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
                          delay_seconds: int, clock: Callable[[], datetime],
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keep a mirror that applies each change ``delay_seconds`` after its commit.
 
     Changes due at the batch's instant (from ``clock``) are merged into the
@@ -103,33 +110,35 @@ def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, che
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state, replayed = _previous(spark, store, STATE, batch_id)
-        if replayed:
+        state_store = BucketStore(spark, store, buckets)
+        position, _ = state_store.position()
+        if position is not None and position >= batch_id:
             return
-        commit = latest_commit(spark, store)
-        held = read_published(spark, store, HELD, commit["generation"]) if commit else _empty_state(spark)
+        keyed, touched = _touched_batch(batch, state_store)
+        state = state_store.read(STATE, _state_schema(), touched)
+        held = state_store.read(HELD, _state_schema(), touched)
         cutoff = F.lit(clock() - timedelta(seconds=delay_seconds)).cast("timestamp_ntz")
-        pending = held.unionByName(_keyed(batch))
+        pending = held.unionByName(keyed.drop(BUCKET))
         merged = merge_state(state, pending.where(F.col("commit_ts") <= cutoff))
         still_held = pending.where(F.col("commit_ts") > cutoff).dropDuplicates(["seq"])
-        publish_tables(spark, store, {STATE: merged, HELD: still_held}, position=batch_id)
+        state_store.commit({STATE: merged.withColumn(BUCKET, bucket_of(F.col("id"), buckets)),
+                            HELD: still_held.withColumn(BUCKET, bucket_of(F.col("id"), buckets))},
+                           {STATE: touched, HELD: touched}, position=batch_id)
+        keyed.unpersist()
 
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(stream, apply_batch, checkpoint, available_now)
 
 
-def read_mirror(spark: SparkSession, store: str) -> DataFrame:
-    """The mirror as last published."""
-    return read_published(spark, store, MIRROR)
+def read_mirror(spark: SparkSession, store: str, buckets: int = 64) -> DataFrame:
+    """The mirror as last committed."""
+    return mirror_rows(BucketStore(spark, store, buckets).read(STATE, _state_schema()))
 
 
-def read_delayed_mirror(spark: SparkSession, store: str, now: datetime, delay_seconds: int) -> DataFrame:
+def read_delayed_mirror(spark: SparkSession, store: str, now: datetime, delay_seconds: int,
+                        buckets: int = 64) -> DataFrame:
     """The delayed mirror as seen at ``now``: the state plus the held changes due by then."""
-    commit = latest_commit(spark, store)
-    if commit is None:
-        return mirror_rows(_empty_state(spark))
-    state = read_published(spark, store, STATE, commit["generation"])
-    held = read_published(spark, store, HELD, commit["generation"])
+    state_store = BucketStore(spark, store, buckets)
+    state = state_store.read(STATE, _state_schema())
+    held = state_store.read(HELD, _state_schema())
     cutoff = F.lit(now - timedelta(seconds=delay_seconds)).cast("timestamp_ntz")
     return mirror_rows(merge_state(state, held.where(F.col("commit_ts") <= cutoff)))

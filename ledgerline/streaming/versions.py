@@ -3,12 +3,16 @@
 Each micro-batch is applied with the set-based command engine in arrival order,
 ``(received, seq)``, continuing the state of the previous batches: the highest
 applied ``seq`` and "ever inserted" flag per id, the id counter, and the set of
-``seq`` already processed (so a command delivered again in a later batch is
-applied once). Live rows, history, that state and the rejected commands are
-published together as one generation whose commit records the batch id; a
-replayed batch finds its id already published and is skipped. Because the
-engine's outcome for a command depends only on the commands before it in
-arrival order, batch boundaries do not change the result.
+``seq`` already processed with their outcomes (so a command delivered again in
+a later batch is applied once). Because the engine's outcome for a command
+depends only on the commands before it in arrival order, batch boundaries do
+not change the result.
+
+The tables live in hash buckets: live rows, history and per-id state by id,
+processed commands by ``seq``. A batch reads and rewrites only the buckets its
+commands touch, then commits a manifest with the batch id; a replayed batch
+finds its id committed and is skipped. The first batch loads the starting
+tables into the store.
 """
 
 from __future__ import annotations
@@ -16,10 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ledgerline.operators.commands import CommandRules, apply_commands
 from ledgerline.schemas import TABLE_SCHEMAS
-from ledgerline.sources.publish import latest_commit, publish_tables, read_published
+from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of
+
+CARRY_SCHEMA = StructType([StructField("id", LongType()), StructField("applied_seq", LongType()),
+                           StructField("ever_inserted", BooleanType())])
+PROCESSED_SCHEMA = StructType([StructField("seq", LongType()), StructField("id", LongType()),
+                               StructField("outcome", StringType()), StructField("new_v", LongType())])
+PROCESSED = "processed"
+CARRY = "carry"
 
 
 def command_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -27,47 +39,68 @@ def command_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[f"{table}_commands"]).parquet(source)
 
 
+def _buckets_of(df: DataFrame, key: str, n: int) -> list[int]:
+    return [r[0] for r in df.where(F.col(key).isNotNull()).select(bucket_of(F.col(key), n)).distinct().collect()]
+
+
 def start_versions(spark: SparkSession, stream: DataFrame, rules: CommandRules, base_live: DataFrame,
                    base_history: DataFrame, store: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Apply the commands of ``stream`` to the table kept in ``store``.
 
-    ``base_live`` and ``base_history`` are the starting tables, used until the
-    store holds a published generation.
+    ``base_live`` and ``base_history`` are the starting tables, loaded into the
+    store by the first batch.
     """
     table = rules.spec.name
     history_name = rules.spec.history_name
+    schema = rules.spec.schema
+    all_buckets = list(range(buckets))
+
+    def by_id(df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, bucket_of(F.col("id"), buckets))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        commit = latest_commit(spark, store)
-        if commit is not None and commit["position"] is not None and commit["position"] >= batch_id:
+        tables = BucketStore(spark, store, buckets)
+        position, counter = tables.position()
+        if position is not None and position >= batch_id:
             return
-        if commit is None:
-            live, history, carry, floor = base_live, base_history, None, 0
-            seen = spark.createDataFrame([], "seq bigint")
-            rejected = spark.createDataFrame([], "seq bigint, id bigint, outcome string, new_v bigint")
-        else:
-            def part(name: str) -> DataFrame:
-                return read_published(spark, store, name, commit["generation"])
-            live, history, carry, seen, rejected = (part(table), part(history_name), part("carry"),
-                                                    part("seen"), part("rejected"))
-            floor = part("id_high").first()["id_high"] or 0
-        fresh = batch.dropDuplicates(["seq"]).join(seen, on="seq", how="left_anti")
-        result = apply_commands(live, history, fresh, rules, arrival_order=True, carry=carry, id_floor=int(floor))
-        publish_tables(spark, store, {
-            table: result.live,
-            history_name: result.history,
-            "carry": result.carry,
-            "seen": seen.unionByName(fresh.select("seq")),
-            "rejected": rejected.unionByName(result.outcomes.where(F.col("outcome") != "applied")),
-            "id_high": result.id_high,
-        }, position=batch_id)
+        if position is None:
+            top = base_live.select("id").unionByName(base_history.select("id")).agg(F.max("id")).first()[0]
+            tables.commit({table: by_id(base_live), history_name: by_id(base_history)},
+                          {table: all_buckets, history_name: all_buckets}, position=-1, counter=int(top or 0))
+            position, counter = tables.position()
+        fresh = batch.dropDuplicates(["seq"])
+        seq_buckets = _buckets_of(fresh, "seq", buckets)
+        processed = tables.read(PROCESSED, PROCESSED_SCHEMA, seq_buckets)
+        fresh = fresh.join(processed.select("seq"), on="seq", how="left_anti").persist()
+        touched = _buckets_of(fresh, "id", buckets)
+        live = tables.read(table, schema, touched)
+        history = tables.read(history_name, schema, touched)
+        carry = tables.read(CARRY, CARRY_SCHEMA, touched)
+        result = apply_commands(live, history, fresh, rules, arrival_order=True, carry=carry, id_floor=int(counter))
+        new_live = result.live.checkpoint(eager=True)
+        new_history = result.history.checkpoint(eager=True)
+        new_carry = result.carry.checkpoint(eager=True)
+        # Inserts given new ids can land in buckets the batch did not read: keep their old rows.
+        extra = sorted(set(_buckets_of(new_live, "id", buckets)) - set(touched))
+        if extra:
+            new_live = new_live.unionByName(tables.read(table, schema, extra))
+            new_history = new_history.unionByName(tables.read(history_name, schema, extra))
+            new_carry = new_carry.unionByName(tables.read(CARRY, CARRY_SCHEMA, extra))
+        rewritten = sorted(set(touched) | set(extra))
+        outcomes = processed.unionByName(result.outcomes.select("seq", "id", "outcome", "new_v"))
+        tables.commit({
+            table: by_id(new_live), history_name: by_id(new_history), CARRY: by_id(new_carry),
+            PROCESSED: outcomes.withColumn(BUCKET, bucket_of(F.col("seq"), buckets)),
+        }, {table: rewritten, history_name: rewritten, CARRY: rewritten, PROCESSED: seq_buckets},
+            position=batch_id, counter=int(result.id_high.first()["id_high"] or counter))
+        fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A table of the store as last published."""
-    return read_published(spark, store, name)
+def read_table(spark: SparkSession, store: str, name: str, schema: StructType, buckets: int = 64) -> DataFrame:
+    """A table of the store as last committed."""
+    return BucketStore(spark, store, buckets).read(name, schema)
