@@ -9,15 +9,22 @@ small per-value helper run on Arrow batches inside the tasks.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Ship this module's functions to the Python workers by value, so executors
+# need no installed copy of the library to evaluate the key.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def name_key_text(name: str | None) -> str | None:
     """The comparison key of one name."""
     if name is None:
