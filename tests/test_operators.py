@@ -90,3 +90,36 @@ def test_change_feed_round_trip(spark):
     mirrored = changes.apply_changes(log, ["id"], PERSON.columns,
                                      snapshot=before, snapshot_seq=0)
     assert sorted(map(tuple, mirrored.collect())) == sorted(map(tuple, after.collect()))
+
+
+def test_instant_states_equal_direct_snapshots(spark, odd_dir):
+    from ledgerline.operators import instants, versions
+    from ledgerline.plans.inputs import current, stored
+    from ledgerline.plans.temporal_jobs import month_starts
+
+    cols = ["product_id", "quantity", "deleted"]
+    live = current(spark, odd_dir, "purchase").select("id", "_v", "updated", *cols)
+    history = stored(spark, odd_dir, "purchase_history").select("id", "_v", "updated", *cols)
+    all_versions = versions.all_versions(live, history)
+    points = month_starts()
+    direct = {(r["as_of"], r["id"]): tuple(r[c] for c in cols)
+              for r in versions.snapshots_at(all_versions, points).collect()}
+    split = instants.split_states(all_versions, points, cols)
+    rebuilt = {}
+    for r in split.current_from.collect():
+        for i in range(r[instants.INDEX], len(points)):
+            rebuilt[(points[i], r["id"])] = tuple(r[c] for c in cols)
+    for r in split.bounded.collect():
+        rebuilt[(points[r[instants.INDEX]], r["id"])] = tuple(r[c] for c in cols)
+    assert rebuilt == direct
+
+
+def test_first_instant_index(spark):
+    from ledgerline.operators.instants import first_index_at_or_after
+
+    points = [datetime(2024, m, 1) for m in range(1, 8)]
+    probes = [datetime(2023, 12, 31), datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 7, 1),
+              datetime(2024, 7, 2), None]
+    df = spark.createDataFrame([(p,) for p in probes], "t timestamp_ntz")
+    got = [r[0] for r in df.select(first_index_at_or_after(F.col("t"), points)).collect()]
+    assert got == [0, 0, 1, 6, 7, None]
