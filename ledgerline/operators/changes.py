@@ -17,6 +17,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import seconds_between, wall_clock
+
 
 def distinct_changes(log: DataFrame) -> DataFrame:
     """One row per ``seq``; repeated deliveries are identical."""
@@ -60,7 +62,7 @@ def apply_changes(changes: DataFrame, key_columns: Sequence[str], image_columns:
 def due_changes(changes: DataFrame, now: datetime, delay_seconds: int) -> DataFrame:
     """Changes committed at least ``delay_seconds`` before ``now``; later ones are held, not dropped."""
     cutoff = now - timedelta(seconds=delay_seconds)
-    return changes.where(F.col("commit_ts") <= F.lit(cutoff).cast("timestamp_ntz"))
+    return changes.where(F.col("commit_ts") <= wall_clock(cutoff))
 
 
 def mirror_lag(changes: DataFrame, mirrors: dict[str, int], now: datetime) -> DataFrame:
@@ -70,11 +72,11 @@ def mirror_lag(changes: DataFrame, mirrors: dict[str, int], now: datetime) -> Da
     finds every mirror's positions (a single row of scalars); a second pass
     counts the changes between them. Both passes combine partially per task.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = wall_clock(now)
     names = list(mirrors)
     marks = changes.select("seq", "commit_ts")
     head = F.max(F.when(F.col("commit_ts") <= now_lit, F.col("seq")))
-    applied = [F.max(F.when(F.col("commit_ts") <= F.lit(now - timedelta(seconds=mirrors[m])).cast("timestamp_ntz"),
+    applied = [F.max(F.when(F.col("commit_ts") <= wall_clock(now - timedelta(seconds=mirrors[m])),
                             F.col("seq"))) for m in names]
     found = marks.agg(head.alias("head"), *[a.alias(f"a{i}") for i, a in enumerate(applied)]).first()
     head_seq = found["head"]
@@ -89,8 +91,7 @@ def mirror_lag(changes: DataFrame, mirrors: dict[str, int], now: datetime) -> Da
     counted = marks.agg(*stats)
 
     def age(t: str) -> Column:
-        return (F.unix_timestamp(now_lit.cast("timestamp"))
-                - F.unix_timestamp(F.col(t).cast("timestamp"))).cast("bigint")
+        return seconds_between(F.col(t), now_lit)
 
     rows = [counted.select(F.lit(m).alias("mirror"), F.lit(mirrors[m]).cast("bigint").alias("delay_seconds"),
                            F.lit(found[f"a{i}"]).cast("bigint").alias("applied_seq"),

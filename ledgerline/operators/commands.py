@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import wall_micros
 from ledgerline.operators.scans import BUCKET, prior_last, running_count, running_max, with_buckets
 from ledgerline.schemas import PERSON, PURCHASE, TableSpec
 from ledgerline.session import shared_root
@@ -92,7 +93,7 @@ def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> D
     allow = F.coalesce(F.col("allow_delete"), F.lit(False)) if "allow_delete" in commands.columns else F.lit(False)
     if arrival_order:
         pos = F.struct(F.col("received").alias("r"), F.col("seq").alias("seq"))
-        bucket_key = F.unix_micros(F.col("received").cast("timestamp"))
+        bucket_key = wall_micros("received")
     else:
         pos = F.struct(F.col("seq").alias("seq"))
         bucket_key = F.col("seq")

@@ -20,6 +20,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import wall_clock
+
 from ledgerline.operators.versions import with_next_updated
 
 INSTANT = "as_of"
@@ -39,7 +41,7 @@ def first_index_at_or_after(ts: Column, instants: Sequence[datetime]) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(ts > F.lit(points[mid]).cast("timestamp_ntz"), search(mid + 1, hi)).otherwise(search(lo, mid))
+        return F.when(ts > wall_clock(points[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
 
     return F.when(ts.isNotNull(), search(0, len(points)))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.scans import BUCKET, prior_last, with_buckets
+from ledgerline.operators.scans import prior_last, with_buckets
 from ledgerline.session import shared_root
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampNTZType
 
+from ledgerline.functions.times import wall_clock
+
 
 def all_versions(live: DataFrame, history: DataFrame) -> DataFrame:
     """Live and history rows, one per ``(id, _v)``, with ``is_current``.
@@ -81,7 +83,7 @@ def deletion_transitions(versions: DataFrame) -> DataFrame:
 def snapshot_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
     """Per id, the highest version updated at or before ``instant``."""
     cols = [c for c in versions.columns if c not in ("id", "_v", "is_current")]
-    return (versions.where(F.col("updated") <= F.lit(instant).cast("timestamp_ntz"))
+    return (versions.where(F.col("updated") <= wall_clock(instant))
                     .groupBy("id").agg(F.max("_v").alias("_v"), *[F.max_by(c, "_v").alias(c) for c in cols]))
 
 
@@ -93,7 +95,7 @@ def snapshots_at(versions: DataFrame, instants: Sequence[datetime], out: str = "
     instants of that interval only; the instants are a short parameter list.
     """
     cols = [c for c in versions.columns if c not in ("id", "_v", "is_current")]
-    points = F.array(*[F.lit(t).cast("timestamp_ntz") for t in sorted(instants)]).cast(
+    points = F.array(*[wall_clock(t) for t in sorted(instants)]).cast(
         ArrayType(TimestampNTZType()))
     bounded = with_next_updated(versions, "_until")
     covered = F.filter(points, lambda t: (t >= F.col("updated"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import name_key
+from ledgerline.functions.times import seconds_between
 from ledgerline.operators import integrity
 from ledgerline.plans import valuation
 from ledgerline.plans.inputs import current, stored
@@ -265,3 +266,21 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Quotes recorded more than this many days after their quote time are late.
+LATE_QUOTE_DAYS = 7
+
+
+def late_quotes(spark: SparkSession, folder: str, days: int = LATE_QUOTE_DAYS) -> DataFrame:
+    """Quotes recorded more than ``days`` days after their quote time.
+
+    A late quote can change which price was newest for instants already
+    reported, so valuations as of those instants move when it arrives. One row
+    per quote id (highest version): ``days_late`` is the whole days between
+    ``date`` and ``created``.
+    """
+    quotes = current(spark, folder, "price", ["product_id", "date", "price_in_cents", "created"])
+    late = F.floor(seconds_between("date", "created") / 86400).cast("bigint")
+    return (quotes.select("id", "product_id", "date", "created", "price_in_cents", late.alias("days_late"))
+                  .where(F.col("days_late") > days))

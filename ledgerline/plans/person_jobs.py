@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import wall_clock
 from ledgerline.operators.commands import PERSON_RULES, PURCHASE_RULES, apply_commands
 from ledgerline.operators.optimistic import optimistic_outcomes
 from ledgerline.plans.inputs import current, stored
@@ -67,8 +68,8 @@ def _person_state_change(spark: SparkSession, folder: str, ids: DataFrame, op: s
     targets = ids.select("id").where(F.col("id").isNotNull()).distinct()
     schema = command_schema(PERSON)
     commands = targets.select(
-        F.col("id").alias("seq"), F.lit(now).cast("timestamp_ntz").alias("ts"),
-        F.lit(now).cast("timestamp_ntz").alias("received"), F.lit(op).alias("op"), "id",
+        F.col("id").alias("seq"), wall_clock(now).alias("ts"),
+        wall_clock(now).alias("received"), F.lit(op).alias("op"), "id",
         F.lit(None).cast("bigint").alias("expected_v"), F.array().cast("array<string>").alias("assigned"),
         F.lit(None).cast(schema["payload"].dataType).alias("payload"))
     result = apply_commands(live, history, commands, PERSON_RULES)

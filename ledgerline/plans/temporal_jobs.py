@@ -122,3 +122,22 @@ def valuation_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAUL
 def monthly_total_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The headline totals at the start of every month of the extract period."""
     return valuations_at(spark, folder, month_starts()).select("as_of", "name", "total_difference")
+
+
+def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every correction of a stored quote: consecutive versions whose date or price differ.
+
+    One row per quote id and version ``k`` whose version ``k - 1`` is present
+    and differs in ``date`` or ``price_in_cents``: the previous and corrected
+    values, the change in cents and when the correction was made.
+    """
+    cols = ["product_id", "date", "price_in_cents"]
+    all_versions = _versions(spark, folder, "price", cols)
+    previous = all_versions.select("id", (F.col("_v") + 1).alias("_v"), F.col("date").alias("previous_date"),
+                                   F.col("price_in_cents").alias("previous_price_in_cents"))
+    return (all_versions.join(previous, on=["id", "_v"], how="inner")
+            .where(~F.col("date").eqNullSafe(F.col("previous_date"))
+                   | ~F.col("price_in_cents").eqNullSafe(F.col("previous_price_in_cents")))
+            .select("id", "_v", "product_id", "previous_date", "date", "previous_price_in_cents", "price_in_cents",
+                    (F.col("price_in_cents") - F.col("previous_price_in_cents")).alias("change_in_cents"),
+                    F.col("updated").alias("corrected_at")))

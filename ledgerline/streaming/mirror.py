@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from ledgerline.functions.times import wall_clock
 from ledgerline.operators import changes
 from ledgerline.schemas import PERSON, ROW_CHANGES_SCHEMA
 from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of
@@ -117,7 +118,7 @@ def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, che
         keyed, touched = _touched_batch(batch, state_store)
         state = state_store.read(STATE, _state_schema(), touched)
         held = state_store.read(HELD, _state_schema(), touched)
-        cutoff = F.lit(clock() - timedelta(seconds=delay_seconds)).cast("timestamp_ntz")
+        cutoff = wall_clock(clock() - timedelta(seconds=delay_seconds))
         pending = held.unionByName(keyed.drop(BUCKET))
         merged = merge_state(state, pending.where(F.col("commit_ts") <= cutoff))
         still_held = pending.where(F.col("commit_ts") > cutoff).dropDuplicates(["seq"])
@@ -140,5 +141,5 @@ def read_delayed_mirror(spark: SparkSession, store: str, now: datetime, delay_se
     state_store = BucketStore(spark, store, buckets)
     state = state_store.read(STATE, _state_schema())
     held = state_store.read(HELD, _state_schema())
-    cutoff = F.lit(now - timedelta(seconds=delay_seconds)).cast("timestamp_ntz")
+    cutoff = wall_clock(now - timedelta(seconds=delay_seconds))
     return mirror_rows(merge_state(state, held.where(F.col("commit_ts") <= cutoff)))
