@@ -30,3 +30,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def wall_clock(value) -> Column:
     """A ``timestamp_ntz`` literal holding the wall-clock time of a naive ``datetime``."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def audit_time(now=None):
+    """The audit stamp for one statement: ``now`` (default the current UTC time) cut to whole seconds."""
+    from datetime import datetime, timezone
+
+    moment = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    return moment.replace(microsecond=0)
