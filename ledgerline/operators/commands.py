@@ -177,7 +177,9 @@ def _phases(cmds: DataFrame, live: DataFrame, carry: DataFrame | None) -> DataFr
         F.coalesce(F.col("_e0"), F.lit(False)).alias("_e"))
     keyed = keyed.drop("_base_live", "_e0").withColumnRenamed("_bl", "_base_live").withColumnRenamed("_e", "_e0")
     keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), F.col("_changes_row"), "_ma_run")
-    keyed = keyed.withColumn("_ma", F.greatest(F.col("_ma_run"), F.col("_m0"))).drop("_ma_run")
+    # Each per-id bound below is aggregated from these rows and joined back;
+    # materialising them after each step keeps the plan linear in the steps.
+    keyed = keyed.withColumn("_ma", F.greatest(F.col("_ma_run"), F.col("_m0"))).drop("_ma_run").checkpoint(eager=True)
 
     first_delete = (keyed.where(F.col("_base_live") & F.col("_permitted_delete")
                                 & (F.col("_ma").isNull() | (F.col("seq") >= F.col("_ma"))))
@@ -189,10 +191,11 @@ def _phases(cmds: DataFrame, live: DataFrame, carry: DataFrame | None) -> DataFr
     accepted_insert = (keyed.where(may_insert & F.col("_valid_insert") & after
                                    & (floor.isNull() | (F.col("seq") >= floor)))
                             .groupBy("id").agg(F.min("_pos").alias("_i")))
-    keyed = keyed.join(accepted_insert, on="id", how="left")
+    keyed = keyed.join(accepted_insert, on="id", how="left").checkpoint(eager=True)
     after_insert = F.col("_i").isNotNull() & (F.col("_pos") > F.col("_i"))
     keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), after_insert & F.col("_changes_row"), "_mc_run")
-    keyed = keyed.withColumn("_mc", F.greatest(F.col("_mc_run"), F.col("_i.seq"))).drop("_mc_run")
+    keyed = (keyed.withColumn("_mc", F.greatest(F.col("_mc_run"), F.col("_i.seq"))).drop("_mc_run")
+                  .checkpoint(eager=True))
     second_delete = (keyed.where(after_insert & F.col("_permitted_delete") & (F.col("seq") >= F.col("_mc")))
                           .groupBy("id").agg(F.min("_pos").alias("_d2")))
     keyed = keyed.join(second_delete, on="id", how="left")
