@@ -96,10 +96,13 @@ def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) ->
 
     price = instants_ops.split_states(_versions(spark, folder, "price", valuation_jobs.PRICE_COLUMNS),
                                       instants, valuation_jobs.PRICE_COLUMNS)
-    open_newest = instants_ops.carried_max(price.current_from, "product_id", "date", "_newest", n)
+    # Open quotes feed both the newest dates and the tie lookup: read and reduce the price table once.
+    opening = price.current_from.checkpoint(eager=True)
+    open_newest = instants_ops.carried_max(opening, "product_id", "date", "_newest", n)
     bounded_newest = price.bounded.groupBy(AT, "product_id").agg(F.max("date").alias("_newest"))
-    newest = open_newest.unionByName(bounded_newest).groupBy(AT, "product_id").agg(F.max("_newest").alias("_newest"))
-    starts = price.current_from.select("product_id", F.col("date").alias("_newest"), "price_in_cents",
+    newest = (open_newest.unionByName(bounded_newest).groupBy(AT, "product_id").agg(F.max("_newest").alias("_newest"))
+              .checkpoint(eager=True))
+    starts = opening.select("product_id", F.col("date").alias("_newest"), "price_in_cents",
                                        F.col(AT).alias("_start"))
     open_ties = (newest.join(starts, on=["product_id", "_newest"], how="inner")
                  .where(F.col("_start") <= F.col(AT)).select(AT, "product_id", "price_in_cents", "_newest"))
