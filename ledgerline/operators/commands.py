@@ -269,13 +269,13 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
                 .otherwise(F.lit("no_permission")))
     )
     interval = F.when(in_first, F.lit(1)).when(in_second, F.lit(2))
-    judged = (staged.withColumn("outcome", outcome)
+    decided = (staged.withColumn("outcome", outcome)
                     .withColumn("_interval", interval)
                     .withColumn("_applied", F.col("outcome") == "applied")
                     .withColumn("_bump", F.col("_applied") & is_update_like))
-    judged = running_count(judged, ["id", "_interval"], "_pos", F.col("_bump"), "_rank")
+    decided = running_count(decided, ["id", "_interval"], "_pos", F.col("_bump"), "_rank")
     start_v = F.when(F.col("_interval") == 1, F.col("_base__v")).otherwise(F.lit(1))
-    judged = judged.withColumn(
+    decided = decided.withColumn(
         "new_v",
         F.when(F.col("_applied") & (F.col("op") == "insert"), F.lit(1).cast("bigint"))
          .when(F.col("_bump"), start_v + F.col("_rank")))
@@ -296,8 +296,8 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
                                 F.struct(F.lit(None).cast("timestamp_ntz").alias("v"))))
     writes["updated"] = F.when(F.col("_applied") & (is_insert | is_update_like), F.struct(F.col("ts").alias("v")))
     writes["created"] = F.when(F.col("_applied") & is_insert, F.struct(F.col("ts").alias("v")))
-    # Every later step reads these judged commands: materialise them once.
-    written = judged.select("*", *[w.alias(f"_w_{c}") for c, w in writes.items()]).checkpoint(eager=True)
+    # Every later step reads these decided commands: materialise them once.
+    written = decided.select("*", *[w.alias(f"_w_{c}") for c, w in writes.items()]).checkpoint(eager=True)
 
     tracked = business + ["deleted", "updated", "created"]
     prior = prior_last(written, ["id", "_interval"], "_pos", {f"_p_{c}": f"_w_{c}" for c in tracked})
