@@ -1,4 +1,4 @@
-"""Small hand-built tables for the valuation, with the odd cases that matter."""
+"""Small hand-built, made-up tables for the valuation, with the odd cases that matter."""
 
 from __future__ import annotations
 

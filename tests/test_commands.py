@@ -63,7 +63,8 @@ def _one_row_commands(spark, steps):
 
 
 def test_soft_delete_propagation_sequence(spark):
-    # One row: insert, rename, same name again, soft delete, soft delete again, restore.
+    # Made-up person for the test. One row: insert, rename, same name again, soft delete,
+    # soft delete again, restore.
     steps = [("insert", ["family_name"], ("Ann", None, None)), ("update", ["family_name"], ("Bea", None, None)),
              ("update", ["family_name"], ("Bea", None, None)), ("soft_delete", [], None),
              ("soft_delete", [], None), ("restore", [], None)]

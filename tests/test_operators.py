@@ -54,6 +54,8 @@ def _envelope(i, v=1):
 
 
 def test_planted_violations(spark):
+    # Made-up products with deliberately broken rows: a repeated id, clashing names,
+    # a missing name, an overlong name, a missing parent and a negative multiplier.
     def product(i, parent, name, mult):
         e = _envelope(i)
         return (e[0], e[1], parent, name, mult, e[2], e[3], e[4])
@@ -78,6 +80,7 @@ def test_planted_violations(spark):
 
 
 def test_change_feed_round_trip(spark):
+    # Made-up people for the test.
     t = datetime(2024, 1, 1)
     before = spark.createDataFrame([(1, 1, "A", None, None, t, t, None), (2, 1, "B", "x", None, t, t, None),
                                     (3, 1, "C", None, None, t, t, None)], PERSON.schema)
