@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.sources.publish import _exists
+from ledgerline.sources.publish import newest_child
 
 BUCKET = "_bucket"
 _MANIFEST_SCHEMA = ("tbl string, bucket int, generation string, has_rows boolean, "
@@ -41,12 +41,10 @@ class BucketStore:
 
     def manifest(self) -> list:
         """The newest manifest's rows (one per table and bucket ever written)."""
-        path = os.path.join(self.root, "manifests")
-        if not _exists(self.spark, path):
+        newest = newest_child(self.spark, os.path.join(self.root, "manifests"))
+        if newest is None:
             return []
-        df = self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-        newest = df.agg(F.max("committed")).first()[0]
-        return df.where(F.col("committed") == newest).collect() if newest else []
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(newest).collect()
 
     def position(self) -> tuple[int | None, int | None]:
         """The batch position and counter recorded by the newest manifest."""

@@ -16,7 +16,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.session import shared_root
@@ -54,15 +53,29 @@ def publish_tables(spark: SparkSession, store: str, frames: dict[str, DataFrame]
 
 
 def latest_commit(spark: SparkSession, store: str) -> dict | None:
-    """The newest commit record of ``store``, or None when nothing was published."""
-    path = os.path.join(store, COMMITS)
-    if not _exists(spark, path):
+    """The newest commit record of ``store``, or None when nothing was published.
+
+    Generation names sort by time, so only the newest record is read.
+    """
+    newest = newest_child(spark, os.path.join(store, COMMITS))
+    if newest is None:
         return None
-    row = (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-           .orderBy(F.col("generation").desc()).limit(1).collect())
+    row = spark.read.schema(_COMMIT_SCHEMA).parquet(newest).limit(1).collect()
     return row[0].asDict() if row else None
 
 
+def newest_child(spark: SparkSession, path: str) -> str | None:
+    """The child folder of ``path`` with the greatest name, or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    names = [n for n in names if not n.startswith((".", "_"))]
+    return os.path.join(path, max(names)) if names else None
+
+
 def read_published(spark: SparkSession, store: str, name: str, generation: str | None = None) -> DataFrame:
     """Table ``name`` of the newest (or the given) committed generation."""
     if generation is None:
@@ -71,10 +84,3 @@ def read_published(spark: SparkSession, store: str, name: str, generation: str |
             raise FileNotFoundError(f"nothing published in {store}")
         generation = commit["generation"]
     return spark.read.parquet(os.path.join(store, generation, name))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
