@@ -32,7 +32,7 @@ STANDALONE = (
     "blocked_product_purges", "domain_violations", "history_version_gaps", "purchase_version_timeline",
     "purchase_deletion_transitions", "products_as_of", "persons_as_of", "select_changes",
     "mirror_from_changes", "mirror_history_from_changes", "delayed_mirror", "mirror_lag",
-    "price_corrections", "late_quotes", "unreachable_products",
+    "price_corrections", "late_quotes", "unreachable_products", "duplicate_product_names",
 )
 
 # Queries over the valuation views: a final select appended to the view chain.
