@@ -33,8 +33,33 @@ STANDALONE = (
     "purchase_deletion_transitions", "products_as_of", "persons_as_of", "select_changes",
     "mirror_from_changes", "mirror_history_from_changes", "delayed_mirror", "mirror_lag",
     "price_corrections", "late_quotes", "unreachable_products", "duplicate_product_names",
+    "load_person_extract",
 )
 
+# (table, check) pairs of the integrity summary and the query counted for each check.
+REPORT_CHECKS = (
+    ("duplicate_id", "duplicate_live_ids", ("product", "price", "purchase", "person")),
+    ("duplicate_version", "duplicate_history_versions",
+     ("product_history", "price_history", "purchase_history", "person_history")),
+    ("name_clash", "duplicate_product_names", ("product",)),
+    ("orphan", "orphan_references", ("product", "price", "purchase")),
+    ("domain", "domain_violations", ("product", "price", "purchase", "person")),
+    ("history_gap", "history_version_gaps",
+     ("product_history", "price_history", "purchase_history", "person_history")),
+)
+
+
+def integrity_report_query() -> str:
+    """Violations per table and check, zeros included, counted over the check queries."""
+    parts = []
+    for check, query, tables in REPORT_CHECKS:
+        for table in tables:
+            source = f"({sql_text(query)})"
+            where = "" if query == "duplicate_product_names" else f" WHERE table_name = '{table}'"
+            parts.append(f"SELECT '{table}' AS table_name, '{check}' AS check_name, "
+                         f"count(*)::BIGINT AS violations FROM {source}{where}")
+    return "\nUNION ALL\n".join(parts)
+
 # Queries over the valuation views: a final select appended to the view chain.
 OVER_VIEWS = ("root_holdings", "product_cost_comparison")
 
@@ -81,6 +106,7 @@ def oracle_queries() -> dict[str, str]:
     instant = "2024-01-01 00:00:00"
     out["valuation_as_of"] = (f"{valuation_chain(_as_of('product', instant), _as_of('purchase', instant), _as_of('price', instant))}\n"
                               "SELECT * FROM current_total_differences")
+    out["integrity_report"] = integrity_report_query()
     out["valuation_sql_views"] = valuation_view_query("current_total_differences")
     out["holdings_valuation_run"] = valuation_view_query("current_total_differences")
     return out
