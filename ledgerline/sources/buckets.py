@@ -23,7 +23,7 @@ from ledgerline.sources.publish import newest_child
 
 BUCKET = "_bucket"
 _MANIFEST_SCHEMA = ("tbl string, bucket int, generation string, has_rows boolean, "
-                    "position bigint, counter bigint, committed string")
+                    "position bigint, counter bigint, committed string, stream string")
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -31,6 +31,11 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def stream_id(batch: DataFrame) -> str | None:
+    """The id of the streaming query at work on ``batch``; it is kept in the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class BucketStore:
     """Tables of a store at ``root``, bucketed ``buckets`` ways."""
 
@@ -51,6 +56,15 @@ class BucketStore:
         rows = self.manifest()
         return (rows[0]["position"], rows[0]["counter"]) if rows else (None, None)
 
+    def has_applied(self, stream: str | None, batch_id: int) -> bool:
+        """Whether the newest manifest is from this batch of ``stream`` or a later one.
+
+        Another stream, such as one started with a new checkpoint, numbers its
+        batches anew, so its numbers say nothing about what was applied.
+        """
+        rows = self.manifest()
+        return bool(rows) and stream is not None and rows[0]["stream"] == stream and rows[0]["position"] >= batch_id
+
     def read(self, table: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
         """Rows of ``table`` in ``buckets`` (default all), as of the newest manifest."""
         paths = [os.path.join(self.root, "data", table, r["generation"], f"{BUCKET}={r['bucket']}")
@@ -61,7 +75,7 @@ class BucketStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, frames: dict[str, DataFrame], touched: dict[str, list[int]], position: int,
-               counter: int | None = None) -> str:
+               counter: int | None = None, stream: str | None = None) -> str:
         """Write each frame's rows (with ``_bucket``) for its touched buckets, then the manifest."""
         generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         entries = {(r["tbl"], r["bucket"]): (r["generation"], r["has_rows"]) for r in self.manifest()}
@@ -71,7 +85,7 @@ class BucketStore:
             written = {r[0] for r in df.select(BUCKET).distinct().collect()}
             for b in set(touched[table]) | written:
                 entries[(table, b)] = (generation, b in written)
-        rows = [(t, b, gen, has_rows, position, counter, generation)
+        rows = [(t, b, gen, has_rows, position, counter, generation, stream)
                 for (t, b), (gen, has_rows) in entries.items()]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
              .write.mode("errorifexists").parquet(os.path.join(self.root, "manifests", generation)))

@@ -5,9 +5,11 @@ is merged into a keyed state that records, for every key, the last applied
 change: its ``seq``, its op and its after image. Deleted keys stay in the state
 as tombstones, so a late change with a lower ``seq`` can never bring them back.
 The state is kept in hash buckets of the key: a batch reads and rewrites only
-the buckets its keys fall in, and commits a manifest recording the batch id; a
-replayed batch (after a failure between the write and Spark's own commit)
-finds its id already committed and is skipped.
+the buckets its keys fall in, and commits a manifest recording the stream and its
+batch id; a replayed batch (after a failure between the write and Spark's own
+commit) finds its id already committed and is skipped. A stream with a new
+checkpoint is another stream: its batches are merged, which changes nothing where
+the state has them already.
 
 The delayed mirror also retains the changes that are not yet due. Which of
 them count is decided when the mirror is read, against the reader's instant,
@@ -28,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ledgerline.functions.times import wall_clock
 from ledgerline.operators import changes
 from ledgerline.schemas import PERSON, ROW_CHANGES_SCHEMA
-from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of
+from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of, stream_id
 
 IMAGE_COLUMNS = PERSON.columns
 STATE = "mirror_state"
@@ -88,13 +90,13 @@ def start_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state_store = BucketStore(spark, store, buckets)
-        position, _ = state_store.position()
-        if position is not None and position >= batch_id:
+        stream_of = stream_id(batch)
+        if state_store.has_applied(stream_of, batch_id):
             return
         keyed, touched = _touched_batch(batch, state_store)
         state = state_store.read(STATE, _state_schema(), touched)
         merged = merge_state(state, keyed.drop(BUCKET)).withColumn(BUCKET, bucket_of(F.col("id"), buckets))
-        state_store.commit({STATE: merged}, {STATE: touched}, position=batch_id)
+        state_store.commit({STATE: merged}, {STATE: touched}, position=batch_id, stream=stream_of)
         keyed.unpersist()
 
     return _start(stream, apply_batch, checkpoint, available_now)
@@ -112,8 +114,8 @@ def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, che
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state_store = BucketStore(spark, store, buckets)
-        position, _ = state_store.position()
-        if position is not None and position >= batch_id:
+        stream_of = stream_id(batch)
+        if state_store.has_applied(stream_of, batch_id):
             return
         keyed, touched = _touched_batch(batch, state_store)
         state = state_store.read(STATE, _state_schema(), touched)
@@ -124,7 +126,7 @@ def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, che
         still_held = pending.where(F.col("commit_ts") > cutoff).dropDuplicates(["seq"])
         state_store.commit({STATE: merged.withColumn(BUCKET, bucket_of(F.col("id"), buckets)),
                             HELD: still_held.withColumn(BUCKET, bucket_of(F.col("id"), buckets))},
-                           {STATE: touched, HELD: touched}, position=batch_id)
+                           {STATE: touched, HELD: touched}, position=batch_id, stream=stream_of)
         keyed.unpersist()
 
     return _start(stream, apply_batch, checkpoint, available_now)

@@ -10,8 +10,9 @@ not change the result.
 
 The tables live in hash buckets: live rows, history and per-id state by id,
 processed commands by ``seq``. A batch reads and rewrites only the buckets its
-commands touch, then commits a manifest with the batch id; a replayed batch
-finds its id committed and is skipped. The first batch loads the starting
+commands touch, then commits a manifest with the stream and its batch id; a
+replayed batch finds its id committed and is skipped. A stream with a new
+checkpoint applies only the commands not yet processed. The first batch loads the starting
 tables into the store.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from ledgerline.operators.commands import CommandRules, apply_commands
 from ledgerline.schemas import TABLE_SCHEMAS
-from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of
+from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of, stream_id
 
 CARRY_SCHEMA = StructType([StructField("id", LongType()), StructField("applied_seq", LongType()),
                            StructField("ever_inserted", BooleanType())])
@@ -61,9 +62,10 @@ def start_versions(spark: SparkSession, stream: DataFrame, rules: CommandRules,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         tables = BucketStore(spark, store, buckets)
-        position, counter = tables.position()
-        if position is not None and position >= batch_id:
+        stream_of = stream_id(batch)
+        if tables.has_applied(stream_of, batch_id):
             return
+        position, counter = tables.position()
         if position is None:
             top = base_live.select("id").unionByName(base_history.select("id")).agg(F.max("id")).first()[0]
             tables.commit({table: by_id(base_live), history_name: by_id(base_history)},
@@ -93,7 +95,7 @@ def start_versions(spark: SparkSession, stream: DataFrame, rules: CommandRules,
             table: by_id(new_live), history_name: by_id(new_history), CARRY: by_id(new_carry),
             PROCESSED: outcomes.withColumn(BUCKET, bucket_of(F.col("seq"), buckets)),
         }, {table: rewritten, history_name: rewritten, CARRY: rewritten, PROCESSED: seq_buckets},
-            position=batch_id, counter=int(result.id_high.first()["id_high"] or counter))
+            position=batch_id, counter=int(result.id_high.first()["id_high"] or counter), stream=stream_of)
         fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
