@@ -74,13 +74,13 @@ def integer_quotient(a: Column, b: Column) -> Column:
 def round_half_even(c: Column | str) -> Column:
     """Round a double to a whole number, halves to even, as bigint.
 
-    NaN, infinities and values beyond the bigint range give NULL.
+    NULL and NaN give NULL. Infinities and values beyond the bigint range raise
+    an error, as a sum over the result would otherwise leave them out.
     """
     x = _col(c)
-    return F.when(
-        ~F.isnan(x) & (x >= F.lit(float(LONG_MIN))) & (x < F.lit(float(LONG_MAX))),
-        F.bround(x, 0).cast("bigint"),
-    )
+    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("bigint"))
+             .when((x >= F.lit(float(LONG_MIN))) & (x < F.lit(float(LONG_MAX))), F.bround(x, 0).cast("bigint"))
+             .otherwise(F.raise_error(F.concat(F.lit("value beyond the range of bigint: "), x.cast("string"))).cast("bigint")))
 
 
 def to_root_units(qty: Column | str, multiplier: Column | str) -> Column:
