@@ -375,8 +375,12 @@ def _final_live(written: DataFrame, live: DataFrame, tracked: list[str], spec: T
 
 def _final_history(archives: DataFrame, history: DataFrame, written: DataFrame, spec: TableSpec,
                    rules: CommandRules) -> DataFrame:
-    """Stored history plus archived images, with deletion stamps propagated or purged."""
+    """Stored history plus archived images, with deletion stamps propagated or purged.
+
+    An archived image takes the place of a stored row with the same ``(id, _v)``.
+    """
     cols = spec.columns
+    history = history.join(archives.select("id", "_v").distinct(), on=["id", "_v"], how="left_anti")
     rows = (history.select(*cols, F.lit(None).cast(archives.schema["_archived_at"].dataType).alias("_archived_at"))
             .unionByName(archives.select(*cols, "_archived_at")))
     if spec.propagate_deleted:
