@@ -153,11 +153,14 @@ def _project(load: Load, cols: list[str]) -> Load:
 
 
 def reference_load(spec: TableSpec, rows: DataFrame, product: DataFrame) -> Load:
-    """Clean price or purchase rows, one per id: domain rules and existing products."""
-    reduced = latest_versions(rows)
+    """Clean price or purchase rows, one per id: domain rules and existing products.
+
+    Rows without an id break the domain rules, each on its own.
+    """
+    reduced = latest_versions(rows).unionByName(rows.where(F.col("id").isNull()))
     checked = _exists_in(reduced, "product_id", product)
     return _project(_split(spec, checked, {
-        "domain": integrity.breaks_rules(spec),
+        "domain": F.col("id").isNull() | integrity.breaks_rules(spec),
         "orphan": F.col("product_id").isNotNull() & F.col("_found").isNull(),
     }), rows.columns)
 
@@ -216,18 +219,25 @@ def clean_valuation_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_loads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each history reduced to one row per version older than a live row of its id."""
-    out = {}
+    """Each history reduced to one row per version older than a live row of its id, and the rest.
+
+    ``history_quarantine`` has the versions set aside: those of ids without a live
+    row (``no_live_row``), also without any id, and those not older than it (``not_older``).
+    """
+    out, aside = {}, []
     for t in LIVE_TABLES:
         live = current(spark, folder, t, []).select("id", F.col("_v").alias("_live_v"))
         history = distinct_versions(stored(spark, folder, f"{t}_history"))
-        out[f"{t}_history"] = (history.join(live, on="id", how="inner")
-                               .where(F.col("_v") < F.col("_live_v")).drop("_live_v"))
-    return out
+        matched = history.join(live, on="id", how="left")
+        older = F.coalesce(F.col("_v") < F.col("_live_v"), F.lit(False))
+        out[f"{t}_history"] = matched.where(older).drop("_live_v")
+        reason = F.when(F.col("_live_v").isNull(), "no_live_row").otherwise("not_older")
+        aside.append(matched.where(~older).select(F.lit(f"{t}_history").alias("table_name"), "id", "_v", reason.alias("reason")))
+    return out | {"history_quarantine": _union(aside)}
 
 
 def load_history_extracts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Load the four histories, keeping versions older than their live row."""
+    """Load the four histories, keeping versions older than their live row and setting the others aside."""
     store = store or default_store(spark, "history_load")
     generation = publish_tables(spark, store, history_loads(spark, folder))
     return _union([
@@ -278,9 +288,9 @@ def late_quotes(spark: SparkSession, folder: str, days: int = LATE_QUOTE_DAYS) -
     A late quote can change which price was newest for instants already
     reported, so valuations as of those instants move when it arrives. One row
     per quote id (highest version): ``days_late`` is the whole days between
-    ``date`` and ``created``.
+    ``date`` and ``created``; the limit applies to the time elapsed itself.
     """
     quotes = current(spark, folder, "price", ["product_id", "date", "price_in_cents", "created"])
-    late = F.floor(seconds_between("date", "created") / 86400).cast("bigint")
-    return (quotes.select("id", "product_id", "date", "created", "price_in_cents", late.alias("days_late"))
-                  .where(F.col("days_late") > days))
+    elapsed = seconds_between("date", "created")
+    return quotes.where(elapsed > days * 86400).select(
+        "id", "product_id", "date", "created", "price_in_cents", F.floor(elapsed / 86400).cast("bigint").alias("days_late"))
