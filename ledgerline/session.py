@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
 }
 
 
+# The folder of each local application that names none, so that its stores stay in one place.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(app: str = "ledgerline", master: str | None = None,
                   shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the library's settings applied."""
@@ -56,15 +60,17 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a fresh
-    folder is created and registered; on a cluster the setting is required.
+    When the setting is absent and the session runs in local mode, one
+    folder is created for the application and registered; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="ledgerline-")
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="ledgerline-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
