@@ -70,7 +70,7 @@ class Automaton:
         self.longest: dict[bytes, int] = {}
         for raw in self.token:
             self.longest[raw[:4]] = max(len(raw), self.longest.get(raw[:4], 0))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}  # by both tokens in one number
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.kinds = letter_kinds()
         self._forget()
@@ -83,11 +83,11 @@ class Automaton:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether the state of ``left`` has an arc for ``right`` after all merges."""
-        known = self.arcs.get((left, right))
+        known = self.arcs.get(left << 32 | right)
         if known is None:
             if len(self.arcs) >= ARCS_KEPT:
                 self.arcs.clear()
-            known = self.arcs[left, right] = self._arc(left, right)
+            known = self.arcs[left << 32 | right] = self._arc(left, right)
         return known
 
     def _arc(self, left: int, right: int) -> bool:
@@ -116,15 +116,19 @@ class Automaton:
         token = self.token
         if word in token:
             return [token[word]]
-        longest, arcs = self.longest, self.arcs
+        longest, arcs, find = self.longest.get, self.arcs.get, token.get
         path, ends, dead = [], [0], set()
         start, last, size = 0, None, len(word)
         while start < size:
-            for end in range(min(size, start + longest.get(word[start:start + 4], 3)), start, -1):
-                arc = token.get(word[start:end])
+            for end in range(min(size, start + longest(word[start:start + 4], 3)), start, -1):
+                arc = find(word[start:end])
                 if arc is None or end in dead:
                     continue
-                if last is None or (arcs[last, arc] if (last, arc) in arcs else self.follows(last, arc)):
+                if last is not None:
+                    follows = arcs(last << 32 | arc)
+                    if follows is None:
+                        follows = self.follows(last, arc)
+                if last is None or follows:
                     path.append(arc)
                     ends.append(end)
                     break
