@@ -8,8 +8,8 @@ time, in order: the merge of ``u`` and ``v`` removes the arc ``v`` from the stat
 follow, the new token can. The arcs of a state are worked out by these rules when text
 first reaches them, and kept in a table.
 
-A text is cut into words as the tokenizer's own pattern does, and each different word runs
-through the automaton once. Decoding emits the bytes on the arcs.
+Texts are cut into words as the tokenizer's own pattern does, and all different words of
+several texts run through the automaton side by side, as arrays. Decoding emits the bytes on the arcs.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from ledgerline.llm import words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Words and arcs remembered by a worker; a full table starts anew.
-WORDS_KEPT = 400_000
-ARCS_KEPT = 1_000_000
+# A worker remembers up to 2 ** ARC_BITS arcs.
+ARC_BITS = 20
+# Texts are encoded together until they have this many letters.
 CHUNK_LETTERS = 1 << 20
 
 _BLANK, _LETTER, _NUMBER, _OTHER, _END = range(5)
@@ -52,92 +52,123 @@ class Automaton:
         model = json.loads(definition)
         letters = byte_letters()
         vocabulary = model["model"]["vocab"]
-        as_bytes = {token: bytes(letters[c] for c in token) for token in vocabulary}
-        self.label = {vocabulary[token]: raw for token, raw in as_bytes.items()}
+        label = {vocabulary[token]: bytes(letters[c] for c in token) for token in vocabulary}
         self.added = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
-        self.label |= {number: text.encode() for text, number in self.added.items()}
-        # Made by merge number ``born``, from ``parts``; single bytes were there before any merge.
-        self.born, self.parts, self.merge = {}, {}, {}
+        label |= {number: text.encode() for text, number in self.added.items()}
+        size = max(label) + 1
+        # Bytes of all tokens in a row: where each token's start and how many there are.
+        self.bytes = np.frombuffer(b"".join(label.values()), np.uint8)
+        self.width, self.first = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        numbers = np.fromiter(label, np.int64, len(label))
+        self.width[numbers] = widths = np.fromiter(map(len, label.values()), np.int64, len(label))
+        self.first[numbers] = np.cumsum(widths) - widths
+        # Made by merge number ``born``, from two ``parts``; single bytes were there before any merge.
+        self.born, self.parts, merges = np.full(size, -1), np.zeros((size, 2), np.int64), {}
         for rank, pair in enumerate(model["model"]["merges"]):
             u, v = pair if isinstance(pair, list) else pair.split(" ")
             made, u, v = vocabulary[u + v], vocabulary[u], vocabulary[v]
-            self.merge[u, v] = rank
-            if made not in self.born:
+            merges[u << 32 | v] = rank
+            if self.born[made] < 0:
                 self.born[made], self.parts[made] = rank, (u, v)
-        reachable = {t: raw for t, raw in self.label.items() if len(raw) == 1 or t in self.born}
-        self.token = {raw: t for t, raw in reachable.items()}
-        # How long a token can be by its first four bytes.
-        self.longest: dict[bytes, int] = {}
-        for raw in self.token:
-            self.longest[raw[:4]] = max(len(raw), self.longest.get(raw[:4], 0))
-        self.arcs: dict[int, bool] = {}  # by both tokens in one number
+        self.merges = Lookup(merges, missing=len(merges))
+        self._spell({raw: t for t, raw in label.items() if len(raw) == 1 or self.born[t] >= 0})
+        # Arcs worked out so far, each at a place given by its two tokens; a later one may take the place.
+        self.arc_key, self.arc = np.full(1 << ARC_BITS, -1), np.zeros(1 << ARC_BITS, bool)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.kinds = letter_kinds()
-        self._forget()
-
-    def _forget(self) -> None:
-        """Empties the table of words: by hash, where a word's tokens start in ``ids`` and how many they are."""
-        self.place: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
-        self.first, self.size = np.zeros(WORDS_KEPT, np.int64), np.zeros(WORDS_KEPT, np.int64)
-
-    def follows(self, left: int, right: int) -> bool:
-        """Whether the state of ``left`` has an arc for ``right`` after all merges."""
-        known = self.arcs.get(left << 32 | right)
-        if known is None:
-            if len(self.arcs) >= ARCS_KEPT:
-                self.arcs.clear()
-            known = self.arcs[left << 32 | right] = self._arc(left, right)
+
+    def _spell(self, tokens: dict[bytes, int]) -> None:
+        """Builds the tree of the tokens' bytes, with the longest token on the way to each node."""
+        nodes, steps, longest = {b"": 0}, {}, [-1]
+        self.shorter = np.full(len(self.width), -1)
+        for raw in sorted(tokens):
+            for end in range(1, len(raw) + 1):
+                if raw[:end] not in nodes:
+                    above = nodes[raw[:end - 1]]
+                    steps[above << 8 | raw[end - 1]] = nodes[raw[:end]] = len(nodes)
+                    longest.append(longest[above])
+            # Tokens come in order, so those that this one begins with are in the tree and none below it is.
+            self.shorter[tokens[raw]] = longest[nodes[raw]]
+            longest[nodes[raw]] = tokens[raw]
+        self.steps, self.longest = Lookup(steps, missing=-1), np.array(longest)
+
+    def longest_tokens(self, buffer: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For every place in ``buffer``, the longest token that starts there and stays before ``end``."""
+        found = np.empty(len(buffer), np.int64)
+        at, node, depth = np.arange(len(buffer)), np.zeros(len(buffer), np.int64), 0
+        while len(at):
+            inside = at + depth < end[at]
+            below = np.full(len(at), -1)
+            below[inside] = self.steps[node[inside] << 8 | buffer[at[inside] + depth]]
+            stop = below < 0
+            found[at[stop]] = self.longest[node[stop]]
+            at, node, depth = at[~stop], below[~stop], depth + 1
+        return found
+
+    def follows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the states of ``left`` have arcs for ``right`` after all merges."""
+        key = left << 32 | right
+        place = (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - ARC_BITS)).astype(np.int64)
+        known, new = self.arc[place], np.flatnonzero(self.arc_key[place] != key)
+        if len(new):
+            known[new] = self._arcs(left[new], right[new])
+            # Of several arcs with one place, the last one is written, to both tables.
+            self.arc_key[place[new]], self.arc[place[new]] = key[new], known[new]
         return known
 
-    def _arc(self, left: int, right: int) -> bool:
+    def _arcs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # Goes back through the merges: ``before`` is the first one not yet made. The later
         # token of the two took its arc from the part next to the border when it was made.
-        before = len(self.merge)
-        while True:
-            if self.merge.get((left, right), before) < before:
-                return False
-            born_left, born_right = self.born.get(left, -1), self.born.get(right, -1)
-            if born_left < 0 and born_right < 0:
-                return True
-            if born_left > born_right:
-                # The same merge further right comes second, so it can't take from this one.
-                before, left = born_left, self.parts[left][1]
-            else:
-                # The same merge further left comes first, so it counts.
-                before, right = born_right + 1, self.parts[right][0]
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """Tokens of one word: the only path through the automaton that spells it.
-
-        Longer arcs are tried first. A place that turned out to lead nowhere is not
-        entered again, as a place can be reached in one state only.
+        found, at = np.ones(len(left), bool), np.arange(len(left))
+        before = np.full(len(left), self.merges.missing)
+        while len(at):
+            joined = self.merges[left << 32 | right] < before
+            found[at[joined]] = False
+            born_left, born_right = self.born[left], self.born[right]
+            more = ~joined & ((born_left >= 0) | (born_right >= 0))
+            at, left, right, born_left, born_right = at[more], left[more], right[more], born_left[more], born_right[more]
+            # The same merge further right comes second, so it can't take from the left token;
+            # the same merge further left comes first, so it counts for the right one.
+            later = born_left > born_right
+            before = np.where(later, born_left, born_right + 1)
+            left, right = np.where(later, self.parts[left, 1], left), np.where(later, right, self.parts[right, 0])
+        return found
+
+    def encode_words(self, buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words that lie in a row in ``buffer``, and how many each word has.
+
+        A word's tokens are the only path through the automaton that spells it. All words
+        take their steps together. Longer arcs are tried first; a place that turned out to
+        lead nowhere is not entered again, as a place can be reached in one state only.
         """
-        token = self.token
-        if word in token:
-            return [token[word]]
-        longest, arcs, find = self.longest.get, self.arcs.get, token.get
-        path, ends, dead = [], [0], set()
-        start, last, size = 0, None, len(word)
-        while start < size:
-            for end in range(min(size, start + longest(word[start:start + 4], 3)), start, -1):
-                arc = find(word[start:end])
-                if arc is None or end in dead:
-                    continue
-                if last is not None:
-                    follows = arcs(last << 32 | arc)
-                    if follows is None:
-                        follows = self.follows(last, arc)
-                if last is None or follows:
-                    path.append(arc)
-                    ends.append(end)
-                    break
-            else:
-                dead.add(start)
-                path.pop()
-                ends.pop()
-            start, last = ends[-1], path[-1] if path else None
-        return path
+        longest = self.longest_tokens(buffer, np.repeat(end, end - start))
+        taken = np.full(len(buffer) + 1, -1)  # by place: the arc taken from there
+        came = np.full(len(buffer) + 1, -1)  # by place: where that arc started
+        dead = np.zeros(len(buffer) + 1, bool)
+        at, stop, last = start, end, np.full(len(start), -1)
+        arc = longest[at]
+        while len(at):
+            until = at + self.width[arc]
+            fits = ~dead[until]
+            asked = np.flatnonzero(fits & (last >= 0))
+            fits[asked] = self.follows(last[asked], arc[asked])
+            taken[at[fits]] = arc[fits]
+            inner = fits & (until < stop)  # a word's end is where the next one starts
+            came[until[inner]] = at[inner]
+            last, at = np.where(fits, arc, last), np.where(fits, until, at)
+            going = at < stop
+            at, stop, last, arc, fits = at[going], stop[going], last[going], arc[going], fits[going]
+            arc = np.where(fits, longest[at], self.shorter[arc])
+            while len(back := np.flatnonzero(arc < 0)):
+                # No arc is left here: returns to the place before and tries a shorter one there.
+                dead[at[back]], taken[at[back]] = True, -1
+                at[back] = came[at[back]]
+                arc[back] = self.shorter[taken[at[back]]]
+                before = came[at[back]]
+                last[back] = np.where(before < 0, -1, taken[before])
+        used = taken[:-1] >= 0
+        upto = np.append(0, np.cumsum(used))
+        return taken[:-1][used].astype(np.int32), upto[end] - upto[start]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token numbers of each text; an added token's own text becomes that token."""
@@ -166,37 +197,39 @@ class Automaton:
 
     def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
         buffer, start, end, piece = split_words(pieces, self.kinds)
-        hashes, first, which = np.unique(words.xxh64(buffer, start, end), return_index=True, return_inverse=True)
-        if len(self.place) + len(hashes) > len(self.first):
-            self._forget()
-            if len(hashes) > len(self.first):
-                self.first, self.size = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        raw = buffer.tobytes()
-        places = np.empty(len(hashes), np.int64)
-        for i, (key, a, b) in enumerate(zip(hashes.tolist(), start[first].tolist(), end[first].tolist())):
-            place = self.place.get(key)
-            if place is None:
-                place = self._remember(key, self.encode_word(raw[a:b]))
-            places[i] = place
-        size = self.size[places][which]
-        until = np.cumsum(size)
-        total = int(until[-1]) if len(until) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.first[places][which] - until + size, size)]
-        count = np.bincount(piece, weights=size, minlength=len(pieces)).astype(np.int64)
+        _, first, which = np.unique(words.xxh64(buffer, start, end), return_index=True, return_inverse=True)
+        width = end[first] - start[first]
+        until = np.cumsum(width)
+        ids, size = self.encode_words(buffer[runs(start[first], width)], until - width, until)
+        begin = np.cumsum(size) - size
+        ids = ids[runs(begin[which], size[which])]
+        count = np.bincount(piece, weights=size[which], minlength=len(pieces)).astype(np.int64)
         return np.split(ids, np.cumsum(count)[:-1])
 
-    def _remember(self, key: int, tokens: list[int]) -> int:
-        place = self.place[key] = len(self.place)
-        if self.used + len(tokens) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(tokens)), np.int32)])
-        self.ids[self.used:self.used + len(tokens)] = tokens
-        self.first[place], self.size[place] = self.used, len(tokens)
-        self.used += len(tokens)
-        return place
-
     def decode(self, ids: np.ndarray) -> str:
         """The text that the tokens' bytes spell."""
-        return b"".join(map(self.label.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return self.bytes[runs(self.first[ids], self.width[ids])].tobytes().decode("utf-8", "replace")
+
+
+class Lookup:
+    """Numbers by whole-number keys, for arrays of keys; ``missing`` stands for keys not there."""
+
+    def __init__(self, entries: dict[int, int], missing: int):
+        keys = np.fromiter(entries, np.int64, len(entries))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.values = np.append(np.fromiter(entries.values(), np.int64, len(entries))[order], missing)
+        self.missing = missing
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[place] == keys, self.values[place], self.missing)
+
+
+def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1`` and so on, ``size`` of them, for one run after the other."""
+    until = np.cumsum(size)
+    return np.arange(until[-1] if len(until) else 0) + np.repeat(start - until + size, size)
 
 
 def letter_kinds() -> np.ndarray:
