@@ -9,10 +9,11 @@ refreshes ``updated``; a soft delete or restore is such an update of
 1. Inserts without an id get ``1 +`` the largest id seen so far. The running
    maximum has a closed form over a prefix count and a prefix maximum, found by
    a bucketed scan over ``seq``.
-2. Each id is live over at most two intervals: from the start until its first
-   permitted delete, and from the first valid insert after that until the next
-   permitted delete. Their bounds are conditional minima per id, aggregated
-   partially before the shuffle.
+2. In ``seq`` order a row is live before a command if the last valid insert or
+   permitted delete before it was an insert; an id that was deleted is free for
+   another insert. In order of arrival, where late commands are rejected, an id
+   takes one insert from the feed, and is live over at most two intervals whose
+   bounds are conditional minima per id.
 3. Knowing whether the row is live before each command decides every outcome.
    Version numbers are running counts of applied updates per id and interval,
    and prior images are "last assigned value before this command" per column,
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import wall_micros
 from ledgerline.operators.scans import BUCKET, prior_last, running_count, running_max, with_buckets
-from ledgerline.schemas import PERSON, PURCHASE, TableSpec
+from ledgerline.schemas import PERSON, PRICE, PURCHASE, TableSpec
 from ledgerline.session import shared_root
 from ledgerline.sources.extracts import distinct_versions
 
@@ -65,6 +66,14 @@ PURCHASE_RULES = CommandRules(
     hard_delete=True,
 )
 
+PRICE_RULES = CommandRules(
+    spec=PRICE,
+    ops=("insert", "update", "soft_delete", "restore", "delete"),
+    insert_required=("product_id", "date", "price_in_cents"),
+    update_required=("product_id", "date", "price_in_cents"),
+    hard_delete=True,
+)
+
 
 @dataclass
 class CommandResult:
@@ -97,12 +106,13 @@ def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> D
     else:
         pos = F.struct(F.col("seq").alias("seq"))
         bucket_key = F.col("seq")
-    out = cmds.select("seq", "ts", "op", "id", allow.alias("_allow"), *cols,
+    broken = F.coalesce(F.col("broken"), F.lit(False)) if "broken" in commands.columns else F.lit(False)
+    out = cmds.select("seq", "ts", "op", "id", allow.alias("_allow"), broken.alias("_broken"), *cols,
                       pos.alias("_pos"), bucket_key.alias("_bucket_key"))
-    insert_ok = F.lit(True)
+    insert_ok = ~F.col("_broken")
     for c in rules.insert_required:
         insert_ok = insert_ok & F.col(_set(c)).isNotNull() & F.col(f"{_set(c)}.v").isNotNull()
-    nulls_required = F.lit(False)
+    nulls_required = F.col("_broken")
     for c in rules.update_required:
         nulls_required = nulls_required | (F.col(_set(c)).isNotNull() & F.col(f"{_set(c)}.v").isNull())
     known = F.col("op").isin(*rules.ops)
@@ -112,7 +122,7 @@ def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> D
         "*",
         known.alias("_known"),
         ((F.col("op") == "insert") & insert_ok).alias("_valid_insert"),
-        ((F.col("op") == "update") & nulls_required).alias("_nulls_required"),
+        ((F.col("op") == "update") & nulls_required).alias("_breaks_rule"),
         permitted.alias("_permitted_delete"),
         # Would change the row if it is live and the command is not out of order.
         ((update_like & ~((F.col("op") == "update") & nulls_required)) | permitted).alias("_changes_row"),
@@ -209,6 +219,43 @@ def _phases(cmds: DataFrame, live: DataFrame, carry: DataFrame | None) -> DataFr
     return keyed.unionByName(unkeyed)
 
 
+def _with_lifetimes(cmds: DataFrame) -> DataFrame:
+    """Whether each command, taken in ``seq`` order, finds its row live, and in which of the id's lifetimes.
+
+    A row is live after any valid insert, accepted or not, and gone after any permitted
+    delete, so the last of these before a command tells. Lifetime 1 is the stored row's;
+    each accepted insert starts another.
+    """
+    stored_row = F.col("_base__v").isNotNull()
+    event = (F.when(F.col("_valid_insert"), F.struct(F.lit(True).alias("v")))
+              .when(F.col("_permitted_delete"), F.struct(F.lit(False).alias("v"))))
+    staged = prior_last(cmds.withColumn("_event", event), ["id"], "_pos", {"_before": "_event"})
+    staged = (staged.withColumn("_base_live", stored_row).withColumn("_late", F.lit(False))
+                    .withColumn("_live_before", F.coalesce(F.col("_before.v"), stored_row))
+                    .withColumn("_accepted_insert", F.col("_valid_insert") & ~F.col("_live_before")))
+    staged = running_count(staged, ["id"], "_pos", F.col("_accepted_insert"), "_inserts")
+    return staged.withColumn("_interval", F.when(
+        F.col("_live_before") | F.col("_accepted_insert"), F.col("_inserts") + 1)).drop("_event", "_before", "_inserts")
+
+
+def _with_lifetimes_by_phase(staged: DataFrame) -> DataFrame:
+    """As ``_with_lifetimes``, from the phase bounds of commands taken in order of arrival."""
+    pos = F.col("_pos")
+    in_first = F.col("_base_live") & (F.col("_d1").isNull() | (pos <= F.col("_d1")))
+    in_second = F.col("_i").isNotNull() & (pos >= F.col("_i")) & (F.col("_d2").isNull() | (pos <= F.col("_d2")))
+    ceiling = (F.when(in_first, F.col("_ma"))
+                .when(in_second & (pos > F.col("_i")), F.col("_mc"))
+                .when(in_second, F.lit(None).cast("bigint"))
+                .when(F.col("_d2").isNotNull() & (pos > F.col("_d2")), F.col("_d2.seq"))
+                .when(F.col("_base_live") & F.col("_d1").isNotNull() & (pos > F.col("_d1")), F.col("_d1.seq"))
+                .otherwise(F.col("_m0")))
+    return (staged
+            .withColumn("_live_before", F.coalesce(in_first | (in_second & (pos > F.col("_i"))), F.lit(False)))
+            .withColumn("_late", F.coalesce(F.col("id").isNotNull() & (F.col("seq") < ceiling), F.lit(False)))
+            .withColumn("_accepted_insert", F.coalesce(pos == F.col("_i"), F.lit(False)))
+            .withColumn("_interval", F.when(in_first, F.lit(1)).when(in_second, F.lit(2)).cast("bigint")))
+
+
 def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rules: CommandRules,
                    arrival_order: bool = False, carry: DataFrame | None = None,
                    id_floor: int = 0) -> CommandResult:
@@ -219,11 +266,12 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     highest ``seq`` already applied to its id is rejected as ``out_of_order``.
     ``carry`` (``id, applied_seq, ever_inserted``) and ``id_floor`` continue
     the state of earlier runs over the same tables, so a feed can be applied
-    in pieces.
+    in pieces. An insert or update whose optional column ``broken`` is true is
+    rejected: callers mark there what breaks rules that span tables.
 
     Returns the live rows, the history rows (one per ``(id, _v)``), one
     outcome per distinct ``seq`` (``applied``, ``unknown_op``,
-    ``out_of_order``, ``missing_row``, ``existing_id``, ``null_required``,
+    ``out_of_order``, ``missing_row``, ``existing_id``, ``null_required``, ``broken_rule``,
     ``no_permission`` or ``no_row``, with the target id and the version
     produced) and the carry state for a following run.
     """
@@ -236,41 +284,33 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     base_max = max(ids_seen.agg(F.max("id")).first()[0] or 0, id_floor)
     cmds = _assign_new_ids(cmds, int(base_max)).checkpoint(eager=True)
 
-    staged = _phases(cmds, live, carry)
     base_cols = [F.col(c).alias(f"_base_{c}") for c in spec.columns if c != "id"]
-    staged = staged.join(live.select("id", *base_cols), on="id", how="left")
+    base = live.select("id", *base_cols)
+    if arrival_order or carry is not None:
+        staged = _with_lifetimes_by_phase(_phases(cmds, live, carry).join(base, on="id", how="left"))
+    else:
+        staged = _with_lifetimes(cmds.join(base, on="id", how="left"))
 
-    pos = F.col("_pos")
-    in_first = F.col("_base_live") & (F.col("_d1").isNull() | (pos <= F.col("_d1")))
-    in_second = F.col("_i").isNotNull() & (pos >= F.col("_i")) & (F.col("_d2").isNull() | (pos <= F.col("_d2")))
-    live_before = F.coalesce(in_first | (in_second & (pos > F.col("_i"))), F.lit(False))
-    ceiling = (F.when(in_first, F.col("_ma"))
-                .when(in_second & (pos > F.col("_i")), F.col("_mc"))
-                .when(in_second, F.lit(None).cast("bigint"))
-                .when(F.col("_d2").isNotNull() & (pos > F.col("_d2")), F.col("_d2.seq"))
-                .when(F.col("_base_live") & F.col("_d1").isNotNull() & (pos > F.col("_d1")), F.col("_d1.seq"))
-                .otherwise(F.col("_m0")))
-    out_of_order = F.coalesce(F.col("id").isNotNull() & (F.col("seq") < ceiling), F.lit(False))
+    live_before, out_of_order = F.col("_live_before"), F.col("_late")
     is_update_like = F.col("op").isin(*UPDATE_LIKE)
+    invalid = F.when(F.col("_broken"), F.lit("broken_rule")).otherwise(F.lit("null_required"))
     outcome = (
         F.when(~F.col("_known"), F.lit("unknown_op"))
          .when(out_of_order, F.lit("out_of_order"))
          .when(F.col("op") == "insert",
-               F.when(~F.col("_valid_insert"), F.lit("null_required"))
-                .when(F.coalesce(pos == F.col("_i"), F.lit(False)), F.lit("applied"))
+               F.when(~F.col("_valid_insert"), invalid)
+                .when(F.col("_accepted_insert"), F.lit("applied"))
                 .otherwise(F.lit("existing_id")))
          .when(is_update_like,
                F.when(~live_before, F.lit("missing_row"))
-                .when(F.col("_nulls_required"), F.lit("null_required"))
+                .when(F.col("_breaks_rule"), invalid)
                 .otherwise(F.lit("applied")))
          .otherwise(
                F.when(~live_before, F.lit("no_row"))
                 .when(F.col("_permitted_delete"), F.lit("applied"))
                 .otherwise(F.lit("no_permission")))
     )
-    interval = F.when(in_first, F.lit(1)).when(in_second, F.lit(2))
     decided = (staged.withColumn("outcome", outcome)
-                    .withColumn("_interval", interval)
                     .withColumn("_applied", F.col("outcome") == "applied")
                     .withColumn("_bump", F.col("_applied") & is_update_like))
     decided = running_count(decided, ["id", "_interval"], "_pos", F.col("_bump"), "_rank")
@@ -346,12 +386,13 @@ def _final_live(written: DataFrame, live: DataFrame, tracked: list[str], spec: T
     """
     base = [f"_base_{c}" for c in spec.columns if c != "id"]
     keyed = written.where(F.col("id").isNotNull())
+    starts_or_ends = F.col("_applied") & F.col("op").isin("insert", "delete")
     per_id = keyed.groupBy("id").agg(
-        F.max(F.struct("_base_live", "_d1", "_i", "_d2", *base)).alias("_s"))
-    per_id = per_id.select("id", "_s.*")
-    alive = per_id.where((F.col("_base_live") & F.col("_d1").isNull())
-                         | (F.col("_i").isNotNull() & F.col("_d2").isNull()))
-    alive = alive.withColumn("_final", F.when(F.col("_i").isNotNull(), F.lit(2)).otherwise(F.lit(1)))
+        F.max(F.struct("_base_live", *base)).alias("_s"),
+        F.max(F.when(starts_or_ends, F.struct("_pos", (F.col("op") == "insert").alias("live")))).alias("_end"),
+        F.coalesce(F.max(F.when(F.col("_accepted_insert") & F.col("_applied"), F.col("_interval"))), F.lit(1)).alias("_final"))
+    per_id = per_id.select("id", "_s.*", "_end", "_final")
+    alive = per_id.where(F.coalesce(F.col("_end.live"), F.col("_base_live")))
     lasts = (keyed.where(F.col("_applied") & F.col("_interval").isNotNull())
              .groupBy("id", "_interval")
              .agg(F.max("new_v").alias("_last_v"),

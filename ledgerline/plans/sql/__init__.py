@@ -5,7 +5,8 @@ tables registered as views under their own names. They are independent
 formulations (recursive CTEs, joins to maxima, integer arithmetic) of what the
 Spark jobs compute. ``valuation_views.sql`` defines the nine valuation views as
 a CTE chain over three input relations, so variants (active rows only, the
-state at an instant) reuse it with other inputs.
+state at an instant) reuse it with other inputs. Only ``live_views.sql`` is for Spark:
+it registers the valuation views for users' own SQL.
 """
 
 from __future__ import annotations

@@ -155,6 +155,11 @@ def current_total_differences(v8: DataFrame, v7: DataFrame, by: Sequence[str] =
             .unionByName(v7.select(*by, F.lit(ROOT_LABEL).alias("name"), "total_difference")))
 
 
+def held_products(product: DataFrame, purchase: DataFrame) -> DataFrame:
+    """The product-level view of what was paid, from products and purchases alone."""
+    return derived_products_avg_prices_paid(purchase, product_roots_with_multiplier(product))
+
+
 @dataclass
 class Valuation:
     """All nine views of one valuation, sharing their common subplans."""

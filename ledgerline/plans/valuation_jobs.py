@@ -13,6 +13,7 @@ from ledgerline.functions.money import round_half_away, unit_price
 from ledgerline.operators import hierarchy, prices
 from ledgerline.plans import valuation
 from ledgerline.plans.inputs import current, stored
+from ledgerline.plans.sql import sql_text
 from ledgerline.sources.publish import default_store, publish_tables, read_published
 
 VIEW_NAMES = (
@@ -28,6 +29,8 @@ VIEW_NAMES = (
 )
 
 
+# Levels of products that the SQL views follow down from a root.
+DEEPEST_HIERARCHY = 10_000
 # Columns each valuation input needs.
 PRODUCT_COLUMNS = ["parent_id", "name", "multiplier", "deleted"]
 PURCHASE_COLUMNS = ["product_id", "quantity", "total_price_in_cents", "deleted"]
@@ -44,6 +47,11 @@ def _valuation(spark: SparkSession, folder: str) -> valuation.Valuation:
     return valuation.value_holdings(*valuation_inputs(spark, folder))
 
 
+def _held_products(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.held_products(current(spark, folder, "product", PRODUCT_COLUMNS),
+                                   current(spark, folder, "purchase", PURCHASE_COLUMNS))
+
+
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     product = current(spark, folder, "product", ["parent_id", "name", "multiplier"])
     return hierarchy.classify_nodes(product.select("id", "parent_id", "name", "multiplier"))
@@ -117,12 +125,12 @@ def tied_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def derived_products_avg_prices_paid(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchased product: mean lot price, quantities, spend and root."""
-    return _valuation(spark, folder).derived_products_avg_prices_paid
+    return _held_products(spark, folder)
 
 
 def base_products_avg_prices_paid(spark: SparkSession, folder: str) -> DataFrame:
     """Per root: the quantity-weighted average paid per root unit."""
-    return _valuation(spark, folder).base_products_avg_prices_paid
+    return valuation.base_products_avg_prices_paid(valuation.root_sums(_held_products(spark, folder)))
 
 
 def base_products_current_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,12 +170,12 @@ def current_total_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def root_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Per root: purchased products below it, root units held, spend."""
-    return valuation.root_holdings(_valuation(spark, folder).derived_products_avg_prices_paid)
+    return valuation.root_holdings(_held_products(spark, folder))
 
 
 def product_cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchased product: the unweighted and the weighted average price."""
-    return valuation.product_cost_comparison(_valuation(spark, folder).derived_products_avg_prices_paid)
+    return valuation.product_cost_comparison(_held_products(spark, folder))
 
 
 def valuation_active_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,9 +191,15 @@ def valuation_sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_valuation_views(spark: SparkSession, folder: str) -> None:
-    """Make the nine valuation views over ``folder`` queryable by name in SQL."""
-    for name, df in _valuation(spark, folder).views().items():
-        df.createOrReplaceTempView(name)
+    """Make the nine valuation views over ``folder`` queryable by name in SQL.
+
+    Every query computes them from the files as they are at that time. A hierarchy
+    deeper than ``DEEPEST_HIERARCHY`` raises an error.
+    """
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(DEEPEST_HIERARCHY))
+    for statement in sql_text("live_views").split(";\n"):
+        spark.sql(statement.replace("{folder}", folder.replace("`", "``")))
 
 
 def holdings_valuation_run(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -43,11 +43,14 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
             outcomes[seq] = (target, "out_of_order", None)
             continue
         if op == "insert":
+            if c.get("broken"):
+                outcomes[seq] = (target, "broken_rule", None)
+                continue
             if not all(col in assigned and payload.get(col) is not None for col in insert_required):
                 outcomes[seq] = (target, "null_required", None)
                 continue
             new_id = target if target is not None else max_id + 1
-            if new_id in live or new_id in inserted:
+            if new_id in live or (arrival_order and new_id in inserted):
                 outcomes[seq] = (new_id, "existing_id", None)
                 continue
             row = {"id": new_id, "_v": 1}
@@ -66,6 +69,9 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
             if target is None or target not in live:
                 outcomes[seq] = (target, "missing_row", None)
                 continue
+            if op == "update" and c.get("broken"):
+                outcomes[seq] = (target, "broken_rule", None)
+                continue
             if op == "update" and any(col in assigned and payload.get(col) is None for col in update_required):
                 outcomes[seq] = (target, "null_required", None)
                 continue
