@@ -2,9 +2,10 @@
 
 Texts are turned into templates: numbers, capitalised words and units become typed
 placeholders. An item is found in a document if nearly all its five-word windows occur
-there in line, as templates or as plain words in any case, and every value of the item was
-replaced by one value throughout: "3 apples and 3 pears" covers "5 apples and 5 pears",
-but not "5 apples and 7 pears".
+there in order and close together, so that words may be put in or left out. Windows count
+as plain words in any case, or as templates in which every value of the item is replaced
+by one value throughout: "3 apples and 3 pears" covers "5 apples and 5 pears", but not
+"5 apples and 7 pears".
 
 Documents are scanned once against a bit table of the items' window hashes. The table has
 a fixed size; what passes it is joined with the items' windows, so any number of items works.
@@ -13,6 +14,8 @@ a fixed size; what passes it is joined with the items' windows, so any number of
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,11 +109,64 @@ def _bit_table(items: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
+def _in_order(pairs: set[tuple[int, int]]) -> int:
+    """Most pairs that can be chosen so that both numbers rise from each to the next."""
+    ends: list[int] = []
+    for _, y in sorted(pairs, key=lambda p: (p[0], -p[1])):
+        at = bisect_left(ends, y)
+        ends[at:at + 1] = [y]
+    return len(ends)
+
+
+def _under_one_replacement(near: list[tuple[int, int, list]], first: int) -> set[tuple[int, int]]:
+    """Places of the matches that agree on one new value for each value of the item.
+
+    A value's most frequent replacement counts, on the line of matches that starts at word
+    ``first`` if the value occurs there, else on all lines.
+    """
+    on_line, anywhere = defaultdict(Counter), defaultdict(Counter)
+    for position, place, swaps in near:
+        for old, new in swaps:
+            anywhere[old][new] += 1
+            if position - place == first:
+                on_line[old][new] += 1
+    chosen = {old: max(news.items(), key=lambda n: (n[1], n[0]))[0] for old, news in (anywhere | on_line).items()}
+    templates = {(position, place) for position, place, swaps in near if swaps}
+    # Where a window matches as plain words and as a template, the template shows its values.
+    return {(position, place) for position, place, swaps in near
+            if (all(chosen[old] == new for old, new in swaps) if swaps else (position, place) not in templates)}
+
+
+def best_place(matches: list[tuple[int, int, list]], windows: int) -> tuple[int, int]:
+    """Where a document holds most of an item's ``windows`` windows: the item's first word there, and how many.
+
+    A match is a window's position in the document, its place in the item, and pairs of
+    the item's and the document's values, none for plain words. Up to ``windows`` words
+    may be put in or left out on either side of the line of matches that a place is built on.
+    """
+    lines = defaultdict(list)
+    for match in matches:
+        lines[match[0] - match[1]].append(match)
+    shifts = sorted(lines)
+    best = (0, 0)
+    for first in sorted(shifts, key=lambda s: (-len({place for _, place, _ in lines[s]}), s)):
+        near = [m for s in shifts[bisect_left(shifts, first - windows):bisect_right(shifts, first + windows)] for m in lines[s]]
+        if len({place for _, place, _ in near}) <= best[1]:
+            continue
+        plain = {(position, place) for position, place, swaps in near if not swaps}
+        count = max(_in_order(plain), _in_order(_under_one_replacement(near, first)))
+        if count > best[1]:
+            best = (first, count)
+        if count == windows:
+            break
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Pairs of a document and a benchmark item it holds: both ids, ``first_word`` and ``coverage``.
 
-    ``coverage`` is the share of the item's windows found in line, ``least`` or more.
+    ``coverage`` is the share of the item's windows found in order, ``least`` or more.
     Items and documents of fewer than five words, or without a text or an id, match nothing.
     A repeated row adds nothing; one pair a document and item is returned, its best place.
     """
@@ -119,19 +175,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     items = keep(_windows(benchmark.select(F.col(item_column).alias("id"), F.col(text_column).alias("text"))
                           .where("id is not null").distinct(), types[f"item {item_column}"]))
     sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("position").alias("windows"))
-    index = items.select(F.col("id").alias("item"), F.col("position").alias("item_position"), "key",
-                         F.col("slots").alias("item_slots"))
+    index = items.select(F.col("id").alias("item"), F.col("position").alias("place"), "key", F.col("slots").alias("item_slots"))
     found = _windows(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null"),
                      types[id_column], _bit_table(items))
-    matches = found.join(index, "key").withColumn("shift", F.col("position") - F.col("item_position"))
     swaps = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    lines = matches.groupBy("id", "item", "shift").agg(
-        F.collect_set("item_position").alias("places"), F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"))
-    lines = lines.where(F.size(F.array_distinct("swaps.item_slots")) == F.size("swaps"))
-    return (lines.join(sizes, "item").withColumn("coverage", F.size("places") / F.col("windows"))
-            .where(F.col("coverage") >= least)
-            .groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
-            .agg(F.max_by("shift", F.struct("coverage", -F.col("shift"))).alias("first_word"), F.max("coverage").alias("coverage")))
+    pairs = (found.join(index, "key").groupBy("id", "item")
+             .agg(F.collect_set(F.struct("position", "place", swaps.alias("swaps"))).alias("matches"))
+             .join(sizes, "item").where(F.size(F.array_distinct("matches.place")) >= least * F.col("windows")))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [best_place([(m["position"], m["place"], [(s["item_slots"], s["slots"]) for s in m["swaps"]]) for m in matches], n)
+                      for matches, n in zip(batch["matches"], batch["windows"])]
+            yield pd.DataFrame({id_column: batch["id"], item_column: batch["item"], "first_word": [first for first, _ in places],
+                                "coverage": [count / n for (_, count), n in zip(places, batch["windows"])]})
+
+    return (pairs.mapInPandas(measure, f"`{id_column}` {types[id_column]}, `{item_column}` {types[f'item {item_column}']}, "
+                                       "first_word bigint, coverage double")
+            .where(F.col("coverage") >= least))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_column: str = "doc_id",

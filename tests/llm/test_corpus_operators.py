@@ -83,6 +83,20 @@ def test_reworded_benchmark_items(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_benchmark_items_with_words_put_in_or_left_out(spark):
+    item = prose(21, 30).split()
+    named = prose(23, 30).split()
+    named[3] = named[20] = "Tom"
+    texts = [" ".join(t) for t in (
+        item[:15] + ["extra"] + item[15:], item[:15] + item[16:], ["so"] * 9 + item[:12] + ["one", "two", "three"] + item[12:],
+        item[:15] + prose(22, 200).split() + item[15:], item[15:] + item[:15], item[:9] + ["extra"] + item[9:18] + ["extra"] + item[18:],
+        named[:20] + ["Ann"] + named[21:])]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(named)), (3, "ha " * 40)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in decontamination.find_leaks(frame(spark, [*texts, "ha " * 8]), items).collect()}
+    assert {pair for pair in found if pair[1] != 2} == {(0, 1), (1, 1), (2, 1)}
+    assert (6, 2) in found and found[0, 1]["coverage"] == 22 / 26 and found[2, 1]["first_word"] in (9, 12)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
