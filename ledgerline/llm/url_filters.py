@@ -61,16 +61,18 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(parts(host_of(url), "h:"), parts(F.lower(path_of(url)), "p:")))
 
 
-def mine_combinations(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.5) -> DataFrame:
+def mine_combinations(labelled: DataFrame, least_bad: int = 20, min_confidence: float = 0.5) -> DataFrame:
     """Token combinations of bad URLs: ``rarest``, ``combination`` and ``confidence``.
 
-    ``labelled`` has ``url`` and a boolean ``bad``. A combination occurs with a bad page in
-    at least ``min_support`` of all rows, and at least ``min_confidence`` of the rows that
-    have it are bad. Rows without a URL or a label are left out.
+    ``labelled`` has ``url`` and a boolean ``bad``. A combination occurs in at least
+    ``least_bad`` bad rows, however many rows there are, and at least ``min_confidence`` of
+    the rows that have it are bad. Rows without a URL or a label are left out.
     """
     baskets = labelled.where("url is not null and bad is not null").select(
         F.concat(tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    # Half a row less, as the share times the number of rows is rounded up.
+    support = min((least_bad - 0.5) / max(baskets.count(), 1), 1.0)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD))).select(
         F.col("antecedent").alias("combination"), "confidence")
     frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
@@ -86,14 +88,14 @@ def blocked_urls(urls: DataFrame, combinations: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("combination", "tokens")) == 0).select("url").distinct()
 
 
-def judge(pages: DataFrame, labelled: DataFrame, rules: tuple[HostRule, ...], min_support: float = 0.005,
+def judge(pages: DataFrame, labelled: DataFrame, rules: tuple[HostRule, ...], least_bad: int = 20,
           min_confidence: float = 0.5, url_column: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` ("allow" or "block").
 
     ``rule`` is the written rule that decided, or null where the mined combinations did. A
     page without a URL has an empty host and path and is allowed.
     """
-    combinations = mine_combinations(labelled, min_support, min_confidence)
+    combinations = mine_combinations(labelled, least_bad, min_confidence)
     url = F.col(url_column)
     ruled = pages.withColumn("host", host_of(url)).withColumn("path", path_of(url))
     ruled = ruled.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))

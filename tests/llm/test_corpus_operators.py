@@ -180,3 +180,10 @@ def test_url_rules_and_mined_combinations(spark):
     assert (rows[90]["host"], rows[91]["path"], rows[90]["verdict"]) == ("", "", "allow")
     assert (rows[92]["rule"], rows[92]["verdict"], rows[93]["rule"]) == ("a.org/es/", "block", None)
     assert url_filters.mine_combinations(labelled.limit(0)).count() == 0
+
+
+def test_evidence_against_urls_does_not_depend_on_the_number_of_rows(spark):
+    few = [("http://one.example.net/a", True), *((f"http://news.example.net/{i}", False) for i in range(90))]
+    many = [*((f"http://spam.example.net/{i}", True) for i in range(20)), *((f"http://news.example.net/{i}", False) for i in range(6000))]
+    mined = [url_filters.mine_combinations(spark.createDataFrame(rows, "url string, bad boolean")).collect() for rows in (few, many)]
+    assert mined[0] == [] and [r["combination"] for r in mined[1] if len(r["combination"]) == 1] == [["h:spam"]]
