@@ -27,12 +27,13 @@ PHRASES = (phrase("cc-by", "cc by"), phrase("gpl", "general public license"), ph
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by written rules or mined token combinations.
 
-    Combinations are mined from the labelled pages; a page's label has its id, and low
-    quality or toxic pages count as bad.
+    Combinations are mined from the labelled pages. A page shows the document whose number
+    ends its URL's path and has that document's label; low quality or toxic pages count as bad.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     labels = read_table(spark, folder, "labels")
-    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
+    shown = F.regexp_extract(url_filters.path_of(F.col("url")), r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("bigint")
+    labelled = pages.withColumn("shown", shown).join(labels, F.col("shown") == labels["doc_id"]).select(
         "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_filters.judge(pages, labelled, HOST_RULES).select("page_id", "host", "path", "rule", "verdict")
 

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, chat_format, decontamination, license_rules, license_scans, pii, quality_rules,
+from ledgerline.llm import (bpe, chat_format, decontamination, jobs, license_rules, license_scans, pii, quality_rules,
                             sharding, simhash, suffix_dedup, url_filters, words)
 
 SCHEMA = "doc_id long, text string, spans string, key long"  # two columns share names with results
@@ -187,3 +187,13 @@ def test_evidence_against_urls_does_not_depend_on_the_number_of_rows(spark):
     many = [*((f"http://spam.example.net/{i}", True) for i in range(20)), *((f"http://news.example.net/{i}", False) for i in range(6000))]
     mined = [url_filters.mine_combinations(spark.createDataFrame(rows, "url string, bad boolean")).collect() for rows in (few, many)]
     assert mined[0] == [] and [r["combination"] for r in mined[1] if len(r["combination"]) == 1] == [["h:spam"]]
+
+
+def test_pages_have_the_label_of_the_document_they_show(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'spam' if i < 30 else 'news'}.example.net/en/{500 + i}{ends[i % 5]}") for i in range(90)]
+    labels = [(500 + i, int(i >= 30), 0) for i in range(90)] + [(i, 1, 0) for i in range(90)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = {r["page_id"] for r in jobs.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()}
+    assert blocked == set(range(30))
