@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` must match whole words; it is tried only on texts that have the word ``keyword``.
+    """``pattern`` must match whole words; it is tried only on texts that have one of the words ``keywords``.
+
+    ``keywords`` are separated by spaces; each spelling that the pattern accepts has one of them.
 
     Of overlapping detections the one of higher ``priority`` counts. A ``fixed`` rule's
     detections always count.
@@ -19,20 +21,20 @@ class Rule:
 
     label: str
     pattern: str
-    keyword: str
+    keywords: str
     priority: int
     score: float
     fixed: bool = False
 
 
-# Label, words of the name as a pattern, a word that every spelling has.
+# Label, words of the name as a pattern, words of which every spelling has one.
 LICENSES = (
     ("apache-1.1", r"apache(?: software)? license(?: version)? 1 1", "apache"),
     ("apache-2.0", r"apache(?: software)? license(?: version)? 2(?: 0)?", "apache"),
     ("mit", r"mit(?: expat)? licen[cs]e", "mit"),
     ("x11", r"x11 license", "x11"),
     ("isc", r"isc license", "isc"),
-    ("0bsd", r"(?:0bsd|zero clause bsd) license", "bsd"),
+    ("0bsd", r"(?:0bsd|zero clause bsd) license", "0bsd bsd"),
     ("bsd-2-clause", r"(?:2 clause|simplified|freebsd) bsd license|bsd 2 clause(?: license)?", "bsd"),
     ("bsd-3-clause", r"(?:3 clause|new|revised|modified) bsd license|bsd 3 clause(?: license)?", "bsd"),
     ("bsd-4-clause", r"(?:4 clause|original|old) bsd license|bsd 4 clause(?: license)?", "bsd"),
@@ -72,9 +74,9 @@ LICENSES = (
     ("sspl-1.0", r"server side public licen[cs]e", "server"),
     ("busl-1.1", r"business source licen[cs]e(?: version)?(?: 1 1)?", "business"),
     ("elastic-2.0", r"elastic licen[cs]e(?: version)? 2(?: 0)?", "elastic"),
-    ("cc0-1.0", r"(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?", "cc0"),
-    ("cc-by-3.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 3 0", "by"),
-    ("cc-by-4.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 4 0", "by"),
+    ("cc0-1.0", r"(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?", "cc0 zero"),
+    ("cc-by-3.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 3 0", "cc attribution"),
+    ("cc-by-4.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 4 0", "cc attribution"),
     ("cc-by-sa-3.0", r"cc by sa 3 0", "sa"),
     ("cc-by-sa-4.0", r"cc by sa 4 0", "sa"),
     ("cc-by-nd-4.0", r"cc by nd 4 0", "nd"),
@@ -94,7 +96,7 @@ FORMS = (
 NOTICES = (
     Rule("public-domain", r"(?:released|dedicated|placed) (?:in|to|into) the public domain", "domain", 3, 0.8),
     Rule("copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?", "copyright", 1, 0.5),
-    Rule("no-warranty", r"provided as is without warrant(?:y|ies) of any kind", "warranty", 1, 0.4),
+    Rule("no-warranty", r"provided as is without warrant(?:y|ies) of any kind", "warranty warranties", 1, 0.4),
     Rule("proprietary", r"(?:strictly )?(?:confidential and proprietary|proprietary and confidential)", "proprietary", 3, 0.8),
     Rule("no-redistribution", r"(?:may not be|do not) (?:copied |reproduced |copy )?(?:or )?redistributed?", "not", 2, 0.6),
     Rule("licensed-material", r"used (?:with|by) permission", "permission", 1, 0.4),
@@ -109,8 +111,8 @@ def spdx_tag(label: str) -> Rule:
 
 def standard_rules() -> tuple[Rule, ...]:
     """All rules: each licence in each form and as a tag, then the notices."""
-    forms = [Rule(label, form.format(name=name), keyword, priority, score)
-             for label, name, keyword in LICENSES for form, priority, score in FORMS]
+    forms = [Rule(label, form.format(name=name), keywords, priority, score)
+             for label, name, keywords in LICENSES for form, priority, score in FORMS]
     return (*forms, *(spdx_tag(label) for label, _, _ in LICENSES), *NOTICES)
 
 

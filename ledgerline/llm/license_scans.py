@@ -32,10 +32,13 @@ class Scanner:
     """Applies rules to texts."""
 
     def __init__(self, rules: tuple[Rule, ...]):
-        self.by_keyword: dict[bytes, list[tuple[Rule, re.Pattern]]] = defaultdict(list)
-        for rule in rules:
+        self.rules: list[tuple[Rule, re.Pattern]] = []
+        self.by_keyword: dict[bytes, list[int]] = defaultdict(list)
+        for number, rule in enumerate(rules):
             pattern = re.compile(rb"(?<= )(?:" + rule.pattern.encode() + rb")(?= )")
-            self.by_keyword[rule.keyword.encode()].append((rule, pattern))
+            self.rules.append((rule, pattern))
+            for keyword in rule.keywords.encode().split():
+                self.by_keyword[keyword].append(number)
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[Rule, int, int]]]:
         """Number of words and the detections that count: rule, first and last word, in order."""
@@ -44,8 +47,8 @@ class Scanner:
         if not present:
             return len(found), []
         line = b" " + b" ".join(found) + b" "
-        hits = [(rule, m.start(), m.end()) for word in present for rule, pattern in self.by_keyword[word]
-                for m in pattern.finditer(line)]
+        tried = {number for word in present for number in self.by_keyword[word]}
+        hits = [(rule, m.start(), m.end()) for rule, pattern in map(self.rules.__getitem__, tried) for m in pattern.finditer(line)]
         kept = sorted(_not_within(hits), key=lambda x: (x[1], x[2], x[0].label))
         result, at, n = [], 0, 0
         for rule, start, end in kept:

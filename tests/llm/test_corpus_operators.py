@@ -131,6 +131,39 @@ def test_licenses():
     assert scanner.scan(None) == (0, [])
 
 
+def spellings(pattern):
+    """All texts that a pattern of words, choices and optional parts accepts, with one digit for any."""
+    def choices(text):  # the texts of alternatives up to a closing bracket, and what follows it
+        found, ways = [], [""]
+        while text and text[0] != ")":
+            if text[0] == "|":
+                found, ways, text = found + ways, [""], text[1:]
+                continue
+            if text.startswith("(?:"):
+                part, text = choices(text[3:])
+                text = text[1:]
+            elif text[0] == "[":
+                part, text = list(text[1:text.index("]")]), text[text.index("]") + 1:]
+            elif text.startswith("\\d"):
+                part, text = ["7"], text[2:]
+            else:
+                part, text = [text[0]], text[1:]
+            if text.startswith("?"):
+                part, text = [*part, ""], text[1:]
+            ways = [way + p for way in ways for p in part]
+        return found + ways, text
+
+    return choices(pattern)[0]
+
+
+def test_every_spelling_of_a_licence_is_found_alone():
+    scanner = license_scans.Scanner(license_rules.standard_rules())
+    rules = [*((label, name) for label, name, _ in license_rules.LICENSES), *((r.label, r.pattern) for r in license_rules.NOTICES)]
+    texts = [(label, text) for label, pattern in rules for text in spellings(pattern)]
+    assert ("0bsd", "0bsd license") in texts and ("cc-by-4.0", "creative commons attribution 4 0") in texts
+    assert [(label, text) for label, text in texts if label not in {r.label for r, _, _ in scanner.scan(text)[1]}] == []
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["é mail a.b@c.example, call +1 (555) 555-0100 from 10.0.0.1 or 999.1.1.1", "4111 1111 1111 1111 4111", None, "9" * 5000, "1.2.3.4 " * 700]
