@@ -1,10 +1,11 @@
 """Finds and generalises personal data, with Spark expressions only.
 
 Patterns find e-mail and IP addresses, card numbers and phone numbers. Other words can give
-personal data away as well: a word that hardly ever occurs but next to it. Corpus-wide
-counts say how much of the information that personal data of a kind is near (its surprise)
-a neighbouring word discloses: 0 for a word that says nothing, 1 for one that always comes
-with it. Neighbours above a threshold are generalised too.
+personal data away as well: a word that hardly ever occurs but next to it, or a name that
+comes with one person's address. Corpus-wide counts say how much of the information (the
+surprise) that personal data of a kind is next to a word, or that a certain value is on its
+line, the word discloses: 0 for a word that says nothing, 1 for one that always comes with
+it. Words above a threshold are generalised too, wherever they occur.
 """
 
 from __future__ import annotations
@@ -69,6 +70,14 @@ def running_totals(sizes: Column) -> Column:
                                                    lambda b: F.slice(all_, b * _BLOCK + 1, _BLOCK)), joined))
 
 
+def _located(kind: str, text: Column, matches: Column, pattern: Column) -> Column:
+    """The ``matches`` of ``pattern`` in ``text``, in order, with their kind and places."""
+    between = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece).cast("bigint"))
+    ends = let(between, lambda gaps: running_totals(F.transform(matches, lambda m, i: F.length(m) + F.get(gaps, i))))
+    return F.transform(F.arrays_zip(matches.alias("match"), ends.alias("end")), lambda m: F.struct(
+        F.lit(kind).alias("kind"), (m["end"] - F.length(m["match"])).alias("start"), m["end"].alias("end"), m["match"].alias("match")))
+
+
 def find_patterns(docs: DataFrame, text_column: str = "text", output: str = "spans") -> DataFrame:
     """``docs`` with an array of ``kind``, ``start`` and ``end`` (in characters, end exclusive), by kind, then place.
 
@@ -81,10 +90,7 @@ def find_patterns(docs: DataFrame, text_column: str = "text", output: str = "spa
 
     def spans(kind: Kind) -> Column:
         matches = F.col(f"_{kind.name}")
-        between = F.transform(F.split(text, kind.pattern, -1), lambda piece: F.length(piece).cast("bigint"))
-        ends = let(between, lambda gaps: running_totals(F.transform(matches, lambda m, i: F.length(m) + F.get(gaps, i))))
-        all_ = F.transform(F.arrays_zip(matches.alias("match"), ends.alias("end")), lambda m: F.struct(
-            F.lit(kind.name).alias("kind"), (m["end"] - F.length(m["match"])).alias("start"), m["end"].alias("end"), m["match"].alias("match")))
+        all_ = _located(kind.name, text, matches, F.lit(kind.pattern))
         valid = F.transform(F.filter(all_, lambda m: kind.valid(m["match"])), lambda m: F.struct(
             m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
         return F.when(F.size(matches) > 0, valid).otherwise(F.array().cast(f"array<{SPAN}>"))
@@ -140,35 +146,86 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.75, least_values: int
                 .where(F.col("disclosure") >= threshold))
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != ""))
+
+
+def accompanying_terms(docs: DataFrame, threshold: float = 0.75, least_texts: int = 5, text_column: str = "text",
+                       spans: str = "spans") -> DataFrame:
+    """Words (``term``) that disclose a certain ``value`` of a ``kind``, such as the name of an address's owner.
+
+    ``disclosure`` is log(p(value | term) / p(value)) over -log p(value), with shares of all
+    lines of the corpus. Both must share at least ``least_texts`` different lines, so that
+    copies of one line don't make a term.
+    """
+    text = F.col(text_column)
+    lines = (docs.where(F.size(spans) > 0).select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
+             .groupBy("line").agg(F.count("*").alias("copies")))
+    value = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), F.lower(F.substr(
+        F.col("line"), s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))).alias("value")))
+    lines = keep(find_patterns(lines, "line", "found").where(F.size("found") > 0).select(
+        "copies", F.array_distinct(value).alias("values"), _words(_rewritten(F.col("line"), F.col("found"), lambda kind: F.lit("\n"))).alias("terms")))
+    values = keep(lines.select("copies", F.explode("values").alias("v")).groupBy("v.kind", "v.value")
+                  .agg(F.sum("copies").alias("of_value"), F.count("*").alias("texts")).where(F.col("texts") >= least_texts).drop("texts"))
+    pairs = (lines.select("copies", "terms", F.explode("values").alias("v")).select("copies", "terms", "v.*")
+             .join(join_side(values), ["kind", "value"]).select("kind", "value", "of_value", "copies", F.explode("terms").alias("term"))
+             .groupBy("kind", "value", "of_value", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+             .where(F.col("texts") >= least_texts))
+    total = docs.agg(F.sum(F.size(F.split(text, "\n")).cast("bigint"))).first()[0] or 1
+    share = F.col("of_value") / total
+    disclosure = F.when(share < 1, F.log(F.col("both") / F.col("of_term") / share) / -F.log(share)).otherwise(0.0)
+    # Lines with personal data alone show most terms to be too common; only the others are counted in all lines.
+    near = lines.select("copies", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("copies").alias("of_term"))
+    pairs = keep(pairs.join(near, "term").where(disclosure >= threshold).drop("of_term"))
+    candidates = keep(pairs.select(F.col("term").alias("candidate")).distinct())
+    if candidates.isEmpty():
+        return pairs.select("kind", "value", "term", F.lit(0.0).alias("disclosure"))
+    counts = (docs.select(F.explode(F.split(text, "\n")).alias("line")).select(F.explode(_words(F.col("line"))).alias("term"))
+              .join(join_side(candidates), F.col("term") == F.col("candidate")).groupBy("term").agg(F.count("*").alias("of_term")))
+    return keep(pairs.join(counts, "term").select("kind", "value", "term", disclosure.alias("disclosure"))
+                .where(F.col("disclosure") >= threshold))
+
+
 def _with_neighbours(docs: DataFrame, text: Column, spans: str) -> DataFrame:
     return (docs.where(F.size(spans) > 0).select(text.alias("text"), F.explode(spans).alias("span"))
             .select("text", "span", "span.kind", F.explode(_neighbours(F.col("text"), F.col("span"))).alias("word")))
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_values: int = 5, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``spans``: those of ``find_patterns``, then neighbouring words that disclose them (kind "term")."""
+def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_values: int = 5, text_column: str = "text",
+                       least_texts: int = 5) -> DataFrame:
+    """``docs`` with ``spans``: those of ``find_patterns``, then all words that disclose personal data (kind "term")."""
     found = find_patterns(docs, text_column)
-    disclosing = disclosing_terms(found, threshold, least_values, text_column)
+    disclosing = keep(disclosing_terms(found, threshold, least_values, text_column).select("term").union(
+        accompanying_terms(found, threshold, least_texts, text_column).select("term")).distinct())
     if disclosing.isEmpty():
         return found
-    place = F.struct(F.lit(TERM).alias("kind"), F.col("word.start").alias("start"), F.col("word.end").alias("end"))
-    # Spans depend on the text alone, so equal texts share an entry.
-    terms = (_with_neighbours(found, F.col(text_column), "spans").select("kind", "word.term", F.md5("text").alias("digest"), place.alias("place"))
-             .join(disclosing, ["kind", "term"]).groupBy("digest").agg(F.array_sort(F.collect_set("place")).alias("terms")))
-    digest = F.when(F.size("spans") > 0, F.md5(text_column))
-    return (found.join(join_side(keep(terms)), digest == F.col("digest"), "left")
-            .withColumn("spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")))
-            .drop("digest", "terms"))
+    text = F.col(text_column)
+    # Terms depend on the text alone, so equal texts share an entry.
+    held = keep(found.select(F.md5(text).alias("digest"), F.explode(_words(text)).alias("term")).join(join_side(disclosing), "term")
+                .groupBy("digest").agg(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
+                                                F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")))
+    places = let(F.regexp_extract_all(text, F.col("pattern"), F.lit(0)), lambda matches: _located(TERM, text, matches, F.col("pattern")))
+    apart = F.filter(places, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    terms = F.transform(apart, lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
+    return (found.join(join_side(held), F.md5(text) == F.col("digest"), "left")
+            .withColumn("spans", F.when(F.col("pattern").isNull(), F.col("spans")).otherwise(F.concat("spans", terms)))
+            .drop("digest", "pattern"))
 
 
 def generalise(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind, such as "[email]"; of spans that overlap, the first one's."""
+    return _rewritten(text, spans, lambda kind: F.concat(F.lit("["), kind, F.lit("]")))
+
+
+def _rewritten(text: Column, spans: Column, written: Callable[[Column], Column]) -> Column:
+    """``text`` with every span replaced by what ``written`` makes of its kind."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
 
     def step(done: Column, span: Column) -> Column:
         before = F.substr(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int"))
         return F.when(span["start"] >= done["at"], F.struct(span["end"].alias("at"), F.array_append(
-            done["pieces"], F.concat(before, F.lit("["), span["kind"], F.lit("]"))).alias("pieces"))).otherwise(
+            done["pieces"], F.concat(before, written(span["kind"]))).alias("pieces"))).otherwise(
             F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["pieces"].alias("pieces")))
 
     by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))

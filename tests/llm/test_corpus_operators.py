@@ -183,6 +183,15 @@ def test_words_that_disclose_personal_data(spark):
     assert all(r["text"][r["spans"][1]["start"]:r["spans"][1]["end"]] == "mailto" for r in rows)
 
 
+def test_names_that_come_with_one_address(spark):
+    # Made-up people: Jorun's address stands in different texts, Tove's in copies of one text.
+    jorun = [f"{prose(i, 9)} Jorun {prose(i + 50, 6)} jf@x.example {prose(i + 90, 9)}" for i in range(8)]
+    texts = [*jorun, *["Tove wrote from tv@x.example today"] * 8, "then JORUN left, Jorunn stayed", *(prose(i + 200, 20) for i in range(60)), None]
+    rows = {r["doc_id"]: r["spans"] for r in pii.find_personal_data(frame(spark, texts).select("doc_id", "text")).collect()}
+    terms = {i: [texts[i][s["start"]:s["end"]] for s in spans if s["kind"] == "term"] for i, spans in rows.items()}
+    assert {i: t for i, t in terms.items() if t} == {**{i: ["Jorun"] for i in range(8)}, 16: ["JORUN"]}
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark):
     cells = spark.range(512).select(*(F.shiftright("id", 3 * i).bitwiseAND(F.lit(7)).alias(f"x{i}") for i in range(3)))
     order = sorted((r["h"], r[0], r[1], r[2]) for r in cells.withColumn("h", sharding.hilbert_index([F.col(f"x{i}") for i in range(3)], 3)).collect())
