@@ -48,3 +48,16 @@ def join_side(kept: DataFrame) -> DataFrame:
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with ``value`` worked out once a row, also where ``then`` uses it inside a loop over an array."""
     return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def number_rows(df: DataFrame, *order: str, name: str = "rank") -> DataFrame:
+    """``df`` sorted by the columns ``order`` and written once, with each row's place from 0 as ``name``."""
+    # Written once: a row's place in its sorted part only holds for this very division into parts.
+    placed = keep(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, 33)
+    sizes = dict(placed.groupBy(part.alias("part")).count().collect())  # a row for each part of the sort
+    before, total = [], 0
+    for i in range(max(sizes, default=0) + 1):
+        before.append(total)
+        total += sizes.get(i, 0)
+    return placed.withColumn(name, F.get(F.lit(before), part.cast("int")) + F.col(name).bitwiseAND(F.lit((1 << 33) - 1)))

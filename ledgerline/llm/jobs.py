@@ -11,13 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, chat_format, license_scans, pii, sharding, url_filters
+from ledgerline.llm import bpe, chat_format, hard_negatives, license_scans, manifest, pii, sharding, url_filters
 from ledgerline.llm.decontamination import find_leaks
+from ledgerline.llm.digest_index import DigestIndex
 from ledgerline.llm.frames import read_table, small_batches
 from ledgerline.llm.license_rules import phrase, standard_rules
 from ledgerline.llm.quality_rules import score_quality
 from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.suffix_dedup import shared_passages
+from ledgerline.session import new_work_dir
 
 HOST_RULES = tuple(url_filters.HostRule(text, verdict) for text, verdict in (
     ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")))
@@ -129,3 +131,24 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("read").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def negatives_of(vectors: DataFrame, every: int = 100) -> DataFrame:
+    """Hard negatives of every ``every``-th row of ``vectors`` (``vec_id``, ``embedding`` and ``label``)."""
+    return hard_negatives.mine_hard_negatives(hard_negatives.whole_vectors(vectors), F.col("id") % every == 0)
+
+
+def duplicate_texts(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Which document stays for each text, over all documents and those in the digest index in the folder ``index``.
+
+    Without ``index`` a new one is made on shared storage.
+    """
+    seen = DigestIndex(spark, index or new_work_dir(spark, "digests"))
+    return seen.add(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def manifest_audit(docs: DataFrame, found: dict[str, Column]) -> DataFrame:
+    """Checks documents, as found later, against the manifest of ``docs``; ``found`` has the columns that differ."""
+    checked = manifest.audit(docs, ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id", found)
+    return checked.withColumn("proof_sha256", F.sha2(F.array_join("proof", ""), 256)).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
