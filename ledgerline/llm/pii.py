@@ -22,6 +22,11 @@ SPAN = "struct<kind:string,start:bigint,end:bigint>"
 TERM = "term"
 # Array entries handled at once when adding up lengths.
 _BLOCK = 256
+# Characters in one piece of a text that is cut to be read in many places.
+_PIECE = 1024
+_LEAST = -(1 << 62)
+# A longer line is taken as several lines, cut at white space where it has any.
+_LINE = 400
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,45 @@ KINDS = (
 )
 
 
+def running(values: Column, first: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each entry of an array of numbers, what ``merge`` makes of all entries up to and with it.
+
+    ``merge`` is a sum, a maximum or the like, and ``first`` a number that it leaves others unchanged by.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def results(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.struct(start.alias("last"), none.alias("all")), lambda a, x: F.struct(
+            merge(a["last"], x).alias("last"), F.array_append(a["all"], merge(a["last"], x)).alias("all")))["all"]
+
+    def joined(blocks: Column) -> Column:
+        ends = results(F.transform(blocks, lambda b: F.aggregate(b, first, merge)), first)
+        return let(F.concat(F.array(first), ends), lambda starts: F.flatten(F.transform(blocks, lambda b, i: results(b, F.get(starts, i)))))
+
+    last = F.floor((F.size(values) - 1) / _BLOCK).cast("int")
+    return let(values, lambda all_: let(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                                                    lambda b: F.slice(all_, b * _BLOCK + 1, _BLOCK)), joined))
+
+
 def running_totals(sizes: Column) -> Column:
     """For each entry of an array of numbers, the sum up to and with it."""
-    zero, none = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+    return running(sizes, F.lit(0).cast("bigint"), lambda a, x: a + x)
 
-    def totals(part: Column, start: Column) -> Column:
-        return F.aggregate(part, F.struct(start.alias("sum"), none.alias("all")),
-                           lambda a, x: F.struct((a["sum"] + x).alias("sum"), F.array_append(a["all"], a["sum"] + x).alias("all")))["all"]
 
-    def joined(blocks: Column) -> Column:
-        ends = totals(F.transform(blocks, lambda b: F.aggregate(b, zero, lambda a, x: a + x)), zero)
-        return let(F.concat(F.array(zero), ends), lambda starts: F.flatten(F.transform(blocks, lambda b, i: totals(b, F.get(starts, i)))))
+def _running_max(values: Column) -> Column:
+    return running(values, F.lit(_LEAST).cast("bigint"), lambda a, x: F.greatest(a, x))
+
 
-    last = F.floor((F.size(sizes) - 1) / _BLOCK).cast("int")
-    return let(sizes, lambda all_: let(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                                   lambda b: F.slice(all_, b * _BLOCK + 1, _BLOCK)), joined))
+def cut(text: Column) -> Column:
+    """``text`` in pieces of ``_PIECE`` characters, from which ``part`` takes any stretch without going through the text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+
+
+def part(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters of a text in ``pieces`` from ``start`` to ``end``, exclusive."""
+    first, last = (F.floor(at / _PIECE).cast("int") for at in (start, end))
+    return F.substr(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), (start - first * _PIECE).cast("int") + 1,
+                    (end - start).cast("int"))
 
 
 def _located(kind: str, text: Column, matches: Column, pattern: Column) -> Column:
@@ -98,11 +127,11 @@ def find_patterns(docs: DataFrame, text_column: str = "text", output: str = "spa
     return docs.withColumn(output, F.concat(*map(spans, KINDS))).drop(*found)
 
 
-def _neighbours(text: Column, span: Column) -> Column:
+def _neighbours(pieces: Column, span: Column) -> Column:
     """The words just before and after a span, in lower case, with their places."""
     reach = 64  # longer words have no entry
-    before = F.substr(text, F.greatest(span["start"] - reach, F.lit(0)).cast("int") + 1, F.least(span["start"], F.lit(reach)).cast("int"))
-    after = F.substr(text, span["end"].cast("int") + 1, F.lit(reach))
+    before = part(pieces, F.greatest(span["start"] - reach, F.lit(0)), span["start"])
+    after = part(pieces, span["end"], span["end"] + reach)
     word = r"[\p{L}\p{N}]+"
     left = F.regexp_extract(before, rf"(?<![\p{{L}}\p{{N}}])({word})[^\p{{L}}\p{{N}}]*$", 1)
     left_tail = F.length(F.regexp_extract(before, r"[^\p{L}\p{N}]*$", 0))
@@ -125,9 +154,10 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.75, least_values: int
     so that copies of one document don't make a term.
     """
     text = F.col(text_column)
-    near = (_with_neighbours(docs, text, spans)
-            .select("kind", "word.term", F.substr("text", F.col("span.start").cast("int") + 1,
-                                                  (F.col("span.end") - F.col("span.start")).cast("int")).alias("value"))
+    entries = let(cut(text), lambda pieces: F.flatten(F.transform(spans, lambda span: F.transform(
+        _neighbours(pieces, span), lambda word: F.struct(span["kind"].alias("kind"), word["term"].alias("term"),
+                                                         part(pieces, span["start"], span["end"]).alias("value"))))))
+    near = (docs.where(F.size(spans) > 0).select(F.explode(entries).alias("near")).select("near.*")
             .groupBy("kind", "term", "value").agg(F.count("*").alias("n")))
     near = keep(near.groupBy("kind", "term").agg(F.sum("n").alias("near"), F.count("*").alias("values")))
     candidates = keep(near.where(F.col("values") >= least_values).select(F.col("term").alias("candidate")).distinct())
@@ -151,16 +181,21 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != ""))
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text that have any characters, long ones in parts."""
+    return F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{_LINE}}}(?!\S)|[^\n]{{1,{_LINE}}}"), F.lit(0))
+
+
 def accompanying_terms(docs: DataFrame, threshold: float = 0.75, least_texts: int = 5, text_column: str = "text",
                        spans: str = "spans") -> DataFrame:
     """Words (``term``) that disclose a certain ``value`` of a ``kind``, such as the name of an address's owner.
 
     ``disclosure`` is log(p(value | term) / p(value)) over -log p(value), with shares of all
-    lines of the corpus. Both must share at least ``least_texts`` different lines, so that
+    lines of the corpus that are not empty. Both must share at least ``least_texts`` different lines, so that
     copies of one line don't make a term.
     """
     text = F.col(text_column)
-    lines = (docs.where(F.size(spans) > 0).select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
+    lines = (docs.where(F.size(spans) > 0).select(F.explode(_lines(text)).alias("line")).where(F.col("line").rlike("[0-9@]"))
              .groupBy("line").agg(F.count("*").alias("copies")))
     value = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), F.lower(F.substr(
         F.col("line"), s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))).alias("value")))
@@ -172,7 +207,7 @@ def accompanying_terms(docs: DataFrame, threshold: float = 0.75, least_texts: in
              .join(join_side(values), ["kind", "value"]).select("kind", "value", "of_value", "copies", F.explode("terms").alias("term"))
              .groupBy("kind", "value", "of_value", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
              .where(F.col("texts") >= least_texts))
-    total = docs.agg(F.sum(F.size(F.split(text, "\n")).cast("bigint"))).first()[0] or 1
+    total = docs.agg(F.sum(F.size(_lines(text)).cast("bigint"))).first()[0] or 1
     share = F.col("of_value") / total
     disclosure = F.when(share < 1, F.log(F.col("both") / F.col("of_term") / share) / -F.log(share)).otherwise(0.0)
     # Lines with personal data alone show most terms to be too common; only the others are counted in all lines.
@@ -181,17 +216,12 @@ def accompanying_terms(docs: DataFrame, threshold: float = 0.75, least_texts: in
     candidates = keep(pairs.select(F.col("term").alias("candidate")).distinct())
     if candidates.isEmpty():
         return pairs.select("kind", "value", "term", F.lit(0.0).alias("disclosure"))
-    counts = (docs.select(F.explode(F.split(text, "\n")).alias("line")).select(F.explode(_words(F.col("line"))).alias("term"))
+    counts = (docs.select(F.explode(_lines(text)).alias("line")).select(F.explode(_words(F.col("line"))).alias("term"))
               .join(join_side(candidates), F.col("term") == F.col("candidate")).groupBy("term").agg(F.count("*").alias("of_term")))
     return keep(pairs.join(counts, "term").select("kind", "value", "term", disclosure.alias("disclosure"))
                 .where(F.col("disclosure") >= threshold))
 
 
-def _with_neighbours(docs: DataFrame, text: Column, spans: str) -> DataFrame:
-    return (docs.where(F.size(spans) > 0).select(text.alias("text"), F.explode(spans).alias("span"))
-            .select("text", "span", "span.kind", F.explode(_neighbours(F.col("text"), F.col("span"))).alias("word")))
-
-
 def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_values: int = 5, text_column: str = "text",
                        least_texts: int = 5) -> DataFrame:
     """``docs`` with ``spans``: those of ``find_patterns``, then all words that disclose personal data (kind "term")."""
@@ -206,13 +236,32 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_values: i
                 .groupBy("digest").agg(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
                                                 F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")))
     places = let(F.regexp_extract_all(text, F.col("pattern"), F.lit(0)), lambda matches: _located(TERM, text, matches, F.col("pattern")))
-    apart = F.filter(places, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    terms = F.transform(apart, lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
+    terms = _apart(F.transform(places, lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"))),
+                   F.col("spans"))
     return (found.join(join_side(held), F.md5(text) == F.col("digest"), "left")
             .withColumn("spans", F.when(F.col("pattern").isNull(), F.col("spans")).otherwise(F.concat("spans", terms)))
             .drop("digest", "pattern"))
 
 
+def _by_place(spans: Column) -> Column:
+    return F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+
+def _apart(terms: Column, spans: Column) -> Column:
+    """The ``terms`` that overlap none of the ``spans``, by place."""
+    least = F.lit(_LEAST).cast("bigint")
+
+    def free(all_: Column) -> Column:
+        reached = _running_max(F.transform(all_, lambda s: F.when(s["kind"] == TERM, least).otherwise(s["end"])))
+        ahead = _running_max(F.transform(F.reverse(all_), lambda s: F.when(s["kind"] == TERM, least).otherwise(-s["start"])))
+        marked = F.arrays_zip(all_.alias("span"), reached.alias("reached"), F.reverse(ahead).alias("ahead"))
+        return F.transform(F.filter(marked, lambda m: (m["span"]["kind"] == TERM) & (m["reached"] <= m["span"]["start"])
+                                    & (-m["ahead"] >= m["span"]["end"])),
+                           lambda m: F.struct(m["span"]["kind"].alias("kind"), m["span"]["start"].alias("start"), m["span"]["end"].alias("end")))
+
+    return let(_by_place(F.concat(terms, spans)), free)
+
+
 def generalise(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind, such as "[email]"; of spans that overlap, the first one's."""
     return _rewritten(text, spans, lambda kind: F.concat(F.lit("["), kind, F.lit("]")))
@@ -220,18 +269,21 @@ def generalise(text: Column, spans: Column) -> Column:
 
 def _rewritten(text: Column, spans: Column, written: Callable[[Column], Column]) -> Column:
     """``text`` with every span replaced by what ``written`` makes of its kind."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int"))
-        return F.when(span["start"] >= done["at"], F.struct(span["end"].alias("at"), F.array_append(
-            done["pieces"], F.concat(before, written(span["kind"]))).alias("pieces"))).otherwise(
-            F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["pieces"].alias("pieces")))
-
-    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    written = F.aggregate(by_place, start, step, lambda done: F.concat(
-        F.array_join(done["pieces"], ""), F.substr(text, done["at"].cast("int") + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, written).otherwise(text)
+    def changed(pieces: Column, sorted_: Column, reached: Column) -> Column:
+        """``reached`` is where the spans before each one end."""
+        def with_text_before(span: Column, i: Column) -> Column:
+            at = F.get(reached, i)
+            return F.when(span["start"] >= at, F.concat(part(pieces, at, span["start"]), written(span["kind"]))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(sorted_, with_text_before), ""),
+                        part(pieces, F.element_at(reached, -1), F.length(text).cast("bigint")))
+
+    def ends(sorted_: Column) -> Column:
+        return F.concat(F.array(F.lit(0).cast("bigint")), _running_max(F.transform(sorted_, lambda s: s["end"])))
+
+    rewritten = let(cut(text), lambda pieces: let(_by_place(spans), lambda sorted_: let(
+        ends(sorted_), lambda reached: changed(pieces, sorted_, reached))))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
 def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:

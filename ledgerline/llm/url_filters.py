@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import keep
 
-_BAD = "=bad"  # no token holds an equals sign
-
-
 @dataclass(frozen=True)
 class HostRule:
     """``verdict`` for URLs on a host or below it whose path starts as the rule's: "example.org/es/"."""
@@ -61,31 +58,53 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(parts(host_of(url), "h:"), parts(F.lower(path_of(url)), "p:")))
 
 
+def _baskets(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """For each row of ``rows`` (``row``, ``token``) the ``items`` of its tokens."""
+    return rows.join(items, "token").groupBy("row").agg(F.collect_set("item").alias("items"))
+
+
 def mine_combinations(labelled: DataFrame, least_bad: int = 20, min_confidence: float = 0.5) -> DataFrame:
-    """Token combinations of bad URLs: ``rarest``, ``combination`` and ``confidence``.
+    """Token combinations of bad URLs: ``combination``, ``choices``, ``rarest`` and ``confidence``.
 
     ``labelled`` has ``url`` and a boolean ``bad``. A combination occurs in at least
     ``least_bad`` bad rows, however many rows there are, and at least ``min_confidence`` of
     the rows that have it are bad. Rows without a URL or a label are left out.
+
+    Tokens that labelled URLs only have together tell the same, so they are mined as one item, named after the first
+    of them; otherwise every subset of a long URL's tokens would be a combination. ``choices`` holds each
+    item's tokens, of which a URL needs one. A token that suffices alone is in no longer combination.
+    There is one row for each token of the combination's rarest item.
     """
-    baskets = labelled.where("url is not null and bad is not null").select(
-        F.concat(tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
+    rows = keep(labelled.where("url is not null and bad is not null").select(
+        F.monotonically_increasing_id().alias("row"), "url", "bad", F.explode(tokens(F.col("url"))).alias("token")))
+    same_rows = rows.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count("*").alias("n"),
+                                          F.sum(F.xxhash64("url").cast("decimal(38,0)")).alias("urls")).where(F.col("n_bad") >= least_bad)
+    items = keep(same_rows.groupBy("n_bad", "n", "urls").agg(F.array_sort(F.collect_list("token")).alias("choice"))
+                 .select(F.col("choice")[0].alias("item"), "choice", "n", (F.col("n_bad") / F.col("n")).alias("confidence")))
+    alone = F.col("confidence") >= min_confidence
+    others = keep(items.where(~alone).select("item", F.explode("choice").alias("token")))
+    bad, good = (keep(_baskets(rows.where(which), others)) for which in (F.col("bad"), ~F.col("bad")))
     # Half a row less, as the share times the number of rows is rounded up.
-    support = min((least_bad - 0.5) / max(baskets.count(), 1), 1.0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD))).select(
-        F.col("antecedent").alias("combination"), "confidence")
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return keep(rules.withColumn("token", F.explode("combination")).join(frequency, "token")
-                .groupBy("combination").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"),
-                                            F.max("confidence").alias("confidence")))
+    support = min((least_bad - 0.5) / max(bad.count(), 1), 1.0)
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets.where(F.size("items") > 1)
+    found = keep(found.select(F.array_sort("items").alias("combination"), F.col("freq").alias("n_bad"), F.explode("items").alias("item"))
+                 .join(items, "item").groupBy("combination", "n_bad")
+                 .agg(F.min_by("item", F.struct("n", "item")).alias("rarest"), F.collect_list("choice").alias("choices")))
+    n_good = (good.withColumn("rarest", F.explode("items")).join(found, "rarest")
+              .where(F.size(F.array_except("combination", "items")) == 0).groupBy("combination").agg(F.count("*").alias("n_good")))
+    confidence = F.col("n_bad") / (F.col("n_bad") + F.coalesce("n_good", F.lit(0)))
+    together = (found.join(n_good, "combination", "left").withColumn("confidence", confidence).where(alone)
+                .join(items.select(F.col("item").alias("rarest"), "choice"), "rarest"))
+    columns = ["combination", "choices", F.explode("choice").alias("rarest"), "confidence"]
+    single = items.where(alone).select(F.array("item").alias("combination"), F.array("choice").alias("choices"), "choice", "confidence")
+    return keep(single.select(*columns).union(together.drop("rarest").select(*columns)))
 
 
 def blocked_urls(urls: DataFrame, combinations: DataFrame) -> DataFrame:
-    """The distinct values of ``url`` that have all tokens of some combination."""
+    """The distinct values of ``url`` that have a token of every item of some combination."""
     known = urls.where("url is not null").select("url").distinct().withColumn("tokens", tokens(F.col("url")))
     candidates = known.withColumn("rarest", F.explode("tokens")).join(combinations, "rarest")
-    return candidates.where(F.size(F.array_except("combination", "tokens")) == 0).select("url").distinct()
+    return candidates.where(F.forall("choices", lambda choice: F.arrays_overlap(choice, F.col("tokens")))).select("url").distinct()
 
 
 def judge(pages: DataFrame, labelled: DataFrame, rules: tuple[HostRule, ...], least_bad: int = 20,
