@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import wall_micros
 from ledgerline.operators.scans import BUCKET, prior_last, running_count, running_max, with_buckets
-from ledgerline.schemas import PERSON, PRICE, PURCHASE, TableSpec
+from ledgerline.schemas import PERSON, PRICE, PRODUCT, PURCHASE, TableSpec
 from ledgerline.session import shared_root
 from ledgerline.sources.extracts import distinct_versions
 
@@ -74,6 +74,14 @@ PRICE_RULES = CommandRules(
     hard_delete=True,
 )
 
+PRODUCT_RULES = CommandRules(
+    spec=PRODUCT,
+    ops=("insert", "update", "soft_delete", "restore"),
+    insert_required=("name",),
+    update_required=("name", "multiplier"),
+    insert_defaults={"multiplier": 1.0},
+)
+
 
 @dataclass
 class CommandResult:
@@ -129,7 +137,7 @@ def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> D
     )
 
 
-def _assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
+def assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
     """Give valid inserts without an id ``1 +`` the largest id seen so far, in processing order.
 
     With ``c`` the number of id-less inserts up to a command, the running
@@ -282,7 +290,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     cmds = with_buckets(cmds.withColumnRenamed("_bucket_key", "_bk"), "_bk").drop("_bk")
     ids_seen = live.select("id").unionByName(history.select("id"))
     base_max = max(ids_seen.agg(F.max("id")).first()[0] or 0, id_floor)
-    cmds = _assign_new_ids(cmds, int(base_max)).checkpoint(eager=True)
+    cmds = assign_new_ids(cmds, int(base_max)).checkpoint(eager=True)
 
     base_cols = [F.col(c).alias(f"_base_{c}") for c in spec.columns if c != "id"]
     base = live.select("id", *base_cols)
@@ -327,7 +335,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
         default = rules.insert_defaults.get(c)
         inserted = F.col(f"{_set(c)}.v")
         if default is not None:
-            inserted = F.coalesce(inserted, F.lit(default))
+            inserted = F.coalesce(inserted, F.lit(default).cast(spec.schema[c].dataType))
         writes[c] = (F.when(F.col("_applied") & is_insert, F.struct(inserted.alias("v")))
                       .when(F.col("_bump") & (F.col("op") == "update"), F.col(_set(c))))
     writes["deleted"] = (F.when(F.col("_applied") & is_insert, F.struct(F.lit(None).cast("timestamp_ntz").alias("v")))

@@ -29,17 +29,17 @@ def with_buckets(df: DataFrame, order: str, rows_per_bucket: int = 500_000, min_
     return df.withColumn(BUCKET, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: str, flag: Column, out: str,
-                  inclusive: bool = True) -> DataFrame:
-    """Add ``out``: rows of the same key with ``flag`` true up to this row in ``order``.
+def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column, out: str,
+                inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the sum of ``value``, a whole number, over rows of the same key up to this row in ``order``.
 
     ``df`` must carry ``_bucket`` (see ``with_buckets``); ``order`` is unique per key.
     """
     keys = list(keys)
-    ones = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     upper = Window.currentRow if inclusive else -1
     local = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    counted = df.withColumn("_one", ones).withColumn("_local", F.coalesce(F.sum("_one").over(local), F.lit(0)))
+    counted = (df.withColumn("_one", value.cast("bigint"))
+                 .withColumn("_local", F.coalesce(F.sum("_one").over(local), F.lit(0))))
     totals = counted.groupBy(*keys, BUCKET).agg(F.sum("_one").alias("_bucket_total"))
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
@@ -48,6 +48,12 @@ def running_count(df: DataFrame, keys: Sequence[str], order: str, flag: Column,
                    .drop("_one", "_local", "_offset"))
 
 
+def running_count(df: DataFrame, keys: Sequence[str], order: str, flag: Column, out: str,
+                  inclusive: bool = True) -> DataFrame:
+    """Add ``out``: rows of the same key with ``flag`` true up to this row in ``order`` (see ``running_sum``)."""
+    return running_sum(df, keys, order, F.when(flag, F.lit(1)).otherwise(F.lit(0)), out, inclusive)
+
+
 def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, flag: Column, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same key with ``flag`` true strictly before this row.
 

@@ -167,6 +167,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     **{s.name: s.schema for s in SPECS.values()},
     **{s.history_name: s.schema for s in SPECS.values()},
     "person_commands": command_schema(PERSON),
+    "product_commands": command_schema(PRODUCT),
     "purchase_commands": command_schema(PURCHASE, with_permission=True),
     "price_commands": command_schema(PRICE, with_permission=True),
     "row_changes": ROW_CHANGES_SCHEMA,

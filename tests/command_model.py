@@ -12,8 +12,9 @@ UPDATE_LIKE = ("update", "soft_delete", "restore")
 
 
 def run_feed(live_rows, history_rows, commands, business, ops, insert_required, update_required,
-             insert_defaults=None, propagate_deleted=False, cascade_history=False, arrival_order=False):
-    """Apply ``commands`` one by one; with ``arrival_order`` in (received, seq) order, rejecting
+             insert_defaults=None, propagate_deleted=False, cascade_history=False, arrival_order=False, check=None):
+    """Apply ``commands`` one by one. ``check`` tells from a command and the live rows whether it
+    breaks a rule between rows. With ``arrival_order`` in (received, seq) order, rejecting
     a command whose seq is below the highest seq already applied to its id."""
     insert_defaults = insert_defaults or {}
     live = {}
@@ -36,6 +37,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
         op, target = c["op"], c["id"]
         assigned = list(c["assigned"] or [])
         payload = c["payload"] or {}
+        broken = c.get("broken") or (check is not None and op in ("insert", "update") and check(c, live))
         if op not in ops:
             outcomes[seq] = (target, "unknown_op", None)
             continue
@@ -43,7 +45,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
             outcomes[seq] = (target, "out_of_order", None)
             continue
         if op == "insert":
-            if c.get("broken"):
+            if broken:
                 outcomes[seq] = (target, "broken_rule", None)
                 continue
             if not all(col in assigned and payload.get(col) is not None for col in insert_required):
@@ -69,7 +71,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
             if target is None or target not in live:
                 outcomes[seq] = (target, "missing_row", None)
                 continue
-            if op == "update" and c.get("broken"):
+            if op == "update" and broken:
                 outcomes[seq] = (target, "broken_rule", None)
                 continue
             if op == "update" and any(col in assigned and payload.get(col) is None for col in update_required):
