@@ -180,6 +180,12 @@ def _loads(spark: SparkSession, folder: str) -> dict[str, Load]:
     }
 
 
+def clean_price_and_purchase(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The price and purchase rows that the extract loads keep."""
+    product = stored(spark, folder, "product")
+    return tuple(reference_load(spec, stored(spark, folder, spec.name), product).clean for spec in (PRICE, PURCHASE))
+
+
 def _publish_load(spark: SparkSession, name: str, load: Load, store: str | None) -> DataFrame:
     store = store or default_store(spark, f"{name}_load")
     generation = publish_tables(spark, store, {name: load.clean, f"{name}_quarantine": load.quarantine})

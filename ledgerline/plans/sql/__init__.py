@@ -64,6 +64,9 @@ def integrity_report_query() -> str:
 # Queries over the valuation views: a final select appended to the view chain.
 OVER_VIEWS = ("root_holdings", "product_cost_comparison")
 
+# Queries over the inputs of the market comparisons, in the same way.
+OVER_MARKET = ("purchase_premiums", "holdings_value_by_month", "restated_months")
+
 
 def sql_text(name: str) -> str:
     """The text of ``name.sql`` beside this module."""
@@ -102,6 +105,7 @@ def oracle_queries() -> dict[str, str]:
     out = {view: valuation_view_query(view) for view in VALUATION_VIEWS}
     out.update({name: sql_text(name) for name in STANDALONE})
     out.update({name: f"{valuation_chain()}\n{sql_text(name)}" for name in OVER_VIEWS})
+    out.update({name: f"{sql_text('market_inputs')}\n{sql_text(name)}" for name in OVER_MARKET})
     out["valuation_active_only"] = (f"{valuation_chain(_active('product'), _active('purchase'), _active('price'))}\n"
                                     "SELECT * FROM current_total_differences")
     instant = "2024-01-01 00:00:00"

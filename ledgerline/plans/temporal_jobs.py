@@ -30,7 +30,8 @@ def month_starts(first: tuple[int, int] = MONTHLY_FIRST, last: tuple[int, int] =
     return out
 
 
-def _versions(spark: SparkSession, folder: str, table: str, columns: list[str] | None = None) -> DataFrame:
+def table_versions(spark: SparkSession, folder: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Every version of every row of ``table``, live and superseded, with ``columns`` (default all)."""
     live, history = current(spark, folder, table), stored(spark, folder, f"{table}_history")
     if columns is not None:
         keep = list(dict.fromkeys(["id", "_v", "updated", *columns]))
@@ -48,17 +49,17 @@ def purchase_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_deletion_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each step between consecutive purchase versions: soft delete, restore or none."""
-    return versions.deletion_transitions(_versions(spark, folder, "purchase"))
+    return versions.deletion_transitions(table_versions(spark, folder, "purchase"))
 
 
 def products_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_PRODUCT_INSTANT) -> DataFrame:
     """The product table as it stood at ``instant``."""
-    return versions.snapshot_as_of(_versions(spark, folder, "product"), instant)
+    return versions.snapshot_as_of(table_versions(spark, folder, "product"), instant)
 
 
 def persons_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_PERSON_INSTANT) -> DataFrame:
     """The person table as it stood at ``instant``; deletion stamps are those stored now."""
-    return versions.snapshot_as_of(_versions(spark, folder, "person"), instant)
+    return versions.snapshot_as_of(table_versions(spark, folder, "person"), instant)
 
 
 def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) -> DataFrame:
@@ -71,14 +72,14 @@ def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) ->
     """
     instants = sorted(instants)
     n = len(instants)
-    product = instants_ops.split_states(_versions(spark, folder, "product", valuation_jobs.PRODUCT_COLUMNS),
+    product = instants_ops.split_states(table_versions(spark, folder, "product", valuation_jobs.PRODUCT_COLUMNS),
                                         instants, valuation_jobs.PRODUCT_COLUMNS)
     product_states = (product.current_from
                       .select("*", F.explode(F.sequence(F.col(AT), F.lit(n - 1))).alias("_i"))
                       .drop(AT).withColumnRenamed("_i", AT)
                       .unionByName(product.bounded))
 
-    purchase = instants_ops.split_states(_versions(spark, folder, "purchase", valuation_jobs.PURCHASE_COLUMNS),
+    purchase = instants_ops.split_states(table_versions(spark, folder, "purchase", valuation_jobs.PURCHASE_COLUMNS),
                                          instants, valuation_jobs.PURCHASE_COLUMNS)
     unit = unit_price("total_price_in_cents", "quantity")
     measures = {
@@ -94,7 +95,7 @@ def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) ->
               .agg(*[F.sum(k).alias(k) for k in measures])
               .where(F.col("_rows") > 0).drop("_rows"))
 
-    price = instants_ops.split_states(_versions(spark, folder, "price", valuation_jobs.PRICE_COLUMNS),
+    price = instants_ops.split_states(table_versions(spark, folder, "price", valuation_jobs.PRICE_COLUMNS),
                                       instants, valuation_jobs.PRICE_COLUMNS)
     # Open quotes feed both the newest dates and the tie lookup: read and reduce the price table once.
     opening = price.current_from.checkpoint(eager=True)
@@ -135,7 +136,7 @@ def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     values, the change in cents and when the correction was made.
     """
     cols = ["product_id", "date", "price_in_cents"]
-    all_versions = _versions(spark, folder, "price", cols)
+    all_versions = table_versions(spark, folder, "price", cols)
     previous = all_versions.select("id", (F.col("_v") + 1).alias("_v"), F.col("date").alias("previous_date"),
                                    F.col("price_in_cents").alias("previous_price_in_cents"))
     return (all_versions.join(previous, on=["id", "_v"], how="inner")
