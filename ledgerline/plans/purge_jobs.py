@@ -1,15 +1,20 @@
-"""Removing soft-deleted products for good."""
+"""Removing soft-deleted products and people for good."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import wall_clock
 from ledgerline.operators.integrity import delete_restrictions
 from ledgerline.operators.purges import removable_nodes
 from ledgerline.plans.inputs import stored
 from ledgerline.sources.publish import default_store, publish_tables, read_published
 
+PURGE_DELETED_UP_TO = datetime(2025, 6, 1)
+
 
 def purge_deleted_products(spark: SparkSession, folder: str) -> DataFrame:
     """Purges soft-deleted products that nothing refers to, with their history, and reports what blocks the others.
@@ -43,3 +48,28 @@ def purge_deleted_products(spark: SparkSession, folder: str) -> DataFrame:
             .join(counts, on="product_id", how="left").join(removed, on="product_id", how="left")
             .na.fill(False, ["purged"])
             .na.fill(0, ["blocking_products", "blocking_prices", "blocking_purchases", "history_rows"]))
+
+
+class DeleteForbidden(RuntimeError):
+    """A delete that its guard rejects, as SQLSTATE 45000."""
+
+
+def purge_deleted_persons(spark: SparkSession, folder: str, instant: datetime = PURGE_DELETED_UP_TO, permission: bool = True,
+                          store: str | None = None) -> DataFrame:
+    """Remove people soft-deleted at or before ``instant`` and say which of their versions stay in the history.
+
+    A removed row is not archived, and the history is left as it is. Without ``permission`` a purge
+    that would remove anyone raises ``DeleteForbidden`` and changes nothing.
+    """
+    person, history = stored(spark, folder, "person"), stored(spark, folder, "person_history")
+    gone = F.coalesce(F.col("deleted") <= wall_clock(instant), F.lit(False))
+    removed = person.where(gone)
+    if not permission and not removed.isEmpty():
+        raise DeleteForbidden("SQLSTATE 45000: deleting people needs permission")
+    kept = history.join(removed.select("id"), "id", "left_semi").groupBy("id").agg(
+        F.count_distinct("_v").alias("kept_versions"), F.max("_v").alias("newest_kept_v"))
+    report = removed.select("id", F.col("_v").alias("lost_v")).join(kept, "id", "left").withColumn(
+        "kept_versions", F.coalesce("kept_versions", F.lit(0)))
+    store = store or default_store(spark, "person_purges")
+    generation = publish_tables(spark, store, {"person": person.where(~gone), "person_history": history, "person_purged": report})
+    return read_published(spark, store, "person_purged", generation)
