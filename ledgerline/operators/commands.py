@@ -11,9 +11,8 @@ refreshes ``updated``; a soft delete or restore is such an update of
    a bucketed scan over ``seq``.
 2. In ``seq`` order a row is live before a command if the last valid insert or
    permitted delete before it was an insert; an id that was deleted is free for
-   another insert. In order of arrival, where late commands are rejected, an id
-   takes one insert from the feed, and is live over at most two intervals whose
-   bounds are conditional minima per id.
+   another insert. In order of arrival, where late commands are rejected, each
+   id's commands are folded one after another (see ``arrivals``).
 3. Knowing whether the row is live before each command decides every outcome.
    Version numbers are running counts of applied updates per id and interval,
    and prior images are "last assigned value before this command" per column,
@@ -29,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import wall_micros
-from ledgerline.operators.scans import BUCKET, prior_last, running_count, running_max, with_buckets
+from ledgerline.operators.arrivals import fold_arrivals
+from ledgerline.operators.scans import BUCKET, prior_last, running_count, with_buckets
 from ledgerline.schemas import PERSON, PRICE, PRODUCT, PURCHASE, TableSpec
 from ledgerline.session import shared_root
 from ledgerline.sources.extracts import distinct_versions
@@ -170,63 +170,6 @@ def assign_new_ids(cmds: DataFrame, base_max: int) -> DataFrame:
                 .withColumn("id", F.coalesce(F.col("id"), F.col("_new_id"))).drop("_new_id"))
 
 
-def _phases(cmds: DataFrame, live: DataFrame, carry: DataFrame | None) -> DataFrame:
-    """Attach to each command its id's phase bounds and the running ``seq`` maxima.
-
-    Per id: ``_base_live``; ``_m0`` and ``_e0``, the highest applied ``seq``
-    and whether a feed insert was applied, from earlier runs; ``_d1``, the
-    first applied delete of a row live from the start; ``_i``, the accepted
-    insert; ``_d2``, the first applied delete after it (all as positions).
-    ``_ma`` and ``_mc`` are the highest ``seq`` among earlier commands that
-    would change the row while it is live from the start, and after the
-    insert: within one such phase a command is applied exactly when its
-    ``seq`` is not below them.
-    """
-    info = live.select("id", F.lit(True).alias("_base_live"))
-    if carry is not None:
-        info = info.join(carry.select("id", F.col("applied_seq").alias("_m0"),
-                                      F.col("ever_inserted").alias("_e0")), on="id", how="full_outer")
-    else:
-        info = info.withColumn("_m0", F.lit(None).cast("bigint")).withColumn("_e0", F.lit(False))
-    info = (info.withColumn("_base_live", F.coalesce(F.col("_base_live"), F.lit(False)))
-                .withColumn("_e0", F.coalesce(F.col("_e0"), F.lit(False))))
-    keyed = cmds.where(F.col("id").isNotNull()).join(info, on="id", how="left").select(
-        "*", F.coalesce(F.col("_base_live"), F.lit(False)).alias("_bl"),
-        F.coalesce(F.col("_e0"), F.lit(False)).alias("_e"))
-    keyed = keyed.drop("_base_live", "_e0").withColumnRenamed("_bl", "_base_live").withColumnRenamed("_e", "_e0")
-    keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), F.col("_changes_row"), "_ma_run")
-    # Each per-id bound below is aggregated from these rows and joined back;
-    # materialising them after each step keeps the plan linear in the steps.
-    keyed = keyed.withColumn("_ma", F.greatest(F.col("_ma_run"), F.col("_m0"))).drop("_ma_run").checkpoint(eager=True)
-
-    first_delete = (keyed.where(F.col("_base_live") & F.col("_permitted_delete")
-                                & (F.col("_ma").isNull() | (F.col("seq") >= F.col("_ma"))))
-                         .groupBy("id").agg(F.min("_pos").alias("_d1")))
-    keyed = keyed.join(first_delete, on="id", how="left")
-    may_insert = ~F.col("_e0") & (~F.col("_base_live") | F.col("_d1").isNotNull())
-    floor = F.when(F.col("_base_live"), F.col("_d1.seq")).otherwise(F.col("_m0"))
-    after = F.col("_d1").isNull() | (F.col("_pos") > F.col("_d1"))
-    accepted_insert = (keyed.where(may_insert & F.col("_valid_insert") & after
-                                   & (floor.isNull() | (F.col("seq") >= floor)))
-                            .groupBy("id").agg(F.min("_pos").alias("_i")))
-    keyed = keyed.join(accepted_insert, on="id", how="left").checkpoint(eager=True)
-    after_insert = F.col("_i").isNotNull() & (F.col("_pos") > F.col("_i"))
-    keyed = running_max(keyed, ["id"], "_pos", F.col("seq"), after_insert & F.col("_changes_row"), "_mc_run")
-    keyed = (keyed.withColumn("_mc", F.greatest(F.col("_mc_run"), F.col("_i.seq"))).drop("_mc_run")
-                  .checkpoint(eager=True))
-    second_delete = (keyed.where(after_insert & F.col("_permitted_delete") & (F.col("seq") >= F.col("_mc")))
-                          .groupBy("id").agg(F.min("_pos").alias("_d2")))
-    keyed = keyed.join(second_delete, on="id", how="left")
-    unkeyed = cmds.where(F.col("id").isNull()).select(
-        "*", F.lit(False).alias("_base_live"), F.lit(None).cast("bigint").alias("_m0"), F.lit(False).alias("_e0"),
-        F.lit(None).cast("bigint").alias("_ma"),
-        F.lit(None).cast(keyed.schema["_d1"].dataType).alias("_d1"),
-        F.lit(None).cast(keyed.schema["_i"].dataType).alias("_i"),
-        F.lit(None).cast("bigint").alias("_mc"),
-        F.lit(None).cast(keyed.schema["_d2"].dataType).alias("_d2"))
-    return keyed.unionByName(unkeyed)
-
-
 def _with_lifetimes(cmds: DataFrame) -> DataFrame:
     """Whether each command, taken in ``seq`` order, finds its row live, and in which of the id's lifetimes.
 
@@ -246,22 +189,15 @@ def _with_lifetimes(cmds: DataFrame) -> DataFrame:
         F.col("_live_before") | F.col("_accepted_insert"), F.col("_inserts") + 1)).drop("_event", "_before", "_inserts")
 
 
-def _with_lifetimes_by_phase(staged: DataFrame) -> DataFrame:
-    """As ``_with_lifetimes``, from the phase bounds of commands taken in order of arrival."""
-    pos = F.col("_pos")
-    in_first = F.col("_base_live") & (F.col("_d1").isNull() | (pos <= F.col("_d1")))
-    in_second = F.col("_i").isNotNull() & (pos >= F.col("_i")) & (F.col("_d2").isNull() | (pos <= F.col("_d2")))
-    ceiling = (F.when(in_first, F.col("_ma"))
-                .when(in_second & (pos > F.col("_i")), F.col("_mc"))
-                .when(in_second, F.lit(None).cast("bigint"))
-                .when(F.col("_d2").isNotNull() & (pos > F.col("_d2")), F.col("_d2.seq"))
-                .when(F.col("_base_live") & F.col("_d1").isNotNull() & (pos > F.col("_d1")), F.col("_d1.seq"))
-                .otherwise(F.col("_m0")))
-    return (staged
-            .withColumn("_live_before", F.coalesce(in_first | (in_second & (pos > F.col("_i"))), F.lit(False)))
-            .withColumn("_late", F.coalesce(F.col("id").isNotNull() & (F.col("seq") < ceiling), F.lit(False)))
-            .withColumn("_accepted_insert", F.coalesce(pos == F.col("_i"), F.lit(False)))
-            .withColumn("_interval", F.when(in_first, F.lit(1)).when(in_second, F.lit(2)).cast("bigint")))
+def _with_lifetimes_by_arrival(cmds: DataFrame, carry: DataFrame | None) -> DataFrame:
+    """As ``_with_lifetimes``, for commands taken in order of arrival, of which late ones are rejected."""
+    cmds = cmds.withColumn("_stored", F.col("_base__v").isNotNull())
+    told = fold_arrivals(cmds, carry)
+    staged = cmds.join(told, on="seq", how="left").withColumns(
+        {c: F.coalesce(c, F.lit(False)) for c in ("_live_before", "_late", "_accepted_insert")})
+    return (staged.withColumn("_base_live", F.col("_stored"))
+                  .withColumn("_interval", F.when(F.col("_live_before") | F.col("_accepted_insert"), F.col("inserts") + 1))
+                  .drop("inserts", "_stored"))
 
 
 def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rules: CommandRules,
@@ -272,7 +208,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     Commands are processed in ``seq`` order, or with ``arrival_order`` in
     ``(received, seq)`` order, where a command whose ``seq`` is below the
     highest ``seq`` already applied to its id is rejected as ``out_of_order``.
-    ``carry`` (``id, applied_seq, ever_inserted``) and ``id_floor`` continue
+    ``carry`` (``id, applied_seq``) and ``id_floor`` continue
     the state of earlier runs over the same tables, so a feed can be applied
     in pieces. An insert or update whose optional column ``broken`` is true is
     rejected: callers mark there what breaks rules that span tables.
@@ -295,7 +231,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     base_cols = [F.col(c).alias(f"_base_{c}") for c in spec.columns if c != "id"]
     base = live.select("id", *base_cols)
     if arrival_order or carry is not None:
-        staged = _with_lifetimes_by_phase(_phases(cmds, live, carry).join(base, on="id", how="left"))
+        staged = _with_lifetimes_by_arrival(cmds.join(base, on="id", how="left"), carry)
     else:
         staged = _with_lifetimes(cmds.join(base, on="id", how="left"))
 
@@ -368,16 +304,10 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
 
 
 def _carry_out(written: DataFrame, carry: DataFrame | None) -> DataFrame:
-    """Per id, the highest applied ``seq`` and whether a feed insert was ever applied."""
-    now = (written.where(F.col("_applied") & F.col("id").isNotNull())
-                  .groupBy("id").agg(F.max("seq").alias("applied_seq"),
-                                     F.max((F.col("op") == "insert").cast("int")).alias("_ins")))
-    now = now.select("id", "applied_seq", (F.col("_ins") == 1).alias("ever_inserted"))
-    if carry is None:
-        return now
-    both = carry.select("id", "applied_seq", "ever_inserted").unionByName(now)
-    return both.groupBy("id").agg(F.max("applied_seq").alias("applied_seq"),
-                                  F.max(F.col("ever_inserted").cast("int")).cast("boolean").alias("ever_inserted"))
+    """Per id, the highest applied ``seq``."""
+    now = written.where(F.col("_applied") & F.col("id").isNotNull()).select("id", F.col("seq").alias("applied_seq"))
+    both = now if carry is None else carry.select("id", "applied_seq").unionByName(now)
+    return both.groupBy("id").agg(F.max("applied_seq").alias("applied_seq"))
 
 
 def _id_high(written: DataFrame, base_max: int) -> DataFrame:

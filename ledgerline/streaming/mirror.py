@@ -1,66 +1,24 @@
 """Continuous mirrors of the replicated person table from a stream of row changes.
 
-The stream is read from a folder that change files arrive in. Each micro-batch
-is merged into a keyed state that records, for every key, the last applied
-change: its ``seq``, its op and its after image. Deleted keys stay in the state
-as tombstones, so a late change with a lower ``seq`` can never bring them back.
-The state is kept in hash buckets of the key: a batch reads and rewrites only
-the buckets its keys fall in, and commits a manifest recording the stream and its
-batch id; a replayed batch (after a failure between the write and Spark's own
-commit) finds its id already committed and is skipped. A stream with a new
-checkpoint is another stream: its batches are merged, which changes nothing where
-the state has them already.
+The stream is read from a folder that change files arrive in. Each micro-batch appends its changes to the mirror's log
+(see ``batches``). The mirror is, per key, the image that the change with the highest ``seq`` left; deleted keys keep
+their last change too, so a late change with a lower ``seq`` can never bring them back, and a change that is
+delivered again counts once.
 
-The delayed mirror also retains the changes that are not yet due. Which of
-them count is decided when the mirror is read, against the reader's instant,
-so a held change becomes visible once it is old enough even if no further data
-arrives.
+A delayed mirror is the same log, read up to an earlier commit time. Nothing has to be held back or released: a
+change becomes visible once it is old enough, even if no further data arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ledgerline.functions.times import wall_clock
 from ledgerline.operators import changes
 from ledgerline.schemas import PERSON, ROW_CHANGES_SCHEMA
-from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of, stream_id
-
-IMAGE_COLUMNS = PERSON.columns
-STATE = "mirror_state"
-HELD = "held_changes"
-
-
-def _keyed(batch: DataFrame) -> DataFrame:
-    """Changes as state rows: key, seq, op, commit time and after image."""
-    return batch.select(F.coalesce(F.col("after.id"), F.col("before.id")).alias("id"), "seq", "op", "commit_ts",
-                        F.col("after").alias("image"))
-
-
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per key, the change with the highest ``seq`` among the state and the batch."""
-    rows = state.unionByName(batch)
-    return (rows.groupBy("id")
-                .agg(F.max_by(F.struct("seq", "op", "commit_ts", "image"), "seq").alias("_last"))
-                .select("id", "_last.seq", "_last.op", "_last.commit_ts", "_last.image"))
-
-
-def mirror_rows(state: DataFrame) -> DataFrame:
-    """The mirrored person rows of a state: last images of keys not deleted."""
-    return state.where(F.col("op") != "delete").select(*[F.col(f"image.{c}").alias(c) for c in IMAGE_COLUMNS])
-
-
-def _state_schema() -> StructType:
-    image = ROW_CHANGES_SCHEMA["after"].dataType
-    return StructType([StructField("id", LongType()), StructField("seq", LongType()),
-                       StructField("op", StringType()), StructField("commit_ts", TimestampNTZType()),
-                       StructField("image", image)])
+from ledgerline.streaming.batches import NUMBER, BatchLog, stream_id
 
 
 def change_stream(spark: SparkSession, source: str, database: str, table: str,
@@ -72,76 +30,22 @@ def change_stream(spark: SparkSession, source: str, database: str, table: str,
     return changes.table_changes(reader.parquet(source), database, table)
 
 
-def _start(stream: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def _touched_batch(batch: DataFrame, store: BucketStore) -> tuple[DataFrame, list[int]]:
-    keyed = _keyed(batch).withColumn(BUCKET, bucket_of(F.col("id"), store.buckets)).persist()
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    return keyed, touched
-
-
-def start_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
-                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+def start_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the person mirror in ``store`` current with the changes of ``stream``."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state_store = BucketStore(spark, store, buckets)
-        stream_of = stream_id(batch)
-        if state_store.has_applied(stream_of, batch_id):
-            return
-        keyed, touched = _touched_batch(batch, state_store)
-        state = state_store.read(STATE, _state_schema(), touched)
-        merged = merge_state(state, keyed.drop(BUCKET)).withColumn(BUCKET, bucket_of(F.col("id"), buckets))
-        state_store.commit({STATE: merged}, {STATE: touched}, position=batch_id, stream=stream_of)
-        keyed.unpersist()
-
-    return _start(stream, apply_batch, checkpoint, available_now)
-
+        log, name = BatchLog(spark, store), stream_id(batch)
+        if not log.has(name, batch_id):
+            log.append(batch, name, batch_id)
 
-def start_delayed_mirror(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
-                         delay_seconds: int, clock: Callable[[], datetime],
-                         available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Keep a mirror that applies each change ``delay_seconds`` after its commit.
-
-    Changes due at the batch's instant (from ``clock``) are merged into the
-    state; the others are retained in the held table until a later batch or a
-    reader finds them due.
-    """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state_store = BucketStore(spark, store, buckets)
-        stream_of = stream_id(batch)
-        if state_store.has_applied(stream_of, batch_id):
-            return
-        keyed, touched = _touched_batch(batch, state_store)
-        state = state_store.read(STATE, _state_schema(), touched)
-        held = state_store.read(HELD, _state_schema(), touched)
-        cutoff = wall_clock(clock() - timedelta(seconds=delay_seconds))
-        pending = held.unionByName(keyed.drop(BUCKET))
-        merged = merge_state(state, pending.where(F.col("commit_ts") <= cutoff))
-        still_held = pending.where(F.col("commit_ts") > cutoff).dropDuplicates(["seq"])
-        state_store.commit({STATE: merged.withColumn(BUCKET, bucket_of(F.col("id"), buckets)),
-                            HELD: still_held.withColumn(BUCKET, bucket_of(F.col("id"), buckets))},
-                           {STATE: touched, HELD: touched}, position=batch_id, stream=stream_of)
-        keyed.unpersist()
-
-    return _start(stream, apply_batch, checkpoint, available_now)
-
-
-def read_mirror(spark: SparkSession, store: str, buckets: int = 64) -> DataFrame:
-    """The mirror as last committed."""
-    return mirror_rows(BucketStore(spark, store, buckets).read(STATE, _state_schema()))
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def read_delayed_mirror(spark: SparkSession, store: str, now: datetime, delay_seconds: int,
-                        buckets: int = 64) -> DataFrame:
-    """The delayed mirror as seen at ``now``: the state plus the held changes due by then."""
-    state_store = BucketStore(spark, store, buckets)
-    state = state_store.read(STATE, _state_schema())
-    held = state_store.read(HELD, _state_schema())
-    cutoff = wall_clock(now - timedelta(seconds=delay_seconds))
-    return mirror_rows(merge_state(state, held.where(F.col("commit_ts") <= cutoff)))
+def read_mirror(spark: SparkSession, store: str, now: datetime | None = None, delay_seconds: int = 0) -> DataFrame:
+    """The mirror as of the newest batch; with ``now``, of changes committed at least ``delay_seconds`` before it."""
+    log = BatchLog(spark, store).read(ROW_CHANGES_SCHEMA).drop(NUMBER)
+    if now is not None:
+        log = changes.due_changes(log, now, delay_seconds)
+    return changes.apply_changes(log, ["id"], PERSON.columns)

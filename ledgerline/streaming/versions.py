@@ -1,19 +1,12 @@
 """Keeping a live table and its history current as commands stream in.
 
-Each micro-batch is applied with the set-based command engine in arrival order,
-``(received, seq)``, continuing the state of the previous batches: the highest
-applied ``seq`` and "ever inserted" flag per id, the id counter, and the set of
-``seq`` already processed with their outcomes (so a command delivered again in
-a later batch is applied once). Because the engine's outcome for a command
-depends only on the commands before it in arrival order, batch boundaries do
-not change the result.
-
-The tables live in hash buckets: live rows, history and per-id state by id,
-processed commands by ``seq``. A batch reads and rewrites only the buckets its
-commands touch, then commits a manifest with the stream and its batch id; a
-replayed batch finds its id committed and is skipped. A stream with a new
-checkpoint applies only the commands not yet processed. The first batch loads the starting
-tables into the store.
+Each micro-batch is applied with the set-based command engine in arrival order, ``(received, seq)``. It takes up
+where earlier batches ended: the rows of the ids that it names, the highest ``seq`` applied to each, and the commands
+already processed, so one that is delivered again is applied once. The outcome of a command depends only
+on those before it, so batch boundaries do not change the result.
+
+A batch appends the live rows, history rows and outcomes that it changes in one write (see ``batches``). A stream
+with a new checkpoint applies only the commands not yet processed. The first batch loads the starting tables.
 """
 
 from __future__ import annotations
@@ -21,18 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.commands import CommandRules, apply_commands
 from ledgerline.schemas import TABLE_SCHEMAS
-from ledgerline.sources.buckets import BUCKET, BucketStore, bucket_of, stream_id
+from ledgerline.streaming.batches import NUMBER, BatchLog, stream_id
+
+# What a stored row tells: a live row (``row`` is NULL once deleted), a history row (likewise), or a command's outcome.
+LIVE, HISTORY, OUTCOME = "live", "history", "outcome"
+
 
-CARRY_SCHEMA = StructType([StructField("id", LongType()), StructField("applied_seq", LongType()),
-                           StructField("ever_inserted", BooleanType())])
-PROCESSED_SCHEMA = StructType([StructField("seq", LongType()), StructField("id", LongType()),
-                               StructField("outcome", StringType()), StructField("new_v", LongType())])
-PROCESSED = "processed"
-CARRY = "carry"
+def _log_schema(row: StructType) -> StructType:
+    return StructType().add("id", "long").add("_v", "long").add("seq", "long").add("outcome", "string").add("row", row).add("kind", "string")
 
 
 def command_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -40,69 +33,72 @@ def command_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[f"{table}_commands"]).parquet(source)
 
 
-def _buckets_of(df: DataFrame, key: str, n: int) -> list[int]:
-    return [r[0] for r in df.where(F.col(key).isNotNull()).select(bucket_of(F.col(key), n)).distinct().collect()]
+def _entries(rows: DataFrame, kind: str, schema: StructType) -> DataFrame:
+    """``rows`` as rows of the log; columns that they lack are NULL."""
+    return rows.select(*[F.lit(kind).alias("kind") if f.name == "kind" else
+                         (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in _log_schema(schema).fields])
+
+
+def _newest(log: DataFrame, kind: str, keys: list[str]) -> DataFrame:
+    """The newest ``row`` and ``seq`` of each key."""
+    return (log.where(F.col("kind") == kind).groupBy(*keys).agg(F.max_by(F.struct("row", "seq"), NUMBER).alias("last"))
+               .select(*keys, "last.row", "last.seq"))
+
+
+def _as_rows(table: DataFrame) -> DataFrame:
+    return table.select("id", "_v", F.struct(*table.columns).alias("row"))
 
 
 def start_versions(spark: SparkSession, stream: DataFrame, rules: CommandRules, base_live: DataFrame,
-                   base_history: DataFrame, store: str, checkpoint: str,
-                   available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+                   base_history: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Apply the commands of ``stream`` to the table kept in ``store``.
 
-    ``base_live`` and ``base_history`` are the starting tables, loaded into the
-    store by the first batch.
+    ``base_live`` and ``base_history`` are the starting tables, loaded into the store by the first batch.
     """
-    table = rules.spec.name
-    history_name = rules.spec.history_name
     schema = rules.spec.schema
-    all_buckets = list(range(buckets))
-
-    def by_id(df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(F.col("id"), buckets))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = BucketStore(spark, store, buckets)
-        stream_of = stream_id(batch)
-        if tables.has_applied(stream_of, batch_id):
+        log, name = BatchLog(spark, store), stream_id(batch)
+        if log.has(name, batch_id):
             return
-        position, counter = tables.position()
-        if position is None:
-            top = base_live.select("id").unionByName(base_history.select("id")).agg(F.max("id")).first()[0]
-            tables.commit({table: by_id(base_live), history_name: by_id(base_history)},
-                          {table: all_buckets, history_name: all_buckets}, position=-1, counter=int(top or 0))
-            position, counter = tables.position()
-        fresh = batch.dropDuplicates(["seq"])
-        seq_buckets = _buckets_of(fresh, "seq", buckets)
-        processed = tables.read(PROCESSED, PROCESSED_SCHEMA, seq_buckets)
-        fresh = fresh.join(processed.select("seq"), on="seq", how="left_anti").persist()
-        touched = _buckets_of(fresh, "id", buckets)
-        live = tables.read(table, schema, touched)
-        history = tables.read(history_name, schema, touched)
-        carry = tables.read(CARRY, CARRY_SCHEMA, touched)
-        result = apply_commands(live, history, fresh, rules, arrival_order=True, carry=carry, id_floor=int(counter))
-        new_live = result.live.checkpoint(eager=True)
-        new_history = result.history.checkpoint(eager=True)
-        new_carry = result.carry.checkpoint(eager=True)
-        # Inserts given new ids can land in buckets the batch did not read: keep their old rows.
-        extra = sorted(set(_buckets_of(new_live, "id", buckets)) - set(touched))
-        if extra:
-            new_live = new_live.unionByName(tables.read(table, schema, extra))
-            new_history = new_history.unionByName(tables.read(history_name, schema, extra))
-            new_carry = new_carry.unionByName(tables.read(CARRY, CARRY_SCHEMA, extra))
-        rewritten = sorted(set(touched) | set(extra))
-        outcomes = processed.unionByName(result.outcomes.select("seq", "id", "outcome", "new_v"))
-        tables.commit({
-            table: by_id(new_live), history_name: by_id(new_history), CARRY: by_id(new_carry),
-            PROCESSED: outcomes.withColumn(BUCKET, bucket_of(F.col("seq"), buckets)),
-        }, {table: rewritten, history_name: rewritten, CARRY: rewritten, PROCESSED: seq_buckets},
-            position=batch_id, counter=int(result.id_high.first()["id_high"] or counter), stream=stream_of)
-        fresh.unpersist()
+        if log.is_empty():
+            log.append(_entries(_as_rows(base_live), LIVE, schema).unionByName(_entries(_as_rows(base_history), HISTORY, schema)),
+                       "start", 0, by=["kind"])
+        rows = log.read(_log_schema(schema))
+        done = rows.where(F.col("kind") == OUTCOME)
+        fresh = batch.dropDuplicates(["seq"]).join(done.select("seq"), "seq", "left_anti").checkpoint(eager=True)
+        touched = rows.join(fresh.select("id").distinct(), "id", "left_semi")
+        live = _newest(touched, LIVE, ["id"]).checkpoint(eager=True)
+        history = _newest(touched, HISTORY, ["id", "_v"]).where("row is not null").checkpoint(eager=True)
+        top_id = rows.where(F.col("kind") != OUTCOME).agg(F.max("id")).first()[0] or 0
+        result = apply_commands(live.where("row is not null").select("row.*"), history.select("row.*"), fresh, rules, arrival_order=True,
+                                carry=live.select("id", F.col("seq").alias("applied_seq")), id_floor=int(top_id))
+        outcomes = result.outcomes.select("seq", "id", "outcome", F.col("new_v").alias("_v"))
+        applied = outcomes.where("outcome = 'applied'").groupBy("id").agg(F.max("seq").alias("seq"))
+        new_live = applied.join(_as_rows(result.live), "id", "left")
+        new_history = (_as_rows(result.history).join(history.select("id", "_v", F.col("row").alias("old")), ["id", "_v"], "full_outer")
+                       .where(~F.col("row").eqNullSafe(F.col("old"))))
+        log.append(_entries(new_live, LIVE, schema).unionByName(_entries(new_history, HISTORY, schema))
+                   .unionByName(_entries(outcomes, OUTCOME, schema)), name, batch_id, by=["kind"])
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_table(spark: SparkSession, store: str, name: str, schema: StructType, buckets: int = 64) -> DataFrame:
-    """A table of the store as last committed."""
-    return BucketStore(spark, store, buckets).read(name, schema)
+def read_live(spark: SparkSession, store: str, rules: CommandRules) -> DataFrame:
+    """The live table as of the newest batch."""
+    return _newest(BatchLog(spark, store).read(_log_schema(rules.spec.schema)), LIVE, ["id"]).where("row is not null").select("row.*")
+
+
+def read_history(spark: SparkSession, store: str, rules: CommandRules) -> DataFrame:
+    """The history table as of the newest batch."""
+    log = BatchLog(spark, store).read(_log_schema(rules.spec.schema))
+    return _newest(log, HISTORY, ["id", "_v"]).where("row is not null").select("row.*")
+
+
+def read_outcomes(spark: SparkSession, store: str, rules: CommandRules) -> DataFrame:
+    """``seq``, ``id``, ``outcome`` and the version produced, of every command processed."""
+    log = BatchLog(spark, store).read(_log_schema(rules.spec.schema))
+    return log.where(F.col("kind") == OUTCOME).select("seq", "id", "outcome", F.col("_v").alias("new_v"))

@@ -25,7 +25,6 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
     for r in history_rows:
         history.setdefault((r["id"], r["_v"]), dict(r))
     max_id = max([k for k in live] + [k for k, _ in history] + [0])
-    inserted = set()
     outcomes = {}
     seen = {}
     for c in commands:
@@ -52,7 +51,7 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
                 outcomes[seq] = (target, "null_required", None)
                 continue
             new_id = target if target is not None else max_id + 1
-            if new_id in live or (arrival_order and new_id in inserted):
+            if new_id in live:
                 outcomes[seq] = (new_id, "existing_id", None)
                 continue
             row = {"id": new_id, "_v": 1}
@@ -63,7 +62,6 @@ def run_feed(live_rows, history_rows, commands, business, ops, insert_required,
                 row[col] = value
             row.update(created=c["ts"], updated=c["ts"], deleted=None)
             live[new_id] = row
-            inserted.add(new_id)
             max_id = max(max_id, new_id)
             outcomes[seq] = (new_id, "applied", 1)
             applied_seq[new_id] = max(applied_seq.get(new_id, seq), seq)

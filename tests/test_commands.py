@@ -1,16 +1,18 @@
 """The set-based command engine against a one-command-at-a-time model."""
 
 import os
-from datetime import datetime, timedelta
+import random
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from command_model import optimistic, run_feed
+from ledgerline.operators import arrivals
 from ledgerline.operators.commands import PERSON_RULES, PURCHASE_RULES, apply_commands
 from ledgerline.operators.optimistic import optimistic_outcomes
 from ledgerline.plans.inputs import current, stored
-from ledgerline.schemas import PERSON, command_schema
+from ledgerline.schemas import PERSON, PURCHASE, command_schema
 
 
 def _model(folder, table, rules, arrival_order):
@@ -52,6 +54,31 @@ def test_feed_in_pieces_equals_whole(spark, odd_dir):
     assert sorted(map(tuple, two.history.collect())) == sorted(map(tuple, whole.history.collect()))
 
 
+@pytest.mark.parametrize("part", [3, 200_000])
+def test_random_arrivals_with_repeated_inserts(spark, monkeypatch, part):
+    # Made-up purchases: ids are inserted, deleted and inserted again, and many commands arrive late.
+    monkeypatch.setattr(arrivals, "PART_COMMANDS", part)
+    r = random.Random(part)
+    t0, rows = datetime(2025, 1, 1), []
+    columns = ["product_id", "date", "quantity", "total_price_in_cents"]
+    for seq in range(1, 260):
+        op = r.choice(["insert", "insert", "delete", "delete", "update", "soft_delete", "restore", "other"])
+        values = {"insert": (1, date(2025, 1, 1), seq, 5, None), "update": (None, None, r.choice([None, seq]), None, None)}.get(op)
+        assigned = {"insert": columns, "update": ["quantity"]}.get(op, [])
+        rows.append((seq, t0 + timedelta(hours=seq), t0 + timedelta(hours=seq + r.choice([0, 0, 0, 9, 30])), op,
+                     r.choice([1, 2, 3, 3, 3, None]), None, r.random() < 0.8, assigned, values))
+    feed = spark.createDataFrame(rows + rows[:9], command_schema(PURCHASE, with_permission=True)).repartition(3)
+    live = spark.createDataFrame([(3, 4, 1, date(2024, 1, 1), 7, 7, 0, t0, t0, None)], PURCHASE.schema)
+    history = live.limit(0)
+    want_live, want_history, want = run_feed(
+        *[[x.asDict(recursive=True) for x in df.collect()] for df in (live, history, feed)], PURCHASE.business_columns, PURCHASE_RULES.ops,
+        PURCHASE_RULES.insert_required, PURCHASE_RULES.update_required, PURCHASE_RULES.insert_defaults, cascade_history=True, arrival_order=True)
+    result = apply_commands(live, history, feed, PURCHASE_RULES, arrival_order=True)
+    assert {x["seq"]: (x["id"], x["outcome"], x["new_v"]) for x in result.outcomes.collect()} == want
+    for df, expected in ((result.live, want_live), (result.history, want_history)):
+        assert sorted(repr(tuple(x)) for x in df.collect()) == sorted(repr(tuple(x[c] for c in PURCHASE.columns)) for x in expected.values())
+
+
 def _one_row_commands(spark, steps):
     schema = command_schema(PERSON)
     t0 = datetime(2025, 1, 1)

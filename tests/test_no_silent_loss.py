@@ -28,8 +28,8 @@ def test_mirror_goes_on_with_a_new_checkpoint(spark, odd_dir, tmp_path):
     for number, part in enumerate((log.where("seq % 2 = 0"), log.where("seq % 2 = 1"))):
         part.coalesce(1).write.mode("append").parquet(source)
         stream = mirror.change_stream(spark, source, mirror_jobs.SOURCE_DATABASE, mirror_jobs.LIVE_TABLE)
-        mirror.start_mirror(spark, stream, store, str(tmp_path / f"checkpoint{number}"), buckets=2).awaitTermination()
-    got = mirror.read_mirror(spark, store, 2)
+        mirror.start_mirror(spark, stream, store, str(tmp_path / f"checkpoint{number}")).awaitTermination()
+    got = mirror.read_mirror(spark, store)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, mirror_jobs.mirror_from_changes(spark, odd_dir).select(got.columns).collect()))
 
 
@@ -39,8 +39,8 @@ def test_versions_go_on_with_a_new_checkpoint(spark, tmp_path):
     for number, steps in enumerate(([(1, "insert", 7, "Ann")], [(2, "update", 7, "Bea"), (3, "insert", 8, "Cy")])):
         _commands(spark, steps).coalesce(1).write.mode("append").parquet(source)
         versions.start_versions(spark, versions.command_stream(spark, source, "person"), PERSON_RULES, empty, empty, store,
-                                str(tmp_path / f"checkpoint{number}"), buckets=2).awaitTermination()
-    live = versions.read_table(spark, store, "person", PERSON.schema, 2).collect()
+                                str(tmp_path / f"checkpoint{number}")).awaitTermination()
+    live = versions.read_live(spark, store, PERSON_RULES).collect()
     assert sorted((r["id"], r["_v"], r["family_name"]) for r in live) == [(7, 2, "Bea"), (8, 1, "Cy")]
 
 
