@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
@@ -162,6 +162,21 @@ def best_place(matches: list[tuple[int, int, list]], windows: int) -> tuple[int,
     return best
 
 
+def _nominated(found: DataFrame, index: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
+    """Pairs of a document and an item (``id``, ``item``) that may share enough windows.
+
+    A document that lacks at most some number of an item's windows has one of any larger number of them. So the
+    item's rarest windows suffice to find it, and a phrase that many documents share joins none of them with the item.
+    """
+    often = found.groupBy("key").agg(F.count("*").alias("n"))
+    places = index.join(often, "key", "left").groupBy("item", "place").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "place"))
+    may_lack = F.col("windows") - F.ceil(F.col("windows") * least - 1e-9)
+    rarest = places.withColumn("rank", rank).join(sizes, "item").where(F.col("rank") <= may_lack + 1).select("item", "place")
+    probes = index.join(rarest, ["item", "place"]).select("item", "key").distinct()
+    return found.join(probes, "key").select("id", "item").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Pairs of a document and a benchmark item it holds: both ids, ``first_word`` and ``coverage``.
@@ -176,10 +191,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
                           .where("id is not null").distinct(), types[f"item {item_column}"]))
     sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("position").alias("windows"))
     index = items.select(F.col("id").alias("item"), F.col("position").alias("place"), "key", F.col("slots").alias("item_slots"))
-    found = _windows(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null"),
-                     types[id_column], _bit_table(items))
+    found = keep(_windows(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null"),
+                          types[id_column], _bit_table(items)))
     swaps = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    pairs = (found.join(index, "key").groupBy("id", "item")
+    pairs = (found.join(keep(_nominated(found, index, sizes, least)), "id").join(index, ["item", "key"]).groupBy("id", "item")
              .agg(F.collect_set(F.struct("position", "place", swaps.alias("swaps"))).alias("matches"))
              .join(sizes, "item").where(F.size(F.array_distinct("matches.place")) >= least * F.col("windows")))
 

@@ -12,10 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import keep
-
-# A text is common if more than one in this many rows has it, so there are fewer common texts than this.
-COMMON = 1000
+from ledgerline.llm.frames import join_groups, keep
 
 
 def normalised(text: Column) -> Column:
@@ -55,8 +52,4 @@ class DigestIndex:
         fresh = found.join(self.rows().hint("merge"), "digest", "left_anti").select("digest", F.col("first_id").alias("keep_id"))
         (fresh.repartition(self.buckets, "digest").sortWithinPartitions("digest").write.insertInto(self.table))
         groups = keep(found.join(self.rows().hint("merge"), "digest").select("digest", "keep_id", "group_size"))
-        # Rows of common texts meet their group by broadcast, so no task receives them all.
-        common = F.broadcast(groups.where(F.col("group_size") > seen.count() / COMMON))
-        told = seen.join(common, "digest").unionByName(
-            seen.join(common, "digest", "left_anti").join(groups, "digest"))
-        return told.select(F.col("id").alias(key), "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+        return join_groups(seen, groups, "digest", "group_size").select(F.col("id").alias(key), "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))

@@ -12,6 +12,8 @@ from ledgerline.session import shared_root
 # Most rows in one batch handed to Python: long documents then stay within a
 # worker's memory, and kernels still see enough text to work on whole arrays.
 BATCH_ROWS = 1000
+# A group is common if it has more than one in this many rows, so there are fewer common groups than this.
+COMMON = 1000
 # Most rows of a few numbers each that are sent whole to every executor for a join.
 BROADCAST_ROWS = 500_000
 
@@ -61,3 +63,13 @@ def number_rows(df: DataFrame, *order: str, name: str = "rank") -> DataFrame:
         before.append(total)
         total += sizes.get(i, 0)
     return placed.withColumn(name, F.get(F.lit(before), part.cast("int")) + F.col(name).bitwiseAND(F.lit((1 << 33) - 1)))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, which has one row for each ``key`` and its number of rows, ``size``.
+
+    Rows of common groups meet theirs by broadcast, so that no task receives all rows of one group.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    common = F.broadcast(groups.where(F.col(size) > total / COMMON))
+    return rows.join(common, key).unionByName(rows.join(common, key, "left_anti").join(groups, key))

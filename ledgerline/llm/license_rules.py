@@ -30,7 +30,7 @@ class Rule:
 # Label, words of the name as a pattern, words of which every spelling has one.
 LICENSES = (
     ("apache-1.1", r"apache(?: software)? license(?: version)? 1 1", "apache"),
-    ("apache-2.0", r"apache(?: software)? license(?: version)? 2(?: 0)?", "apache"),
+    ("apache-2.0", r"apache(?: software)? license(?: version)? 2(?: 0)?|apache 2 0", "apache"),
     ("mit", r"mit(?: expat)? licen[cs]e", "mit"),
     ("x11", r"x11 license", "x11"),
     ("isc", r"isc license", "isc"),
@@ -38,13 +38,13 @@ LICENSES = (
     ("bsd-2-clause", r"(?:2 clause|simplified|freebsd) bsd license|bsd 2 clause(?: license)?", "bsd"),
     ("bsd-3-clause", r"(?:3 clause|new|revised|modified) bsd license|bsd 3 clause(?: license)?", "bsd"),
     ("bsd-4-clause", r"(?:4 clause|original|old) bsd license|bsd 4 clause(?: license)?", "bsd"),
-    ("gpl-1.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 1(?: 0)?", "general"),
-    ("gpl-2.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 2(?: 0)?", "general"),
-    ("gpl-3.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 3(?: 0)?", "general"),
+    ("gpl-1.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 1(?: 0)?|(?:gpl v?|gplv)1(?: 0)?", "general gpl gplv1"),
+    ("gpl-2.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 2(?: 0)?|(?:gpl v?|gplv)2(?: 0)?", "general gpl gplv2"),
+    ("gpl-3.0", r"(?:gnu )?general public licen[cs]e(?: gpl)?(?: version| v)? 3(?: 0)?|(?:gpl v?|gplv)3(?: 0)?", "general gpl gplv3"),
     ("lgpl-2.0", r"(?:gnu )?library general public licen[cs]e(?: version| v)? 2(?: 0)?", "library"),
     ("lgpl-2.1", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? 2 1", "lesser"),
-    ("lgpl-3.0", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? 3(?: 0)?", "lesser"),
-    ("agpl-3.0", r"(?:gnu )?affero general public licen[cs]e(?: version| v)? 3(?: 0)?", "affero"),
+    ("lgpl-3.0", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? 3(?: 0)?|(?:lgpl v?|lgplv)3(?: 0)?", "lesser lgpl lgplv3"),
+    ("agpl-3.0", r"(?:gnu )?affero general public licen[cs]e(?: version| v)? 3(?: 0)?|(?:agpl v?|agplv)3(?: 0)?", "affero agpl agplv3"),
     ("gfdl-1.2", r"(?:gnu )?free documentation licen[cs]e(?: version| v)? 1 2", "documentation"),
     ("gfdl-1.3", r"(?:gnu )?free documentation licen[cs]e(?: version| v)? 1 3", "documentation"),
     ("mpl-1.1", r"mozilla public licen[cs]e(?: version| v)? 1 1", "mozilla"),
@@ -77,12 +77,12 @@ LICENSES = (
     ("cc0-1.0", r"(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?", "cc0 zero"),
     ("cc-by-3.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 3 0", "cc attribution"),
     ("cc-by-4.0", r"(?:cc by|creative commons attribution)(?: licen[cs]e)? 4 0", "cc attribution"),
-    ("cc-by-sa-3.0", r"cc by sa 3 0", "sa"),
-    ("cc-by-sa-4.0", r"cc by sa 4 0", "sa"),
-    ("cc-by-nd-4.0", r"cc by nd 4 0", "nd"),
-    ("cc-by-nc-4.0", r"cc by nc 4 0", "nc"),
-    ("cc-by-nc-sa-4.0", r"cc by nc sa 4 0", "nc"),
-    ("cc-by-nc-nd-4.0", r"cc by nc nd 4 0", "nc"),
+    ("cc-by-sa-3.0", r"(?:cc by sa|creative commons attribution (?:sharealike|share alike))(?: licen[cs]e)? 3 0", "sa sharealike alike"),
+    ("cc-by-sa-4.0", r"(?:cc by sa|creative commons attribution (?:sharealike|share alike))(?: licen[cs]e)? 4 0", "sa sharealike alike"),
+    ("cc-by-nd-4.0", r"(?:cc by nd|creative commons attribution (?:noderivs|noderivatives|no derivatives))(?: licen[cs]e)? 4 0", "nd noderivs noderivatives derivatives"),
+    ("cc-by-nc-4.0", r"(?:cc by nc|creative commons attribution (?:noncommercial|non commercial))(?: licen[cs]e)? 4 0", "nc noncommercial commercial"),
+    ("cc-by-nc-sa-4.0", r"(?:cc by nc sa|creative commons attribution (?:noncommercial|non commercial) (?:sharealike|share alike))(?: licen[cs]e)? 4 0", "nc noncommercial commercial"),
+    ("cc-by-nc-nd-4.0", r"(?:cc by nc nd|creative commons attribution (?:noncommercial|non commercial) (?:noderivs|noderivatives|no derivatives))(?: licen[cs]e)? 4 0", "nc noncommercial commercial"),
 )
 
 # Ways to refer to a licence: pattern around its name, priority, score.
@@ -93,6 +93,21 @@ FORMS = (
     (r"(?:{name})", 2, 0.6),
 )
 
+# Opening words of licence texts, and the notices that licences ask authors to put into their files.
+_GPL = r"general public licen[cs]e as published by the free software foundation (?:either )?version"
+TEXTS = (
+    Rule("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+         "hereby", 4, 0.95),
+    Rule("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+         "hereby", 4, 0.95),
+    Rule("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", "redistribution", 4, 0.9),
+    Rule("bsd-3-clause", r"neither the name of [^.]{1,200}? nor the names of its contributors may be used to endorse or promote products",
+         "endorse", 4, 0.9),
+    *(Rule(f"{name}gpl-{version}.0", rf"gnu {words}{_GPL} {version}(?: 0)? of the licen[cs]e", "published", 5, 0.95)
+      for name, words, versions in (("", "", (2, 3)), ("l", "lesser ", (3,)), ("a", "affero ", (3,))) for version in versions),
+    Rule("lgpl-2.1", rf"gnu lesser {_GPL} 2 1 of the licen[cs]e", "published", 5, 0.95),
+)
+
 NOTICES = (
     Rule("public-domain", r"(?:released|dedicated|placed) (?:in|to|into) the public domain", "domain", 3, 0.8),
     Rule("copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?", "copyright", 1, 0.5),
@@ -110,10 +125,10 @@ def spdx_tag(label: str) -> Rule:
 
 
 def standard_rules() -> tuple[Rule, ...]:
-    """All rules: each licence in each form and as a tag, then the notices."""
+    """All rules: each licence in each form and as a tag, then texts and notices."""
     forms = [Rule(label, form.format(name=name), keywords, priority, score)
              for label, name, keywords in LICENSES for form, priority, score in FORMS]
-    return (*forms, *(spdx_tag(label) for label, _, _ in LICENSES), *NOTICES)
+    return (*forms, *(spdx_tag(label) for label, _, _ in LICENSES), *TEXTS, *NOTICES)
 
 
 def phrase(label: str, text: str, score: float = 0.5) -> Rule:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import words
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.frames import join_side, keep, small_batches
+from ledgerline.llm.frames import join_groups, join_side, keep, small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -198,14 +198,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     """
     small_batches(docs.sparkSession)
     prints = keep(docs.select(F.col(id_column), fingerprint(text_column, shingle).alias("fingerprint")))
-    groups = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first"))
+    groups = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first"), F.count("*").alias("size"))
     found = connected_components(linked(groups.select("fingerprint"), distance))
     joined = groups.join(found, groups["fingerprint"] == found["node"]).select("fingerprint", "component", "first")
     least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     members = keep(joined.join(least, "component").select("fingerprint", "component_id"))
-    groups = groups.join(members, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(id_column, "fingerprint", "component_id")
+    groups = keep(groups.join(members, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first").alias("component_id"), "size"))
+    return join_groups(prints, groups, "fingerprint", "size").select(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_column: str = "doc_id",

@@ -3,7 +3,7 @@
 import re
 from hashlib import sha256
 
-from ledgerline.llm import digest_index
+from ledgerline.llm import digest_index, frames
 from ledgerline.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, digest string, keep_id int"  # two columns share names with results
@@ -26,7 +26,7 @@ def plain(rows, known):
 
 
 def test_batches_equal_a_plain_search(spark, monkeypatch):
-    monkeypatch.setattr(digest_index, "COMMON", 4)  # some texts are common even here
+    monkeypatch.setattr(frames, "COMMON", 4)  # some texts are common even here
     index = digest_index.DigestIndex(spark, new_work_dir(spark, "digests"), buckets=3)
     first = [(9, "a  b"), (3, "a\t\nb"), (5, "a b "), (7, None), (6, ""), (8, " "), (4, "long " * 300_000), (2, "long " * 300_000),
              (None, "a b"), (None, "nobody"), (11, "a b"), *((100 + i, "hot") for i in range(40))]
