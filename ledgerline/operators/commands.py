@@ -27,7 +27,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import wall_micros
 from ledgerline.operators.arrivals import fold_arrivals
 from ledgerline.operators.scans import BUCKET, prior_last, running_count, with_buckets
 from ledgerline.schemas import PERSON, PRICE, PRODUCT, PURCHASE, TableSpec
@@ -110,13 +109,11 @@ def _prepare(commands: DataFrame, rules: CommandRules, arrival_order: bool) -> D
     allow = F.coalesce(F.col("allow_delete"), F.lit(False)) if "allow_delete" in commands.columns else F.lit(False)
     if arrival_order:
         pos = F.struct(F.col("received").alias("r"), F.col("seq").alias("seq"))
-        bucket_key = wall_micros("received")
     else:
         pos = F.struct(F.col("seq").alias("seq"))
-        bucket_key = F.col("seq")
     broken = F.coalesce(F.col("broken"), F.lit(False)) if "broken" in commands.columns else F.lit(False)
     out = cmds.select("seq", "ts", "op", "id", allow.alias("_allow"), broken.alias("_broken"), *cols,
-                      pos.alias("_pos"), bucket_key.alias("_bucket_key"))
+                      pos.alias("_pos"))
     insert_ok = ~F.col("_broken")
     for c in rules.insert_required:
         insert_ok = insert_ok & F.col(_set(c)).isNotNull() & F.col(f"{_set(c)}.v").isNotNull()
@@ -223,7 +220,7 @@ def apply_commands(live: DataFrame, history: DataFrame, commands: DataFrame, rul
     business = spec.business_columns
     shared_root(commands.sparkSession)
     cmds = _prepare(commands, rules, arrival_order)
-    cmds = with_buckets(cmds.withColumnRenamed("_bucket_key", "_bk"), "_bk").drop("_bk")
+    cmds = with_buckets(cmds, "_pos")
     ids_seen = live.select("id").unionByName(history.select("id"))
     base_max = max(ids_seen.agg(F.max("id")).first()[0] or 0, id_floor)
     cmds = assign_new_ids(cmds, int(base_max)).checkpoint(eager=True)

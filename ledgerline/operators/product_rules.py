@@ -78,7 +78,7 @@ def command_faults(commands: DataFrame, product: DataFrame, history: DataFrame)
         name_key(F.when(sets & F.array_contains("assigned", "name"), F.col("payload.name"))).alias("key"),
         F.when(sets & F.array_contains("assigned", "parent_id"), F.col("payload.parent_id")).alias("parent"),
         F.struct("seq").alias("_pos"))
-    feed = with_buckets(feed, "seq").checkpoint(eager=True)
+    feed = with_buckets(feed, "seq")
     keyed = product.select("id", name_key("name").alias("stored_key"), F.lit(True).alias("stored"))
     holders = (keyed.join(feed.select(F.col("key").alias("stored_key")).distinct(), "stored_key", "left_semi")
                .groupBy(F.col("stored_key").alias("key")).agg(F.count("*").alias("stored_holders")))

@@ -2,7 +2,7 @@
 
 A running count or a "last value so far" per key is normally a window over
 ``partitionBy(key).orderBy(order)``, which sends every row of a key to one
-task. Here the order column is first cut into value-range buckets. Each
+task. Here the order column is first cut into ranges with about equally many rows. Each
 ``(key, bucket)`` is scanned by its own window, each bucket is summarised in
 one row, and a second window over the summaries (at most one row per bucket
 per key) carries totals across buckets. A hot key is thereby split into as
@@ -16,17 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_root
+
 BUCKET = "_bucket"
 
 
-def with_buckets(df: DataFrame, order: str, rows_per_bucket: int = 500_000, min_buckets: int = 16) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of ``order`` sized to the row count."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if lo is None:
-        return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
-    buckets = max(min_buckets, n // rows_per_bucket + 1)
-    width = max(1, (hi - lo + 1 + buckets - 1) // buckets)
-    return df.withColumn(BUCKET, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+def with_buckets(df: DataFrame, *order: str, rows_per_bucket: int = 500_000, min_buckets: int = 16) -> DataFrame:
+    """``df`` with ``_bucket``: ranges of the columns ``order`` with about equally many rows each.
+
+    Spark samples the columns for the ranges' borders, so neither an outlier nor a burst of equal first
+    values fills one bucket. The rows are written once, as another sample would give other borders.
+    """
+    shared_root(df.sparkSession)
+    buckets = max(min_buckets, df.count() // rows_per_bucket + 1)
+    return (df.repartitionByRange(buckets, *order).withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+              .checkpoint(eager=True))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column, out: str,

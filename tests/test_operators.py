@@ -48,6 +48,13 @@ def test_scans_match_brute_force(spark):
                 last = v
 
 
+def test_buckets_stay_even(spark):
+    # One outlier and a burst of equal times.
+    rows = [(10 ** 15, 0)] + [(5, i) for i in range(3000)] + [(i, 0) for i in range(1000)]
+    sizes = with_buckets(spark.createDataFrame(rows, "t bigint, n bigint"), "t", "n", min_buckets=16).groupBy("_bucket").count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 2 * len(rows) / 16
+
+
 def _envelope(i, v=1):
     t = datetime(2024, 1, 1)
     return (i, v, t, t, None)
