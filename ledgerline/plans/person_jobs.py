@@ -7,10 +7,12 @@ deletion stamps and delete permissions follow one set of rules.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import wall_clock
+from ledgerline.functions.times import audit_time, wall_clock
 from ledgerline.operators.commands import PERSON_RULES, PURCHASE_RULES, apply_commands
 from ledgerline.operators.optimistic import optimistic_outcomes
 from ledgerline.plans.inputs import current, stored
@@ -59,12 +61,14 @@ def hard_delete_purchases(spark: SparkSession, folder: str, store: str | None =
 
 
 def _person_state_change(spark: SparkSession, folder: str, ids: DataFrame, op: str, store_name: str,
-                         store: str | None) -> DataFrame:
-    """Apply ``op`` (soft_delete or restore) at one instant to the people in ``ids``."""
+                         now: datetime | None, store: str | None) -> DataFrame:
+    """Apply ``op`` (soft_delete or restore) to the people in ``ids`` at ``now``, by default a second after the latest stored stamp."""
     live = current(spark, folder, "person")
     history = stored(spark, folder, "person_history")
-    stamps = live.select("updated").unionByName(history.select("updated"))
-    now = stamps.agg(F.max("updated") + F.expr("INTERVAL 1 SECOND")).first()[0]
+    if now is None:
+        stamps = live.select("updated").unionByName(history.select("updated"))
+        now = stamps.agg(F.max("updated") + F.expr("INTERVAL 1 SECOND")).first()[0]
+    now = audit_time(now)
     targets = ids.select("id").where(F.col("id").isNotNull()).distinct()
     schema = command_schema(PERSON)
     commands = targets.select(
@@ -78,25 +82,29 @@ def _person_state_change(spark: SparkSession, folder: str, ids: DataFrame, op: s
     return read_published(spark, store, "person_history", generation).join(targets, on="id", how="left_semi")
 
 
-def soft_delete_persons(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Soft-delete the people the command feed asks to delete, all at one instant.
+def soft_delete_persons(spark: SparkSession, folder: str, ids: DataFrame | None = None, now: datetime | None = None,
+                        store: str | None = None) -> DataFrame:
+    """Soft-delete the people in ``ids`` (by default those the command feed asks to delete), all at the instant ``now``.
 
-    The instant is one second after the latest stored stamp. Each live row
+    By default that is one second after the latest stored stamp. Each live row
     gets a new version stamped deleted; a first deletion stamps the whole
     history of the id. Returns the history rows of those ids.
     """
-    ids = stored(spark, folder, "person_commands").where(F.col("op") == "soft_delete")
-    return _person_state_change(spark, folder, ids, "soft_delete", "person_soft_deletes", store)
+    if ids is None:
+        ids = stored(spark, folder, "person_commands").where(F.col("op") == "soft_delete")
+    return _person_state_change(spark, folder, ids, "soft_delete", "person_soft_deletes", now, store)
 
 
-def restore_persons(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Undo every current soft delete of the person table, all at one instant.
+def restore_persons(spark: SparkSession, folder: str, ids: DataFrame | None = None, now: datetime | None = None,
+                    store: str | None = None) -> DataFrame:
+    """Undo the soft deletes of the people in ``ids`` (by default all current ones), all at the instant ``now``.
 
     Each restored row gets a new version with ``deleted`` NULL, and the stamp
     is cleared from the whole history of the id. Returns those history rows.
     """
-    ids = current(spark, folder, "person").where(F.col("deleted").isNotNull())
-    return _person_state_change(spark, folder, ids, "restore", "person_restores", store)
+    if ids is None:
+        ids = current(spark, folder, "person").where(F.col("deleted").isNotNull())
+    return _person_state_change(spark, folder, ids, "restore", "person_restores", now, store)
 
 
 def optimistic_person_updates(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import unit_price
 from ledgerline.operators import instants as instants_ops
 from ledgerline.operators import versions
+from ledgerline.operators.hierarchy_periods import root_periods
 from ledgerline.plans import valuation, valuation_jobs
 from ledgerline.plans.inputs import current, stored
 
@@ -57,6 +58,11 @@ def products_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT
     return versions.snapshot_as_of(table_versions(spark, folder, "product"), instant)
 
 
+def product_root_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each product belonged to which root, as products were added and moved."""
+    return root_periods(table_versions(spark, folder, "product", ["parent_id"]))
+
+
 def persons_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_PERSON_INSTANT) -> DataFrame:
     """The person table as it stood at ``instant``; deletion stamps are those stored now."""
     return versions.snapshot_as_of(table_versions(spark, folder, "person"), instant)

@@ -67,10 +67,6 @@ class TableSpec:
     def history_name(self) -> str:
         return f"{self.name}_history"
 
-    @property
-    def unsigned_columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields if isinstance(f.dataType, LongType)]
-
 
 ENVELOPE_REQUIRED = ("id", "_v", "created", "updated")
 
