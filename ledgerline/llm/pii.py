@@ -216,8 +216,9 @@ def accompanying_terms(docs: DataFrame, threshold: float = 0.75, least_texts: in
     candidates = keep(pairs.select(F.col("term").alias("candidate")).distinct())
     if candidates.isEmpty():
         return pairs.select("kind", "value", "term", F.lit(0.0).alias("disclosure"))
+    # Counted before they are joined, so that the join sees each different word once.
     counts = (docs.select(F.explode(_lines(text)).alias("line")).select(F.explode(_words(F.col("line"))).alias("term"))
-              .join(join_side(candidates), F.col("term") == F.col("candidate")).groupBy("term").agg(F.count("*").alias("of_term")))
+              .groupBy("term").agg(F.count("*").alias("of_term")).join(join_side(candidates), F.col("term") == F.col("candidate")))
     return keep(pairs.join(counts, "term").select("kind", "value", "term", disclosure.alias("disclosure"))
                 .where(F.col("disclosure") >= threshold))
 
