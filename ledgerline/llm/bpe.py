@@ -1,12 +1,12 @@
-"""Byte-level BPE encoding and decoding with an automaton compiled from the merges.
+"""Byte-level BPE encoding and decoding by an automaton whose arcs follow from the merges.
 
 A token sequence is what the merges make of its text exactly if no merge could have
-joined across any of its token borders. So the automaton has a state for every token, the
-last one read, and an arc for every token that may follow. Compiling adds one merge at a
-time, in order: the merge of ``u`` and ``v`` removes the arc ``v`` from the state of
-``u``; the new token's state takes over the arcs of ``v``, and wherever ``u`` could
-follow, the new token can. The arcs of a state are worked out by these rules when text
-first reaches them, and kept in a table.
+joined across any of its token borders. So there is a state for every token, the last one
+read, and an arc for every token that may follow. The merge of ``u`` and ``v`` removes the
+arc ``v`` from the state of ``u``; the new token's state takes over the arcs of ``v``, and
+wherever ``u`` could follow, the new token can. No table is compiled beforehand, as it would
+have an arc for nearly every pair of tokens. Whether an arc exists is worked out by these rules
+when a text first asks for it, and kept.
 
 Texts are cut into words as the tokenizer's own pattern does, and all different words of
 several texts run through the automaton side by side, as arrays. Decoding emits the bytes on the arcs.
