@@ -119,9 +119,9 @@ def version_gaps(live: DataFrame, history: DataFrame, table_name: str) -> DataFr
     """Problems of a history table against its live rows.
 
     ``(table_name, id, _v, problem)`` with problem ``missing``, ``repeated``,
-    ``not_older`` or ``no_live_row``. ``live`` holds one row per id. Expected
-    versions are generated per live row and matched on ``(id, _v)``, a key that
-    spreads even an id with very many versions evenly.
+    ``not_older`` or ``no_live_row``. ``live`` holds one row per id. Only ids whose
+    history has fewer versions than it should get their expected versions generated, which
+    are matched on ``(id, _v)``, a key that spreads even an id with very many versions evenly.
     """
     live_v = live.select("id", F.col("_v").alias("_live_v"))
     present = history.groupBy("id", "_v").agg(F.count("*").alias("_n"))
@@ -130,8 +130,9 @@ def version_gaps(live: DataFrame, history: DataFrame, table_name: str) -> DataFr
     no_live = placed.where(F.col("_live_v").isNull()).select("id", "_v", F.lit("no_live_row").alias("problem"))
     not_older = (placed.where(F.col("_v") >= F.col("_live_v"))
                        .select("id", "_v", F.lit("not_older").alias("problem")))
-    expected = (live_v.where(F.col("_live_v") > 1)
-                      .select("id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_live_v") - 1)).alias("_v")))
+    held = placed.where((F.col("_v") >= 1) & (F.col("_v") < F.col("_live_v"))).groupBy("id").agg(F.count("*").alias("_held"))
+    incomplete = live_v.join(held, on="id", how="left").where(F.coalesce("_held", F.lit(0)) < F.col("_live_v") - 1)
+    expected = incomplete.select("id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_live_v") - 1)).alias("_v"))
     missing = (expected.join(present.select("id", "_v"), on=["id", "_v"], how="left_anti")
                        .select("id", "_v", F.lit("missing").alias("problem")))
     return (repeated.unionByName(no_live).unionByName(not_older).unionByName(missing)
