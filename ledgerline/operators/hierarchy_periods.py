@@ -18,13 +18,13 @@ from ledgerline.session import new_work_dir
 _END = datetime(9999, 12, 31)
 
 
-def parent_periods(versions: DataFrame) -> DataFrame:
-    """``(id, parent_id, since, until)``: when each version was the newest one recorded.
+def version_periods(versions: DataFrame, *columns: str) -> DataFrame:
+    """``(id, columns..., since, until)``: when each version was the newest one recorded.
 
     ``versions`` holds one row per ``(id, _v)``. A version counts from its ``updated`` until any higher one's.
     """
     higher = Window.partitionBy("id").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, -1)
-    return versions.select("id", "parent_id", F.col("updated").alias("since"),
+    return versions.select("id", *columns, F.col("updated").alias("since"),
                            F.coalesce(F.min("updated").over(higher), wall_clock(_END)).alias("until")).where("since < until")
 
 
@@ -45,7 +45,7 @@ def root_periods(versions: DataFrame) -> DataFrame:
     spark = versions.sparkSession
     work, rounds, left = new_work_dir(spark, "root-periods"), 0, None
     root = F.when(F.col("parent_id").isNull(), F.col("id"))
-    state = parent_periods(versions).select("id", root.alias("root"), F.col("parent_id").alias("next"), "since", "until")
+    state = version_periods(versions, "parent_id").select("id", root.alias("root"), F.col("parent_id").alias("next"), "since", "until")
     while True:
         # Each round is written as a table: read back, it has its true size, by which the next round's join is planned.
         state.write.parquet(f"{work}/{rounds}")

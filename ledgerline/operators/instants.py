@@ -1,12 +1,12 @@
 """Table states at many instants without pairing every version with every instant.
 
 The state at instant ``t`` holds, per id, the highest version updated at or
-before ``t``. An id's top version is therefore current from its ``updated``
-on, for good; only its superseded versions have bounded lifetimes, ending at
-the next version's ``updated`` or the top version's, whichever comes first.
-So only superseded versions, usually a small share, are paired with the
-instants of their lifetime. Top versions are summarised by the instant they
-start at, and measures over them are carried forward with prefix sums or
+before ``t``. Of the versions that one instant is the first to see, only the
+highest can count, so an id keeps at most one row per instant, however often
+it changed. Its highest version is current from its instant on, for good; the
+others end at the first instant that sees a higher one. So only superseded
+versions, usually a small share, are paired with the instants of their
+lifetime. The highest ones are summarised by the instant they start at, and measures over them are carried forward with prefix sums or
 prefix maxima over a grid of one row per key and instant, whose size is the
 number of keys times the number of instants, independent of the row count.
 """
@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import wall_clock
-
-from ledgerline.operators.versions import with_next_updated
+from ledgerline.session import shared_root
 
 INSTANT = "as_of"
 INDEX = "_at"
@@ -46,6 +45,17 @@ def first_index_at_or_after(ts: Column, instants: Sequence[datetime]) -> Column:
     return F.when(ts.isNotNull(), search(0, len(points)))
 
 
+def as_seen_at(versions: DataFrame, instants: Sequence[datetime]) -> DataFrame:
+    """``versions`` with each ``updated`` moved on to the first of ``instants`` that sees it.
+
+    The state at each of the instants stays the same, while all that happened between two of them happens at once.
+    Versions newer than the last instant are left out.
+    """
+    points = F.array(*[wall_clock(t) for t in sorted(instants)])
+    index = first_index_at_or_after(F.col("updated"), instants)
+    return versions.withColumn("updated", F.get(points, index)).where(F.col("updated").isNotNull())
+
+
 def instant_frame(spark, instants: Sequence[datetime]) -> DataFrame:
     """``(as_of, _at)``: the instants and their indices, a short parameter list."""
     return spark.createDataFrame([(t, i) for i, t in enumerate(instants)], f"{INSTANT} timestamp_ntz, {INDEX} int")
@@ -53,7 +63,7 @@ def instant_frame(spark, instants: Sequence[datetime]) -> DataFrame:
 
 @dataclass
 class SplitStates:
-    """Top versions with the index of the first instant they are current at,
+    """Highest versions with the index of the first instant they are current at,
     and superseded versions paired with the instants at which they are current."""
 
     current_from: DataFrame
@@ -61,24 +71,22 @@ class SplitStates:
 
 
 def split_states(versions: DataFrame, instants: Sequence[datetime], columns: Sequence[str]) -> SplitStates:
-    """Split ``versions`` (one row per ``(id, _v)``) into open and bounded states at ``instants``."""
-    instants = sorted(instants)
-    cols = list(columns)
-    top = versions.groupBy("id").agg(F.struct(F.max("_v").alias("_v"), F.max_by("updated", "_v").alias("updated"))
-                                     .alias("_top"))
-    placed = versions.join(top, on="id", how="inner")
-    opening = (placed.where(F.col("_v") == F.col("_top._v"))
-                     .select("id", *cols, first_index_at_or_after(F.col("updated"), instants).alias(INDEX))
-                     .where(F.col(INDEX) < len(instants)))
-    older = with_next_updated(placed.where(F.col("_v") < F.col("_top._v")).select("id", "_v", "updated", "_top", *cols),
-                              "_next")
-    until = F.least(F.coalesce(F.col("_next"), F.col("_top.updated")), F.col("_top.updated"))
-    lo = first_index_at_or_after(F.col("updated"), instants)
-    hi = first_index_at_or_after(until, instants)
-    paired = (older.where(hi > lo)
-                   .select("id", "_v", *cols, F.explode(F.sequence(lo, hi - 1)).alias(INDEX))
-                   .groupBy(INDEX, "id").agg(*[F.max_by(c, "_v").alias(c) for c in cols]))
-    return SplitStates(opening, paired)
+    """Split ``versions`` (one row per ``(id, _v)``) into open and bounded states at ``instants``.
+
+    The states are worked out at once and kept under the shared folder, as several plans read both parts.
+    """
+    shared_root(versions.sparkSession)
+    seen = (versions.select("id", "_v", *columns, first_index_at_or_after(F.col("updated"), instants).alias(INDEX))
+            .where(F.col(INDEX) < len(instants))
+            .groupBy("id", INDEX).agg(F.max("_v").alias("_v"), *[F.max_by(c, "_v").alias(c) for c in columns]))
+    higher = Window.partitionBy("id").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, -1)
+    states = (seen.withColumn("_until", F.min(INDEX).over(higher))
+              .where(F.col("_until").isNull() | (F.col(INDEX) < F.col("_until")))
+              .checkpoint(eager=True))
+    return SplitStates(
+        states.where(F.col("_until").isNull()).select("id", *columns, INDEX),
+        states.where(F.col("_until").isNotNull())
+              .select("id", *columns, F.explode(F.sequence(F.col(INDEX), F.col("_until") - 1)).alias(INDEX)))
 
 
 def key_grid(starts: DataFrame, key: str, count: int) -> DataFrame:

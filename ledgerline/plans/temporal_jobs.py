@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import unit_price
 from ledgerline.operators import instants as instants_ops
 from ledgerline.operators import versions
-from ledgerline.operators.hierarchy_periods import root_periods
+from ledgerline.operators.hierarchy_periods import root_periods, version_periods
 from ledgerline.plans import valuation, valuation_jobs
 from ledgerline.plans.inputs import current, stored
 
@@ -68,23 +68,30 @@ def persons_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_
     return versions.snapshot_as_of(table_versions(spark, folder, "person"), instant)
 
 
+def rooted_multipliers(product_versions: DataFrame) -> DataFrame:
+    """``(product_id, root_parent_id, root_parent_name, multiplier, since, until)``: periods with one root and multiplier.
+
+    Roots go by their numbers here: ``root_parent_name`` is NULL, as names change on their own.
+    """
+    own = version_periods(product_versions, "multiplier").withColumnRenamed("id", "product_id")
+    last = F.coalesce("valid_to", "until")
+    return own.join(root_periods(product_versions), on="product_id").where(
+        (F.col("since") < last) & (F.col("valid_from") < F.col("until"))).select(
+        "product_id", "root_parent_id", F.lit(None).cast("string").alias("root_parent_name"), "multiplier",
+        F.greatest("since", "valid_from").alias("since"), F.least("until", last).alias("until"))
+
+
 def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) -> DataFrame:
     """``(as_of, name, total_difference)``: the headline totals at each instant.
 
     All instants are valued in one plan, with the instant as a scenario
-    column. Only superseded versions are paired with instants; purchase
+    column. Roots are worked out once, for periods instead of instants.
+    Only superseded versions are paired with instants; purchase
     totals over current versions are carried forward as prefix sums and
     newest quote dates as prefix maxima per product (see ``instants``).
     """
     instants = sorted(instants)
     n = len(instants)
-    product = instants_ops.split_states(table_versions(spark, folder, "product", valuation_jobs.PRODUCT_COLUMNS),
-                                        instants, valuation_jobs.PRODUCT_COLUMNS)
-    product_states = (product.current_from
-                      .select("*", F.explode(F.sequence(F.col(AT), F.lit(n - 1))).alias("_i"))
-                      .drop(AT).withColumnRenamed("_i", AT)
-                      .unionByName(product.bounded))
-
     purchase = instants_ops.split_states(table_versions(spark, folder, "purchase", valuation_jobs.PURCHASE_COLUMNS),
                                          instants, valuation_jobs.PURCHASE_COLUMNS)
     unit = unit_price("total_price_in_cents", "quantity")
@@ -100,16 +107,20 @@ def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) ->
               .groupBy(AT, "product_id")
               .agg(*[F.sum(k).alias(k) for k in measures])
               .where(F.col("_rows") > 0).drop("_rows"))
+    scenarios = instants_ops.instant_frame(spark, instants)
+    # Only products that are held meet the hierarchy, at the instants at which they are held.
+    product = instants_ops.as_seen_at(table_versions(spark, folder, "product", ["parent_id", "multiplier"]), instants)
+    paid = valuation.paid_per_product(
+        totals.join(F.broadcast(scenarios), on=AT).join(rooted_multipliers(product), on="product_id")
+        .where((F.col("since") <= F.col("as_of")) & (F.col("as_of") < F.col("until"))), by=[AT])
 
     price = instants_ops.split_states(table_versions(spark, folder, "price", valuation_jobs.PRICE_COLUMNS),
                                       instants, valuation_jobs.PRICE_COLUMNS)
-    # Open quotes feed both the newest dates and the tie lookup: read and reduce the price table once.
-    opening = price.current_from.checkpoint(eager=True)
-    open_newest = instants_ops.carried_max(opening, "product_id", "date", "_newest", n)
+    open_newest = instants_ops.carried_max(price.current_from, "product_id", "date", "_newest", n)
     bounded_newest = price.bounded.groupBy(AT, "product_id").agg(F.max("date").alias("_newest"))
     newest = (open_newest.unionByName(bounded_newest).groupBy(AT, "product_id").agg(F.max("_newest").alias("_newest"))
               .checkpoint(eager=True))
-    starts = opening.select("product_id", F.col("date").alias("_newest"), "price_in_cents",
+    starts = price.current_from.select("product_id", F.col("date").alias("_newest"), "price_in_cents",
                                        F.col(AT).alias("_start"))
     open_ties = (newest.join(starts, on=["product_id", "_newest"], how="inner")
                  .where(F.col("_start") <= F.col(AT)).select(AT, "product_id", "price_in_cents", "_newest"))
@@ -118,9 +129,7 @@ def valuations_at(spark: SparkSession, folder: str, instants: list[datetime]) ->
     latest = (open_ties.unionByName(bounded_ties).groupBy(AT, "product_id", "price_in_cents")
               .agg(F.max("_newest").alias("max_date")))
 
-    scenarios = instants_ops.instant_frame(spark, instants)
-    result = valuation.value_holdings(product_states, None, None, by=[AT], scenarios=scenarios.select(AT),
-                                      totals=totals, latest=latest)
+    result = valuation.value_paid(paid, latest, by=[AT], scenarios=scenarios.select(AT))
     return result.current_total_differences.join(F.broadcast(scenarios), on=AT, how="inner").drop(AT)
 
 

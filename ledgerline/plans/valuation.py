@@ -59,8 +59,12 @@ def derived_products_avg_prices_paid(purchase: DataFrame, roots: DataFrame,
 
 def derived_from_totals(totals: DataFrame, roots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The product-level view from per-product purchase totals (see ``purchase_totals``)."""
-    by = list(by)
-    return totals.join(roots, on=by + ["product_id"], how="inner").select(
+    return paid_per_product(totals.join(roots, on=[*by, "product_id"], how="inner"), by)
+
+
+def paid_per_product(rooted_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The product-level view from purchase totals that already carry their product's root and multiplier."""
+    return rooted_totals.select(
         *by, "product_id",
         exact_mean_rounded(F.col("_unit_sum"), F.col("_lots")).alias("average_price_in_cents"),
         "total_quantity",
@@ -178,28 +182,27 @@ class Valuation:
         return dict(self.__dict__)
 
 
-def value_holdings(product: DataFrame, purchase: DataFrame | None, price: DataFrame | None,
-                   by: Sequence[str] = (), scenarios: DataFrame | None = None,
-                   totals: DataFrame | None = None, latest: DataFrame | None = None) -> Valuation:
+def value_holdings(product: DataFrame, purchase: DataFrame, price: DataFrame) -> Valuation:
     """Compute the nine valuation views.
 
-    Inputs hold one row per ``(by..., id)``. Only purchases honour soft
-    deletes; deleted products and prices count. With ``by`` columns,
-    ``scenarios`` lists every scenario so that the totals keep a row for
-    scenarios without holdings. Per-product purchase ``totals`` and newest
-    quotes ``latest`` may be given ready-made instead of ``purchase`` and
-    ``price``.
+    Inputs hold one row per ``id``. Only purchases honour soft deletes;
+    deleted products and prices count.
+    """
+    return value_paid(held_products(product, purchase),
+                      latest_prices(price.select("product_id", "date", "price_in_cents")))
+
+
+def value_paid(paid: DataFrame, latest: DataFrame, by: Sequence[str] = (),
+               scenarios: DataFrame | None = None) -> Valuation:
+    """The nine views from the product-level view of what was ``paid`` and the newest quotes ``latest``.
+
+    With ``by`` columns, ``scenarios`` lists every scenario so that the totals
+    keep a row for scenarios without holdings.
     """
-    by = list(by)
-    roots = product_roots_with_multiplier(product, by)
-    if totals is None:
-        totals = purchase_totals(purchase, by)
-    if latest is None:
-        latest = latest_prices(price.select(*by, "product_id", "date", "price_in_cents"), by)
     # The product-level rows and the newest quotes (one row per product and
     # tied price) feed several views each. Materialised once, the large
     # purchase and price inputs are each aggregated a single time.
-    v1 = derived_from_totals(totals, roots, by).checkpoint(eager=True)
+    v1 = paid.checkpoint(eager=True)
     sums = root_sums(v1, by)
     v2 = base_products_avg_prices_paid(sums, by)
     latest = latest.checkpoint(eager=True)
