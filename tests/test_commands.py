@@ -11,7 +11,10 @@ from command_model import optimistic, run_feed
 from ledgerline.operators import arrivals
 from ledgerline.operators.commands import PERSON_RULES, PURCHASE_RULES, apply_commands
 from ledgerline.operators.optimistic import optimistic_outcomes
+from ledgerline.plans.command_jobs import valuation_after_purchase_commands
 from ledgerline.plans.inputs import current, stored
+from ledgerline.plans.valuation import value_holdings
+from ledgerline.plans.valuation_jobs import current_total_differences
 from ledgerline.schemas import PERSON, PURCHASE, command_schema
 
 
@@ -123,3 +126,13 @@ def test_rival_expectations(spark):
     changes = spark.createDataFrame([(10, 1, 5), (11, 1, 6), (12, 1, 6)], "seq bigint, id bigint, expected_v bigint")
     got = sorted(tuple(r) for r in optimistic_outcomes(live, changes).collect())
     assert got == [(10, 1, 5, False, None), (11, 1, 6, True, 7), (12, 1, 6, False, None)]
+
+
+def test_valuation_after_the_purchase_feed(spark, odd_dir):
+    live, _, _ = _model(odd_dir, "purchase", PURCHASE_RULES, arrival_order=False)
+    bought = spark.createDataFrame([tuple(r[c] for c in PURCHASE.columns) for r in live.values()], PURCHASE.schema)
+    totals = value_holdings(current(spark, odd_dir, "product"), bought, current(spark, odd_dir, "price")).current_total_differences
+    found, expected = (dict(x.collect()) for x in (valuation_after_purchase_commands(spark, odd_dir), totals))
+    assert found.keys() == expected.keys() and all(expected.values())
+    assert all(abs(found[name] - expected[name]) <= 1 for name in found)  # roots are summed as doubles
+    assert found != dict(current_total_differences(spark, odd_dir).collect())
