@@ -28,7 +28,8 @@ def refresh_run(spark: SparkSession, folder: str, store: str | None = None) -> D
     """Apply the product, price and purchase feeds, value the holdings anew and say per root what moved.
 
     The product feed goes first, and price commands are checked against the products that it leaves. Live
-    tables, histories, rejected commands and the nine valuation views are published as one generation.
+    tables, histories, rejected commands and the nine valuation views are published as one generation. The
+    published totals are decimals, so that one beyond the bigint range does not hold up the whole run.
     """
     before = {t: current(spark, folder, t) for t in ("product", "price", "purchase")}
 
@@ -46,7 +47,7 @@ def refresh_run(spark: SparkSession, folder: str, store: str | None = None) -> D
     then = valuation.value_holdings(before["product"], before["purchase"], before["price"])
     tables = after | {f"{t}_history": r.history for t, r in results.items()}
     tables |= {f"{t}_rejected": r.outcomes.where(F.col("outcome") != "applied") for t, r in results.items()}
-    publish_tables(spark, store or default_store(spark, "refresh"), tables | now.views())
+    publish_tables(spark, store or default_store(spark, "refresh"), tables | now.with_exact_totals().views())
 
     def side(views: valuation.Valuation, name: str) -> DataFrame:
         return root_figures(views).select("root_parent_id", *[F.col(c).alias(f"{c}_{name}") for c in FIGURES])

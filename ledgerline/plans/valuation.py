@@ -15,7 +15,7 @@ exchanges instead of recomputing them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from ledgerline.operators.prices import latest_prices
 
 NON_ROOT_LABEL = "Non-Root Products"
 ROOT_LABEL = "Root Products"
+# Wide enough for the sum of any number of bigint gains.
+EXACT_TOTAL = "decimal(38,0)"
 
 
 def product_roots_with_multiplier(product: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,12 +146,18 @@ def derived_products_current_difference(v5: DataFrame, v1: DataFrame, by: Sequen
     )
 
 
-def grand_total(gains: DataFrame, by: Sequence[str] = (), scenarios: DataFrame | None = None) -> DataFrame:
-    """Sum of ``total_difference``: one row (per scenario), NULL when nothing is summed."""
+def grand_total(gains: DataFrame, by: Sequence[str] = (), scenarios: DataFrame | None = None,
+                total_type: str = "bigint") -> DataFrame:
+    """Sum of ``total_difference``: one row (per scenario), NULL when nothing is summed.
+
+    Gains and losses may leave the bigint range on the way to a total within it,
+    so they are added as decimals. A total that ``total_type`` cannot hold raises an error.
+    """
+    total = F.sum(F.col("total_difference").cast(EXACT_TOTAL)).cast(total_type).alias("total_difference")
     if not by:
-        return gains.agg(F.sum("total_difference").alias("total_difference"))
+        return gains.agg(total)
     by = list(by)
-    sums = gains.groupBy(*by).agg(F.sum("total_difference").alias("total_difference"))
+    sums = gains.groupBy(*by).agg(total)
     return scenarios.select(*by).join(sums, on=by, how="left")
 
 
@@ -181,6 +189,13 @@ class Valuation:
     def views(self) -> dict[str, DataFrame]:
         return dict(self.__dict__)
 
+    def with_exact_totals(self) -> Valuation:
+        """The same views of a single scenario, with totals as decimals that also hold sums beyond bigint."""
+        v7 = grand_total(self.base_products_current_difference, total_type=EXACT_TOTAL)
+        v8 = grand_total(self.derived_products_current_difference, total_type=EXACT_TOTAL)
+        return replace(self, base_products_current_total_difference=v7, derived_products_current_total_difference=v8,
+                       current_total_differences=current_total_differences(v8, v7))
+
 
 def value_holdings(product: DataFrame, purchase: DataFrame, price: DataFrame) -> Valuation:
     """Compute the nine valuation views.
